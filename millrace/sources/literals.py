@@ -1,0 +1,22 @@
+"""Schemas and small tables that are stated in Python."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Schema = StructType | str
+
+
+def as_schema(schema: Schema) -> StructType:
+    """The schema itself, or the one that a string such as ``"id bigint, name string"`` states."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A table from a few rows, such as a job's summary. Reading it starts no Python worker."""
+    schema = as_schema(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
