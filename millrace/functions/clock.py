@@ -42,10 +42,9 @@ def epoch_year(seconds: ColumnOrName) -> Column:
     return F.year(F.date_from_unix_date(F.floor(as_column(seconds) / SECONDS_PER_DAY).cast("int")))
 
 
-def hour_start(moment: ColumnOrName) -> Column:
-    """The first instant of the clock hour."""
-    midnight = as_column(moment).cast("date").cast("timestamp_ntz")
-    return F.timestamp_add("HOUR", F.hour(moment), midnight)
+def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
+    """The time at which an hour of a date begins."""
+    return F.timestamp_add("HOUR", hour, as_column(day).cast("timestamp_ntz"))
 
 
 def month_start(day: ColumnOrName) -> Column:
@@ -70,9 +69,8 @@ def month_number(day: ColumnOrName) -> Column:
 
 def hours_of_month(first_day: ColumnOrName) -> Column:
     """An array with the start of every hour of a month, 24 to the day."""
-    midnight = as_column(first_day).cast("timestamp_ntz")
     offsets = F.sequence(F.lit(0), F.dayofmonth(F.last_day(first_day)) * 24 - 1)
-    return F.transform(offsets, lambda hours: F.timestamp_add("HOUR", hours, midnight))
+    return F.transform(offsets, lambda hours: at_hour(first_day, hours))
 
 
 def calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import clock_literal
 from millrace.functions.parsing import parse
 from millrace.operators.layout import cached
-from millrace.sources.literals import Schema, as_schema
+from millrace.schemas import Schema, as_schema
 
 _COPIES = "_copies"
 

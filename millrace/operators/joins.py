@@ -1,7 +1,8 @@
 """Equi-joins of facts with dimensions, including facts whose keys are very uneven."""
 
+import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
@@ -9,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.operators.layout import shuffle_width
-from millrace.operators.skew import MAX_GROUP_ROWS, heavy_keys, is_among
+from millrace.operators.skew import MAX_GROUP_ROWS, heavy_keys
+from millrace.schemas import from_rows
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -55,16 +56,27 @@ def join_splittable(
 
 
 def join_salted(
-    facts: DataFrame, dimension: DataFrame, key: str, hot_keys: Sequence, how: How = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    pieces: Mapping[Hashable, int],
+    how: How = "inner",
 ) -> DataFrame:
-    """Sort-merge join that deals the facts of each hot key out to all tasks.
+    """Sort-merge join that cuts the facts of some keys into the given numbers of pieces.
 
-    Only the dimension rows of the hot keys are copied. The salt is a hash of the fact row, so a
+    Only the dimension rows of those keys are copied. The salt is a hash of the fact row, so a
     retried task sends each row where the first attempt did.
     """
-    salts = F.when(is_among(key, hot_keys), shuffle_width(facts.sparkSession)).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    schema = T.StructType().add(key, facts.schema[key].dataType).add("_pieces", "integer")
+    listed = F.broadcast(from_rows(facts.sparkSession, pieces.items(), schema))
+    count = F.coalesce("_pieces", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        counted = join_splittable(table, listed, [key], "left")
+        return counted.select(*table.columns, salt.alias("_salt"))
+
+    dealt = salted(facts, F.pmod(F.hash(*facts.columns), count))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
@@ -86,8 +98,9 @@ def join_dimension(
     """
     if measured_bytes(dimension) <= max_broadcast_bytes:
         return facts.join(F.broadcast(dimension), key, how)
-    hot_keys = heavy_keys(facts if counted_on is None else counted_on, key, max_group_rows)
-    return join_salted(facts, dimension, key, hot_keys, how)
+    heavy = heavy_keys(facts if counted_on is None else counted_on, key, max_group_rows)
+    pieces = {value: math.ceil(rows / max_group_rows) for value, rows in heavy.items()}
+    return join_salted(facts, dimension, key, pieces, how)
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

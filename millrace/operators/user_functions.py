@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from millrace.sources.literals import Schema, as_schema
+from millrace.schemas import Schema, as_schema
 
 # A task that has partial results for more keys than this passes them on and starts afresh.
 MAX_OPEN_KEYS = 200_000

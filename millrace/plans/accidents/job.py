@@ -1,9 +1,12 @@
 """The accident jobs, from semicolon-separated Latin-1 files. A rerun replaces earlier output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.layout import cached
 from millrace.plans.accidents import reports, tables
+from millrace.plans.steps import run_together
 from millrace.sources.csv_files import write_report
 from millrace.sources.storage import join_path
 from millrace.sources.tables import write_table
@@ -17,10 +20,12 @@ def run(spark: SparkSession, source: str, output: str) -> DataFrame:
     file or a folder of files. The tables go to ``<output>/silver`` and the report, which is
     computed from the stored tables and returned, to ``<output>/gold``.
     """
-    clean = {}
-    for name in tables.SCHEMAS:
+
+    def store(name: str) -> DataFrame:
         raw = tables.read_raw(spark, join_path(source, f"{name}.csv"), name)
-        clean[name] = write_table(raw.distinct(), join_path(output, "silver", name), mode="overwrite")
+        return write_table(raw.distinct(), join_path(output, "silver", name), mode="overwrite")
+
+    clean = run_together(spark, {name: partial(store, name) for name in tables.SCHEMAS})
     report = reports.cross_table(tables.person_facts(**clean))
     path = join_path(output, "gold", "cross_table")
     return write_report(report, path, ["atm", "catr", "catv", "grav"])

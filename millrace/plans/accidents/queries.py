@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.plans import catalog
 from millrace.plans.accidents import reports, tables
 from millrace.sources.json_files import write_json
 from millrace.sources.storage import work_folder
-from millrace.sources.tables import load
 
 
 def person_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +15,8 @@ def person_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     accidents, persons = _accidents_and_persons(spark, data_dir)
     return tables.person_facts(
         tables.each_accident(accidents, "an", "dep", "atm"),
-        load(spark, data_dir, "accident_places"),
-        tables.each_vehicle(load(spark, data_dir, "accident_vehicles"), "catv"),
+        catalog.ACCIDENT_PLACES.load(spark, data_dir),
+        tables.each_vehicle(catalog.ACCIDENT_VEHICLES.load(spark, data_dir), "catv"),
         tables.each_person(persons, "id_vehicule", "catu", "grav", "an_nais"),
     )
 
@@ -24,7 +24,7 @@ def person_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each accident as one nested JSON document, and read the documents back."""
     accidents, persons = _accidents_and_persons(spark, data_dir)
-    vehicles = load(spark, data_dir, "accident_vehicles")
+    vehicles = catalog.ACCIDENT_VEHICLES.load(spark, data_dir)
     documents = tables.accident_documents(accidents, vehicles, persons)
     return write_json(documents, work_folder(spark, "accident-documents"))
 
@@ -36,7 +36,7 @@ def severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents by weekday and hour of the day."""
-    return reports.by_weekday_and_hour(load(spark, data_dir, "accidents"))
+    return reports.by_weekday_and_hour(catalog.ACCIDENTS.load(spark, data_dir))
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def road_user_profile(
 
 
 def _accidents_and_persons(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "accidents"), load(spark, data_dir, "accident_persons")
+    return catalog.ACCIDENTS.load(spark, data_dir), catalog.ACCIDENT_PERSONS.load(spark, data_dir)

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.cleaning import typed_columns
+from millrace.plans import catalog
 from millrace.plans.property_sales import reports, sales
 from millrace.sources.storage import work_folder
-from millrace.sources.tables import load, write_table
+from millrace.sources.tables import write_table
 from millrace.sources.verify import reconcile_folders
 
 
 def typed_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten useful columns of every deed row, typed; unreadable values are null."""
-    return typed_columns(load(spark, data_dir, "property_deeds"), sales.DEEDS)
+    return typed_columns(catalog.PROPERTY_DEEDS.load(spark, data_dir), sales.DEEDS)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def commune_ranking(sales: DataFrame) -> DataFrame:
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
-    """The mean price of the dated sales per month, with its change from the calendar month before."""
+    """The dated sales' mean price per month, with its change from the calendar month before."""
     dated = sales.where(F.isnotnull("date_mutation"))
     months = prices_by(dated, month_start("date_mutation").alias("month"))
     price, previous = F.col("avg_price_m2").cast("bigint"), F.col("prev_price_m2").cast("bigint")

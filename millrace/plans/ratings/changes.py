@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from millrace.operators.cleaning import greatest_per_key
 from millrace.operators.joins import upsert
 from millrace.plans.ratings.silver import RATING_KEY, SILVER_RATINGS, valid_ratings, with_year
-from millrace.sources.literals import as_schema
 from millrace.sources.merge import merge_into
 from millrace.sources.tables import read_table
 
@@ -32,7 +31,7 @@ def merge_changes(changes: DataFrame, path: str) -> None:
     """
     valid = valid_ratings(changes).where(F.col("changed_at").isNotNull())
     dated = with_year(valid.select(*RATING_KEY, *_VERSION))
-    merge_into(path, as_schema(MERGED_RATINGS), "rating_year", dated, _apply)
+    merge_into(path, MERGED_RATINGS, "rating_year", dated, _apply)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +44,7 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
         .when(F.col("added_by_change"), "inserted")
         .otherwise("updated")
     )
-    merged = read_table(spark, path, as_schema(MERGED_RATINGS))
+    merged = read_table(spark, path, MERGED_RATINGS)
     return merged.withColumn("outcome", outcome).drop("added_by_change")
 
 

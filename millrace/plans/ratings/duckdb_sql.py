@@ -76,6 +76,12 @@ SELECT row_number() OVER (ORDER BY rated_at DESC, user_id, movie_id) AS row_no,
     user_id, movie_id, rated_at, rating
 FROM ratings"""
 
+LATEST_OPINIONS = f"""{_CLEAN}
+SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, movie_id DESC)
+    <= count(*) OVER (PARTITION BY user_id) // 5 AS held_out
+FROM (
+    SELECT * FROM ratings QUALIFY rated_at = max(rated_at) OVER (PARTITION BY user_id, movie_id))"""
+
 MERGED_RATINGS = f"""{_CLEAN}, winners AS (
     SELECT * FROM rating_changes WHERE {_VALID}
     QUALIFY row_number() OVER (

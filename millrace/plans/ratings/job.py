@@ -1,16 +1,24 @@
-"""The ratings job: two CSV inputs, two silver tables and five CSV reports."""
+"""The ratings jobs: from two CSV inputs to silver tables, reports and recommendations."""
+
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.ratings import reports, silver
+from millrace.operators.layout import cached
+from millrace.plans.ratings import changes, recommendations, reports, silver
+from millrace.plans.steps import run_together
+from millrace.schemas import from_rows
 from millrace.sources.csv_files import read_csv
-from millrace.sources.literals import from_rows
 from millrace.sources.storage import join_path
+from millrace.sources.tables import read_table, write_table
 
 RATINGS_FILE = "ratings.csv"
 FILMS_FILE = "movies.csv"
 
+_SUMMARY = "dataset string, n_rows bigint, n_removed bigint, sum_n_ratings bigint"
+
 
 def run(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean ``ratings.csv`` and ``movies.csv`` and report on them, replacing earlier output.
@@ -21,32 +29,63 @@ def run(spark: SparkSession, source: str, output: str) -> DataFrame:
     Returns one row per ``dataset`` read or written: its ``n_rows``, the ``n_removed`` by cleaning
     for a silver table, and ``sum_n_ratings`` for a report, to reconcile it with the ratings.
     """
-    raw_ratings = read_csv(spark, join_path(source, RATINGS_FILE), silver.RAW_RATINGS)
-    raw_films = read_csv(spark, join_path(source, FILMS_FILE), silver.RAW_FILMS)
-    ratings = silver.store_ratings(raw_ratings, join_path(output, "silver", "ratings"))
-    films = silver.store_films(raw_films, join_path(output, "silver", "films"))
-
-    counts = []
-    for name, raw, clean in [("ratings", raw_ratings, ratings), ("films", raw_films, films)]:
-        n_raw, n_silver = silver.report_removed(name, raw, clean)
-        counts += [(f"raw_{name}", n_raw, None), (f"silver_{name}", n_silver, n_raw - n_silver)]
-    summary = from_rows(spark, counts, "dataset string, n_rows bigint, n_removed bigint")
-
-    for name, write, tables in [
-        ("top_films", reports.write_top_films, [ratings, films]),
-        ("genre_popularity", reports.write_genre_popularity, [ratings, films]),
-        ("top_films_by_genre", reports.write_top_films_by_genre, [ratings, films]),
-        ("user_activity", reports.write_user_activity, [ratings]),
-        ("ratings_by_year", reports.write_ratings_by_year, [ratings]),
-    ]:
-        report = write(*tables, join_path(output, "gold", name))
-        summary = summary.unionByName(_measure(name, report), allowMissingColumns=True)
-    return summary
-
-
-def _measure(name: str, report: DataFrame) -> DataFrame:
-    return report.agg(
-        F.lit(name).alias("dataset"),
-        F.count("*").alias("n_rows"),
-        F.zeroifnull(F.sum("n_ratings")).alias("sum_n_ratings"),
-    )
+    raw = {
+        "ratings": read_csv(spark, join_path(source, RATINGS_FILE), silver.RAW_RATINGS),
+        "films": read_csv(spark, join_path(source, FILMS_FILE), silver.RAW_FILMS),
+    }
+    tables = _store_silver(spark, raw, join_path(output, "silver"))
+    written = _write_reports(spark, **tables, folder=join_path(output, "gold"))
+
+    measures = {name: partial(_measure_table, name, raw[name], tables[name]) for name in tables}
+    measures |= {name: partial(_measure_report, name, report) for name, report in written.items()}
+    return from_rows(spark, chain(*run_together(spark, measures).values()), _SUMMARY)
+
+
+def run_changes(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Merge Parquet files of new and corrected ratings into the silver table that `run` stored.
+
+    Returns how many of the stored ratings have been kept, updated and inserted so far.
+    """
+    path = join_path(output, "silver", "ratings")
+    changes.merge_changes(read_table(spark, source, changes.RAW_CHANGES), path)
+    return changes.read_merged(spark, path).groupBy("outcome").agg(F.count("*").alias("n_ratings"))
+
+
+def run_recommendations(spark: SparkSession, output: str) -> DataFrame:
+    """Store ten recommendations per user, learned from the silver table that `run` stored."""
+    ratings = read_table(spark, join_path(output, "silver", "ratings"), silver.SILVER_RATINGS)
+    path = join_path(output, "gold", "recommendations")
+    return write_table(recommendations.recommend(ratings), path, mode="overwrite")
+
+
+def _store_silver(
+    spark: SparkSession, raw: dict[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    stores = {"ratings": silver.store_ratings, "films": silver.store_films}
+    steps = {name: partial(stores[name], raw[name], join_path(folder, name)) for name in stores}
+    return run_together(spark, steps)
+
+
+def _write_reports(
+    spark: SparkSession, ratings: DataFrame, films: DataFrame, folder: str
+) -> dict[str, DataFrame]:
+    with cached(reports.rated_films(ratings, films)) as rated:
+        writers = {
+            "top_films": partial(reports.write_top_films, rated),
+            "genre_popularity": partial(reports.write_genre_popularity, rated),
+            "top_films_by_genre": partial(reports.write_top_films_by_genre, rated),
+            "user_activity": partial(reports.write_user_activity, ratings),
+            "ratings_by_year": partial(reports.write_ratings_by_year, ratings),
+        }
+        steps = {name: partial(write, join_path(folder, name)) for name, write in writers.items()}
+        return run_together(spark, steps)
+
+
+def _measure_table(name: str, raw: DataFrame, stored: DataFrame) -> list[tuple]:
+    n_raw, n_kept = silver.report_removed(name, raw, stored)
+    return [(f"raw_{name}", n_raw, None, None), (f"silver_{name}", n_kept, n_raw - n_kept, None)]
+
+
+def _measure_report(name: str, report: DataFrame) -> list[tuple]:
+    n_rows, n_ratings = report.agg(F.count("*"), F.sum("n_ratings")).first()
+    return [(name, n_rows, None, n_ratings or 0)]

@@ -8,11 +8,11 @@ from pyspark.sql.types import IntegerType
 
 from millrace.operators.joins import join_dimension
 from millrace.operators.user_functions import map_rows
+from millrace.plans import catalog
 from millrace.plans.ratings import changes, recommendations, reports, silver
 from millrace.sources.csv_files import parse_csv_lines
 from millrace.sources.sorted_files import read_numbered, write_sorted
 from millrace.sources.storage import work_folder
-from millrace.sources.tables import load
 
 _YEAR_AT_END = re.compile(r"\(([0-9]{4})\) *\Z")
 
@@ -29,7 +29,7 @@ def films_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the ratings, store them by year and read them back."""
-    raw = load(spark, data_dir, "film_ratings")
+    raw = catalog.FILM_RATINGS.load(spark, data_dir)
     stored = silver.store_ratings(raw, work_folder(spark, "ratings"))
     silver.report_removed("ratings", raw, stored)
     return stored
@@ -37,7 +37,7 @@ def ratings_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def films_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the film list, store it and read it back."""
-    raw = load(spark, data_dir, "films")
+    raw = catalog.FILMS.load(spark, data_dir)
     stored = silver.store_films(raw, work_folder(spark, "films"))
     silver.report_removed("films", raw, stored)
     return stored
@@ -46,15 +46,15 @@ def films_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_year_read(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """Store the clean ratings by year, and read one year's folder."""
     path = work_folder(spark, "ratings")
-    silver.store_ratings(load(spark, data_dir, "film_ratings"), path)
+    silver.store_ratings(catalog.FILM_RATINGS.load(spark, data_dir), path)
     return silver.read_year(spark, path, year)
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean ratings, merge all changes into them, and read the result back."""
     path = work_folder(spark, "ratings")
-    silver.store_ratings(load(spark, data_dir, "film_ratings"), path)
-    changes.merge_changes(load(spark, data_dir, "rating_changes"), path)
+    silver.store_ratings(catalog.FILM_RATINGS.load(spark, data_dir), path)
+    changes.merge_changes(catalog.RATING_CHANGES.load(spark, data_dir), path)
     return changes.read_merged(spark, path).drop("changed_at")
 
 
@@ -67,20 +67,19 @@ def ratings_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV report of the films with at least 50 ratings, best first."""
-    path = work_folder(spark, "top-films")
-    return reports.write_top_films(_ratings(spark, data_dir), _films(spark, data_dir), path)
+    return reports.write_top_films(_rated_films(spark, data_dir), work_folder(spark, "top-films"))
 
 
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV report of ratings, rated films and mean rating per genre."""
     path = work_folder(spark, "genre-popularity")
-    return reports.write_genre_popularity(_ratings(spark, data_dir), _films(spark, data_dir), path)
+    return reports.write_genre_popularity(_rated_films(spark, data_dir), path)
 
 
 def top_films_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV report of each genre's three best films with at least 50 ratings."""
-    ratings, films = _ratings(spark, data_dir), _films(spark, data_dir)
-    return reports.write_top_films_by_genre(ratings, films, work_folder(spark, "top-by-genre"))
+    path = work_folder(spark, "top-films-by-genre")
+    return reports.write_top_films_by_genre(_rated_films(spark, data_dir), path)
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_with_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean rating of a listed film, with the film's title and genres."""
-    raw = load(spark, data_dir, "film_ratings")
+    raw = catalog.FILM_RATINGS.load(spark, data_dir)
     ratings, films = silver.clean_ratings(raw), _films(spark, data_dir).drop("genres_array")
     joined = join_dimension(ratings, films, "movie_id", counted_on=raw)
     return joined.select(*ratings.columns, "title", "genres")
@@ -110,25 +109,26 @@ def film_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_next_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean rating with the same user's next one."""
-    raw = load(spark, data_dir, "film_ratings")
+    raw = catalog.FILM_RATINGS.load(spark, data_dir)
     return reports.next_ratings(silver.clean_ratings(raw), counted_on=raw)
 
 
 def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten films for every user that they have not rated."""
-    return recommendations.recommend(silver.valid_ratings(load(spark, data_dir, "film_ratings")))
+    ratings = silver.valid_ratings(catalog.FILM_RATINGS.load(spark, data_dir))
+    return recommendations.recommend(ratings)
 
 
 def film_recommender_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest fifth of each user's ratings, predicted from all the others."""
-    ratings = silver.valid_ratings(load(spark, data_dir, "film_ratings"))
+    ratings = silver.valid_ratings(catalog.FILM_RATINGS.load(spark, data_dir))
     return recommendations.predict_held_out(ratings)
 
 
 def film_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw film rows whose title ends in a year, found by a Python function."""
     return map_rows(
-        load(spark, data_dir, "films").select("movie_id", "title"),
+        catalog.FILMS.load(spark, data_dir).select("movie_id", "title"),
         release_year,
         inputs=["title"],
         output="release_year",
@@ -144,14 +144,18 @@ def release_year(title: str | None) -> int | None:
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.clean_ratings(load(spark, data_dir, "film_ratings"))
+    return silver.clean_ratings(catalog.FILM_RATINGS.load(spark, data_dir))
 
 
 def _films(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.clean_films(load(spark, data_dir, "films"))
+    return silver.clean_films(catalog.FILMS.load(spark, data_dir))
+
+
+def _rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rated_films(_ratings(spark, data_dir), _films(spark, data_dir))
 
 
 def _parse_files(spark: SparkSession, data_dir: str, kind: str, schema: str) -> DataFrame:
     is_data = (F.col("line_no") != 1) & (F.col("line_text") != "")
-    lines = load(spark, data_dir, "csv_lines").where(F.col("file_name").startswith(kind) & is_data)
-    return parse_csv_lines(lines.select("file_name", "line_no", "line_text"), "line_text", schema)
+    lines = catalog.CSV_LINES.load(spark, data_dir).where(F.col("file_name").startswith(kind))
+    return parse_csv_lines(lines.where(is_data), "line_text", schema)

@@ -4,6 +4,8 @@ Ratings are reduced to one row per film before they meet the film list. A popula
 heavier than any other, and genres are exploded per film and not per rating.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,37 +25,45 @@ NO_GENRE = "(no genres listed)"
 _RATING_PLACES = 12
 
 
-def top_films(
-    ratings: DataFrame, films: DataFrame, min_ratings: int = MIN_RATINGS_PER_FILM
-) -> DataFrame:
-    """The listed films with enough ratings to trust their mean."""
-    scores = _film_scores(ratings, min_ratings)
-    return scores.join(films, "movie_id").select("movie_id", "title", "n_ratings", "avg_rating")
+def film_scores(ratings: DataFrame) -> DataFrame:
+    """Each rated film's ``n_ratings``, their exact ``rating_sum`` and their ``avg_rating``."""
+    return _totals(ratings, "movie_id").select("*", _avg_rating())
+
+
+def rated_films(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """The listed films that have ratings, with their `film_scores`. Three reports start here."""
+    return film_scores(ratings).join(films, "movie_id")
 
 
-def genre_popularity(ratings: DataFrame, films: DataFrame) -> DataFrame:
-    """Ratings, rated films and mean rating per genre.
+def top_films(rated: DataFrame, min_ratings: int = MIN_RATINGS_PER_FILM) -> DataFrame:
+    """The `rated_films` that have enough ratings to trust their mean."""
+    trusted = rated.where(F.col("n_ratings") >= min_ratings)
+    return trusted.select("movie_id", "title", "n_ratings", "avg_rating")
+
+
+def genre_popularity(rated: DataFrame) -> DataFrame:
+    """Ratings, `rated_films` and mean rating per genre.
 
     A rating counts once for each time that its film lists the genre.
     """
-    by_genre = _per_genre(_totals(ratings, "movie_id").join(films, "movie_id"))
     is_first_mention = F.array_position("genres_array", F.col("genre")) == F.col("place") + 1
-    totals = by_genre.groupBy("genre").agg(
-        F.sum("n_ratings").alias("n_ratings"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.count_if(is_first_mention).alias("n_films"),
+    totals = (
+        _per_genre(rated)
+        .groupBy("genre")
+        .agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sum("rating_sum").alias("rating_sum"),
+            F.count_if(is_first_mention).alias("n_films"),
+        )
     )
     return totals.select("genre", "n_ratings", "n_films", _avg_rating())
 
 
 def top_films_by_genre(
-    ratings: DataFrame,
-    films: DataFrame,
-    min_ratings: int = MIN_RATINGS_PER_FILM,
-    per_genre: int = FILMS_PER_GENRE,
+    rated: DataFrame, min_ratings: int = MIN_RATINGS_PER_FILM, per_genre: int = FILMS_PER_GENRE
 ) -> DataFrame:
     """The best of the `top_films` in each genre: by rounded mean, then count, then lower id."""
-    candidates = _per_genre(_film_scores(ratings, min_ratings).join(films, "movie_id"))
+    candidates = _per_genre(rated.where(F.col("n_ratings") >= min_ratings))
     best = top_n_per_group(candidates, ["genre"], _best_first(), per_genre)
     return best.select("genre", "rank_no", "movie_id", "title", "n_ratings", "avg_rating")
 
@@ -102,19 +112,19 @@ def next_ratings(ratings: DataFrame, counted_on: DataFrame | None = None) -> Dat
     return paired.withColumn("seconds_to_next", gap).drop("next_rated_at")
 
 
-def write_top_films(ratings: DataFrame, films: DataFrame, path: str) -> DataFrame:
+def write_top_films(rated: DataFrame, path: str) -> DataFrame:
     """Write `top_films`, best first, and return it as read back."""
-    return write_growing_report(top_films(ratings, films), path, _best_first())
+    return write_growing_report(top_films(rated), path, _best_first())
 
 
-def write_genre_popularity(ratings: DataFrame, films: DataFrame, path: str) -> DataFrame:
+def write_genre_popularity(rated: DataFrame, path: str) -> DataFrame:
     """Write `genre_popularity`, most rated first, and return it as read back."""
-    return write_report(genre_popularity(ratings, films), path, [F.desc("n_ratings"), "genre"])
+    return write_report(genre_popularity(rated), path, [F.desc("n_ratings"), "genre"])
 
 
-def write_top_films_by_genre(ratings: DataFrame, films: DataFrame, path: str) -> DataFrame:
+def write_top_films_by_genre(rated: DataFrame, path: str) -> DataFrame:
     """Write `top_films_by_genre`, by genre and rank, and return it as read back."""
-    return write_report(top_films_by_genre(ratings, films), path, ["genre", "rank_no"])
+    return write_report(top_films_by_genre(rated), path, ["genre", "rank_no"])
 
 
 def write_user_activity(ratings: DataFrame, path: str) -> DataFrame:
@@ -135,13 +145,10 @@ def _totals(ratings: DataFrame, key: str, *more: Column) -> DataFrame:
 
 
 def _avg_rating() -> Column:
-    units_at_one_star = F.col("n_ratings").cast("decimal(20,0)") * 10**_RATING_PLACES
-    return ratio("rating_sum", units_at_one_star, 2).alias("avg_rating")
-
-
-def _film_scores(ratings: DataFrame, min_ratings: int) -> DataFrame:
-    totals = _totals(ratings, "movie_id").where(F.col("n_ratings") >= min_ratings)
-    return totals.select("movie_id", "n_ratings", _avg_rating())
+    # A mean can only cross a half of its second decimal where the sum crosses a thousandth, so the
+    # sum's further digits can be cut off, and the division needs no decimals.
+    thousandths = (F.col("rating_sum") * Decimal(10) ** (3 - _RATING_PLACES)).cast("bigint")
+    return ratio(thousandths, F.col("n_ratings") * 1_000, 2).alias("avg_rating")
 
 
 def _per_genre(films: DataFrame) -> DataFrame:

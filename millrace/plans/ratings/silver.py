@@ -9,7 +9,6 @@ from millrace.functions.clock import epoch_year
 from millrace.functions.parsing import null_if_empty
 from millrace.functions.text import split_on
 from millrace.operators.cleaning import greatest_per_key
-from millrace.sources.literals import as_schema
 from millrace.sources.tables import read_partition, write_table
 
 log = logging.getLogger(__name__)
@@ -67,7 +66,7 @@ def store_films(raw: DataFrame, path: str) -> DataFrame:
 
 def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
     """One year of the stored ratings. The other years' folders are not touched."""
-    return read_partition(spark, path, as_schema(SILVER_RATINGS), "rating_year", year)
+    return read_partition(spark, path, SILVER_RATINGS, "rating_year", year)
 
 
 def report_removed(name: str, raw: DataFrame, silver: DataFrame) -> tuple[int, int]:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.stations import feeds
-from millrace.sources.literals import as_schema
 from millrace.sources.storage import join_path
 from millrace.sources.tables import read_table, write_table
 
@@ -13,6 +12,6 @@ def run(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     ``source`` is a Parquet table with one fetched document per row.
     """
-    documents = read_table(spark, source, as_schema(feeds.DOCUMENTS))
+    documents = read_table(spark, source, feeds.DOCUMENTS)
     current = feeds.availability(feeds.latest_readings(documents), feeds.station_details(documents))
     return write_table(current, join_path(output, "gold", "availability"), mode="overwrite")

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.layout import spread
+from millrace.plans import catalog
 from millrace.plans.stations import feeds
-from millrace.sources.tables import load
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station and report time."""
-    return feeds.readings(spread(load(spark, data_dir, "station_feeds")))
+    return feeds.readings(spread(catalog.STATION_FEEDS.load(spark, data_dir)))
 
 
 def availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest availability of every station, with its name and capacity."""
-    documents = load(spark, data_dir, "station_feeds")
+    documents = catalog.STATION_FEEDS.load(spark, data_dir)
     latest = feeds.latest_readings(spread(documents))
     return feeds.availability(latest, feeds.station_details(documents))
 
 
 def bike_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Available bikes by kind and renting state."""
-    return feeds.bike_kinds(spread(load(spark, data_dir, "station_feeds")))
+    return feeds.bike_kinds(spread(catalog.STATION_FEEDS.load(spark, data_dir)))

@@ -232,13 +232,16 @@ TABLE_AFTER_EACH_WRITE = " UNION ALL ".join(
     ]
 )
 
-TIP_FEATURES = """
-SELECT [trip_distance, fare_amount, passenger_count, payment_type]::DOUBLE[] AS features, tip_amount
-FROM taxi_trips
+USABLE_TRIPS = """
+SELECT * FROM taxi_trips
 WHERE fare_amount > 0 AND fare_amount < 200 AND trip_distance > 0 AND trip_distance < 100
     AND tip_amount >= 0 AND tip_amount < 100 AND passenger_count >= 1
     AND payment_type IS NOT NULL"""
 
+TIP_FEATURES = f"""
+SELECT [trip_distance, fare_amount, passenger_count, payment_type]::DOUBLE[] AS features, tip_amount
+FROM ({USABLE_TRIPS})"""
+
 TRIP_HOURS = """
 WITH pieces AS (
     SELECT *, unnest(range(date_trunc('hour', tpep_pickup_datetime), tpep_dropoff_datetime,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from millrace.functions.exact import cents, from_cents, sum_money
 from millrace.operators.layout import compact
 from millrace.plans.taxi.trips import DROPOFF_ZONE, PICKUP_ZONE, trips_and_revenue
+from millrace.schemas import from_rows
 from millrace.sources.csv_files import read_csv
-from millrace.sources.literals import from_rows
 from millrace.sources.storage import join_path
 from millrace.sources.tables import (
     TableExistsError,

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import labelled_month_start, month_start
+from millrace.functions.clock import month_label
 from millrace.plans.taxi import tips, trends, zones
 from millrace.plans.taxi.files import read_trips, read_zones
 from millrace.plans.taxi.trips import PICKUP, PICKUP_ZONE, is_clean
@@ -18,14 +18,26 @@ from millrace.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+# Removing repeats leaves the trips evenly spread. Up to this many months, each task writes its own
+# file for every month, which saves shuffling all trips a second time.
+_MAX_FILES_PER_TASK = 12
+
 
 def run_months(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Store the clean trips of all monthly files by pickup month, and report the monthly change."""
+    """Store the clean trips of all monthly files by pickup month, and report the monthly change.
+
+    Repeated rows count once. A late row counts in the month of its pickup, provided that some file
+    covers that month; a wrong clock matches none.
+    """
+    trips = read_trips(spark, source)
+    months = [row.file_month for row in trips.select("file_month").distinct().collect()]
+    dated = trips.where(is_clean()).distinct().withColumn("pickup_month", month_label(PICKUP))
     clean = write_table(
-        monthly_clean_trips(read_trips(spark, source)),
+        dated.where(F.col("pickup_month").isin(months)),
         join_path(output, "silver", "trips"),
         mode="overwrite",
         partition_by=["pickup_month"],
+        rebalance=len(months) > _MAX_FILES_PER_TASK,
     )
     path = join_path(output, "gold", "monthly_trend")
     return write_report(trends.monthly_trend(clean), path, ["pickup_month"])
@@ -61,14 +73,3 @@ def run_tip_model(spark: SparkSession, source: str, output: str) -> DataFrame:
     model, scored = tips.evaluate(read_trips(spark, source))
     model.write().overwrite().save(join_path(output, "models", "tip"))
     return write_table(scored, join_path(output, "gold", "predicted_tips"), mode="overwrite")
-
-
-def monthly_clean_trips(trips: DataFrame) -> DataFrame:
-    """The distinct clean trips that were picked up in a delivered month, their ``pickup_month``.
-
-    A late row thus counts in the month in which it happened, while a wrong clock matches no month.
-    """
-    months = trips.select(F.col("file_month").alias("pickup_month")).distinct()
-    in_month = month_start(PICKUP) == labelled_month_start("pickup_month")
-    # A yyyy-MM label has at most 120,000 values.
-    return trips.where(is_clean()).distinct().join(F.broadcast(months), in_month)

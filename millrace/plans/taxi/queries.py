@@ -14,11 +14,12 @@ from millrace.ml.splits import train_test_split
 from millrace.operators import skew, statistics
 from millrace.operators.cleaning import handle_missing, in_period
 from millrace.operators.user_functions import flat_map_rows, reduce_by_key
+from millrace.plans import catalog
 from millrace.plans.taxi import files, profile, tips, trends, zones
 from millrace.plans.taxi import trips as trip
 from millrace.plans.taxi.trips import DROPOFF, MAX_DURATION_MINUTES, PICKUP, PICKUP_ZONE
 from millrace.sources.storage import work_folder
-from millrace.sources.tables import load, write_table
+from millrace.sources.tables import write_table
 from millrace.sources.views import ask, list_views
 
 log = logging.getLogger(__name__)
@@ -277,8 +278,7 @@ def tip_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest month's tips, predicted by a model of the earlier months."""
-    earlier, newest = _split_off_newest_month(_trips(spark, data_dir))
-    return tips.score(tips.fit(earlier), newest)
+    return tips.predict_later(*_split_off_newest_month(_trips(spark, data_dir)))
 
 
 def tip_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +312,7 @@ def cut_at_hours(pickup: int | None, dropoff: int | None, zone: int | None) -> I
 
 def folded_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cents of each pickup zone and of all zones, added up by a Python function."""
-    amounts = _trips(spark, data_dir).select(PICKUP_ZONE, cents("total_amount").alias("total_cents"))
+    amounts = _trips(spark, data_dir).withColumn("total_cents", cents("total_amount"))
     per_zone = reduce_by_key(amounts, [PICKUP_ZONE], "total_cents", operator.add)
     overall = reduce_by_key(per_zone, [], "total_cents", operator.add)
     return per_zone.select(F.lit("zone").alias("fold_level"), "*").unionByName(
@@ -321,11 +321,11 @@ def folded_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "taxi_trips")
+    return catalog.TAXI_TRIPS.load(spark, data_dir)
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "taxi_zones")
+    return catalog.TAXI_ZONES.load(spark, data_dir)
 
 
 def _split_off_newest_month(trips: DataFrame) -> tuple[DataFrame, DataFrame]:

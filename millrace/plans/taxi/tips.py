@@ -7,9 +7,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.ml.regression import assembler, coefficients, fit_linear, regression_metrics
-from millrace.ml.splits import train_test_split
-from millrace.sources.literals import from_rows
+from millrace.ml import regression
+from millrace.ml.splits import COPIES, counted_split, uncounted
+from millrace.schemas import from_rows
 from millrace.sources.tables import materialize
 
 log = logging.getLogger(__name__)
@@ -37,27 +37,28 @@ def usable_trips(trips: DataFrame, *other_columns: str) -> DataFrame:
 
 def feature_table(trips: DataFrame) -> DataFrame:
     """The usable trips as the model sees them: an array ``features``, and the label."""
-    assembled = assembler(FEATURES).transform(usable_trips(trips))
+    assembled = regression.assembler(FEATURES).transform(usable_trips(trips))
     return assembled.select(vector_to_array("features").alias("features"), LABEL)
 
 
-def fit(trips: DataFrame) -> PipelineModel:
-    """The model of the usable trips. It takes raw trip columns and adds ``predicted_tip``."""
-    model = fit_linear(usable_trips(trips), FEATURES, LABEL, PREDICTION)
-    log.info("tip model: %s", coefficients(model))
+def fit(usable: DataFrame, copies: str | None = None) -> PipelineModel:
+    """The model of `usable_trips`. It takes raw trip columns and adds ``predicted_tip``."""
+    model = regression.fit_linear(usable, FEATURES, LABEL, PREDICTION, copies)
+    log.info("tip model: %s", regression.coefficients(model))
     return model
 
 
-def score(model: PipelineModel, trips: DataFrame, *other_columns: str) -> DataFrame:
-    """The `usable_trips` with their unrounded ``predicted_tip``, which may be negative."""
-    return model.transform(usable_trips(trips, *other_columns)).drop("features")
+def predict_later(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The usable later trips, with the tip that a model of the earlier ones predicts."""
+    return regression.predict(fit(usable_trips(earlier)), usable_trips(later))
 
 
 def fit_summary(trips: DataFrame) -> DataFrame:
     """One row with the coefficients of a fit on all usable trips, and its error on them."""
-    model = fit(trips)
-    metrics = regression_metrics(score(model, trips), LABEL, PREDICTION)
-    summary = (metrics.n_rows, *coefficients(model).values(), metrics.rmse, metrics.r2)
+    usable = usable_trips(trips)
+    model = fit(usable)
+    metrics = regression.regression_metrics(regression.predict(model, usable), LABEL, PREDICTION)
+    summary = (metrics.n_rows, *regression.coefficients(model).values(), metrics.rmse, metrics.r2)
     return from_rows(trips.sparkSession, [summary], _FIT_SUMMARY)
 
 
@@ -67,21 +68,19 @@ def evaluate(
     """Fit on a training set and measure the error on the trips left out.
 
     Returns the model, and every usable trip with its ``subset``, its ``predicted_tip`` to the cent,
-    and the test set's ``test_rmse`` and ``test_r2``.
+    and the test set's ``test_rmse`` and ``test_r2``. The trips are read once: fitting, testing and
+    predicting all work on their distinct rows, weighted by the number of copies.
     """
-    split = materialize(train_test_split(usable_trips(trips), weights, seed), "tip-split")
+    split = materialize(counted_split(usable_trips(trips), weights, seed), "tip-split")
     is_test = F.col("subset") == "test"
-    model = fit(split.where(~is_test))
-    scored = score(model, split, "subset")
-    test = regression_metrics(scored.where(is_test), LABEL, PREDICTION)
+    model = fit(split.where(~is_test), COPIES)
+    scored = regression.predict(model, split)
+    test = regression.regression_metrics(scored.where(is_test), LABEL, PREDICTION, COPIES)
 
-    n_usable = split.count()
+    n_usable = split.agg(F.sum(COPIES)).first()[0] or 0
     log.info("%d usable trips: %d train, %d test", n_usable, n_usable - test.n_rows, test.n_rows)
     log.info("on the test set: RMSE %s, R2 %s", test.rmse, test.r2)
-    return model, scored.withColumns(
-        {
-            PREDICTION: F.round(PREDICTION, 2),
-            "test_rmse": F.lit(test.rmse).cast("double"),
-            "test_r2": F.lit(test.r2).cast("double"),
-        }
+    errors = {"test_rmse": test.rmse, "test_r2": test.r2}
+    return model, uncounted(scored.withColumn(PREDICTION, F.round(PREDICTION, 2))).withColumns(
+        {name: F.lit(value).cast("double") for name, value in errors.items()}
     )

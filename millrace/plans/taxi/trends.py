@@ -61,8 +61,9 @@ def hourly_series(trips: DataFrame) -> DataFrame:
     hours = months.select(F.explode(hours_of_file).alias("hour_start"))
     totals = (
         trip.billed_in_month(trips)
-        .groupBy(clock.hour_start(PICKUP).alias("hour_start"))
+        .groupBy(F.to_date(PICKUP).alias("day"), F.hour(PICKUP).alias("hour"))
         .agg(*trip.trips_and_revenue())
+        .select(clock.at_hour("day", "hour").alias("hour_start"), "n_trips", "revenue")
     )
     return hours.join(totals, "hour_start", "left").fillna(0, ["n_trips", "revenue"])
 

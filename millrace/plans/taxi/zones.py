@@ -21,7 +21,7 @@ TRIPS_PER_ZONE = 3
 def with_zone_names(
     df: DataFrame, zones: DataFrame, key: str = PICKUP_ZONE, *, how: How = "left", prefix: str = ""
 ) -> DataFrame:
-    """Put the zone's ``borough`` and ``zone_name`` after its id; they are null if it is unlisted."""
+    """Put the zone's ``borough`` and ``zone_name`` after its id, null if it is unlisted."""
     labels = ["borough", "zone_name"]
     listed = zones.select("location_id", *labels)
     named = lookup(df, listed, key, "location_id", how=how, prefix=prefix)
@@ -62,7 +62,8 @@ def tip_ranking(stats: DataFrame) -> DataFrame:
 def zone_revenue(trips: DataFrame, zones: DataFrame, how: How = "left") -> DataFrame:
     """Trips and revenue per pickup zone, highest first. 'inner' leaves out unlisted zones."""
     totals = trips.groupBy(PICKUP_ZONE).agg(*trip.trips_and_revenue())
-    return with_zone_names(totals, zones, how=how).orderBy(F.desc_nulls_last("revenue"), PICKUP_ZONE)
+    named = with_zone_names(totals, zones, how=how)
+    return named.orderBy(F.desc_nulls_last("revenue"), PICKUP_ZONE)
 
 
 def borough_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.layout import spread
+from millrace.plans import catalog
 from millrace.plans.words import counts
 from millrace.sources.storage import work_folder
-from millrace.sources.tables import load
 
 
 def most_frequent_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -24,4 +24,4 @@ def text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.word_counts(spread(load(spark, data_dir, "documents").select("text")))
+    return counts.word_counts(spread(catalog.DOCUMENTS.load(spark, data_dir)))

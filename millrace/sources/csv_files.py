@@ -13,7 +13,7 @@ from millrace.functions import ColumnOrName
 from millrace.functions.parsing import matches, pattern_of
 from millrace.operators.cleaning import typed_columns
 from millrace.operators.layout import cached, spread
-from millrace.sources.literals import Schema, as_schema
+from millrace.schemas import Schema, as_schema
 
 REPORT_ROWS_PER_FILE = 20_000_000
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.literals import Schema
+from millrace.schemas import Schema
 
 # Spark accepts these two extensions of JSON unless it is told not to.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -12,10 +12,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.operators.skew import is_among
+from millrace.schemas import Schema
 from millrace.sources.storage import exists, hadoop_path, join_path, subfolders, touch
 from millrace.sources.tables import read_table, write_table
 
@@ -26,7 +25,7 @@ _PUBLISHED = "_PUBLISHED"
 
 def merge_into(
     path: str,
-    schema: StructType,
+    schema: Schema,
     partition_column: str,
     changes: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
@@ -43,7 +42,7 @@ def merge_into(
     if not folders:
         return
     current = read_table(spark, path, schema).where(is_among(partition_column, folders))
-    merged = combine(current, changes).select(*schema.names)
+    merged = combine(current, changes).select(*current.columns)
 
     journal = join_path(path, _JOURNALS, uuid.uuid4().hex)
     write_table(merged, journal, partition_by=[partition_column])
@@ -57,7 +56,7 @@ def merge_into(
 
 
 def finish_stopped_merge(
-    spark: SparkSession, path: str, schema: StructType, partition_column: str
+    spark: SparkSession, path: str, schema: Schema, partition_column: str
 ) -> None:
     """Publish the complete journal of a merge that stopped, if there is one.
 
@@ -72,7 +71,7 @@ def finish_stopped_merge(
 
 
 def _publish(
-    spark: SparkSession, journal: str, path: str, schema: StructType, partition_column: str
+    spark: SparkSession, journal: str, path: str, schema: Schema, partition_column: str
 ) -> None:
     writer = read_table(spark, journal, schema).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition_column)

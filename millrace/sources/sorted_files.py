@@ -1,13 +1,15 @@
 """Tables in one total order across many Parquet files, and the row numbers that follow from it."""
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions import ColumnOrName
 from millrace.operators.layout import shuffle_width
+from millrace.schemas import from_rows
 from millrace.sources.storage import work_folder
 
 # Spark pads file numbers to five digits, so further files would not sort by name.
@@ -32,21 +34,17 @@ def write_sorted(
 def read_numbered(spark: SparkSession, path: str, schema: StructType, number: str) -> DataFrame:
     """Read sorted files with each row's place in the whole order, from 1, as a first column.
 
-    The place is the row's index in its file plus the rows of the files before it. Only the counts
-    per file pass through one task.
+    The place is the row's index in its file plus the rows of the files before it, so no row is
+    shuffled. `write_sorted` bounds the number of files, and with it the table of their offsets.
     """
     stored = spark.read.schema(schema).parquet(path)
     file_name = F.col("_metadata.file_name").alias("_file")
-    up_to_file = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = (
-        stored.groupBy(file_name)
-        .count()
-        .select("_file", (F.sum("count").over(up_to_file) - F.col("count")).alias("_offset"))
-    )
+    sizes = dict(sorted(stored.groupBy(file_name).count().collect()))
+    firsts = zip(sizes, itertools.accumulate(sizes.values(), initial=1))
     return (
         stored.select("*", file_name, F.col("_metadata.row_index").alias("_index"))
-        .join(F.broadcast(offsets), "_file")  # At most _MAX_FILES rows.
-        .select((F.col("_offset") + F.col("_index") + 1).alias(number), *schema.names)
+        .join(F.broadcast(from_rows(spark, firsts, "_file string, _first bigint")), "_file")
+        .select((F.col("_first") + F.col("_index")).alias(number), *schema.names)
     )
 
 

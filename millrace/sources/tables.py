@@ -1,16 +1,15 @@
 """Columnar tables: Parquet by default, and ORC."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from millrace.sources.literals import from_rows
-from millrace.sources.storage import join_path, subfolders, work_folder
+from millrace.schemas import Schema, as_schema, from_rows
+from millrace.sources.storage import exists, join_path, work_folder
 
 WriteMode = Literal["error", "append", "ignore", "overwrite"]
 FileFormat = Literal["parquet", "orc"]
@@ -20,19 +19,31 @@ class TableExistsError(FileExistsError):
     """A write in mode ``error`` found a table at its path, and left it untouched."""
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw table ``<data_dir>/<name>.parquet``, under its embedded schema."""
-    return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+@dataclass(frozen=True)
+class RawTable:
+    """A table that a data folder holds as ``<name>.parquet``.
+
+    Declaring its schema saves the Spark job that would otherwise read it from the files.
+    """
+
+    name: str
+    schema: str | None = None
+
+    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table in that folder."""
+        reader = spark.read.schema(self.schema) if self.schema else spark.read
+        return reader.parquet(join_path(data_dir, f"{self.name}.parquet"))
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = "parquet"
+    spark: SparkSession, path: str, schema: Schema, file_format: FileFormat = "parquet"
 ) -> DataFrame:
     """A stored table under a known schema.
 
     The schema also types the partition columns, so that a folder ``code=01`` gives the text '01'
     and not the number 1, and it makes a table without rows readable.
     """
+    schema = as_schema(schema)
     return spark.read.schema(schema).format(file_format).load(path).select(*schema.names)
 
 
@@ -42,18 +53,19 @@ def read_evolving(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def read_partition(
-    spark: SparkSession, path: str, schema: StructType, column: str, value: int | str
+    spark: SparkSession, path: str, schema: Schema, column: str, value: int | str | None
 ) -> DataFrame:
     """The rows of one folder of a partitioned table; none if there is no such folder.
 
-    A filter on the whole table would read the same rows, but would first list every other
-    folder's files.
+    A filter on the whole table reads the same rows, but first lists every other folder's files. It
+    is only used for null, and for text that Spark may have escaped in the folder's name.
     """
-    for name in subfolders(spark, path):
-        if unquote(name) == f"{column}={value}":
-            reader = spark.read.schema(schema).option("basePath", path)
-            return reader.parquet(join_path(path, name)).select(*schema.names)
-    return from_rows(spark, [], schema)
+    if value is None or not str(value).isalnum():
+        return read_table(spark, path, schema).where(F.col(column).eqNullSafe(value))
+    schema, folder = as_schema(schema), join_path(path, f"{column}={value}")
+    if exists(spark, path) and not exists(spark, folder):
+        return from_rows(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(folder).select(*schema.names)
 
 
 def write_table(
@@ -62,14 +74,16 @@ def write_table(
     *,
     mode: WriteMode = "error",
     partition_by: Sequence[str] = (),
+    rebalance: bool = True,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """Write a table, with one folder per value of ``partition_by``, and return it as read back.
 
     Rows are rebalanced by folder: Spark gathers a small folder's rows into one file, and shares a
-    large folder's rows among as many tasks as their size calls for.
+    large folder's rows among as many tasks as their size calls for. Without ``rebalance`` that
+    shuffle is saved, but every task writes a file to each folder that it has rows for.
     """
-    arranged = df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
+    arranged = df.hint("rebalance", *map(F.col, partition_by)) if partition_by and rebalance else df
     writer = arranged.write.format(file_format).mode(mode).partitionBy(list(partition_by))
     try:
         writer.option("partitionOverwriteMode", "static").save(path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.sources.literals import Schema, as_schema, from_rows
+from millrace.schemas import Schema, as_schema, from_rows
 from millrace.sources.storage import exists, join_path, subfolders, touch
 from millrace.sources.tables import read_table
 
@@ -101,7 +101,7 @@ def drain(query: StreamingQuery) -> None:
 
 def read_appended(spark: SparkSession, output: str, schema: Schema) -> DataFrame:
     """The rows of all the batches that `Stream.append` has committed."""
-    return read_table(spark, output, as_schema(schema))
+    return read_table(spark, output, schema)
 
 
 def read_latest_batch(spark: SparkSession, output: str, schema: Schema) -> DataFrame:
@@ -109,7 +109,7 @@ def read_latest_batch(spark: SparkSession, output: str, schema: Schema) -> DataF
     last = _last_finished_batch(spark, output)
     if last is None:
         return from_rows(spark, [], schema)
-    return read_table(spark, _batch_folder(output, last), as_schema(schema))
+    return read_table(spark, _batch_folder(output, last), schema)
 
 
 def read_batches(spark: SparkSession, output: str, schema: Schema) -> DataFrame:

@@ -22,17 +22,21 @@ def tumbling_totals(
     A window closes once the latest time seen is ``delay`` past its end. In append mode it is then
     emitted once and forgotten, and events that still arrive for it are dropped.
     """
-    # A watermark needs an instant. Reading the clock as UTC gives one without skipped hours.
-    instant = F.timestamp_seconds(clock_seconds(time))
-    windows = (
-        events.withColumn("_instant", instant)
-        .withWatermark("_instant", _interval(delay))
-        .groupBy(F.window("_instant", _interval(size)), *keys)
+    # A watermark needs an instant, and reading the clock as UTC gives one without skipped hours.
+    # It also starts at 1970, so earlier events keep their own windows but close with its first.
+    seconds = F.col("_seconds")
+    start = from_clock_seconds(seconds - F.pmod(seconds, F.lit(_seconds(size))))
+    window = F.window("_instant", f"{_seconds(size)} seconds")
+    return (
+        events.where(F.isnotnull(time))
+        .withColumn("_seconds", clock_seconds(time))
+        .withColumn("_instant", F.timestamp_seconds(F.greatest(seconds, F.lit(0))))
+        .withWatermark("_instant", f"{_seconds(delay)} seconds")
+        .groupBy(window, start.alias("window_start"), *keys)
         .agg(*totals)
+        .drop("window")
     )
-    start = from_clock_seconds(F.unix_seconds("window.start")).alias("window_start")
-    return windows.select(start, *windows.drop("window").columns)
 
 
-def _interval(duration: timedelta) -> str:
-    return f"{duration // timedelta(seconds=1)} seconds"
+def _seconds(duration: timedelta) -> int:
+    return duration // timedelta(seconds=1)
