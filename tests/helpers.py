@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def data_folder(name: str) -> str:
@@ -50,6 +52,12 @@ def final_plan(df: DataFrame) -> str:
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
+def largest_partition(df: DataFrame) -> int:
+    """The most rows that any one task of the query's last stage produces."""
+    tasks = df.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return max(Counter(tasks.to_pylist()).values())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change the session's settings inside the block."""
