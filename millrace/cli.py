@@ -67,13 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=job.__doc__)
+        command = commands.add_parser(name, **_help_texts(job))
         for path in _paths_of(job):
             command.add_argument(path)
         command.set_defaults(run=_run_job, job=job)
 
     for name, start in STREAMS.items():
-        command = commands.add_parser(name, help=_summary(start), description=start.__doc__)
+        command = commands.add_parser(name, **_help_texts(start))
         for path in ["source", *_static_tables_of(start), "output", "checkpoint"]:
             command.add_argument(path)
         command.add_argument("--files-per-batch", type=int)
@@ -131,5 +131,6 @@ def _static_tables_of(start: Callable) -> list[str]:
     return [name for name in inspect.signature(start).parameters if name in _STATIC_READERS]
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+def _help_texts(function: Callable) -> dict[str, str]:
+    text = inspect.getdoc(function).replace("`", "")
+    return {"help": text.splitlines()[0], "description": text}

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import clock_literal
 from millrace.functions.parsing import parse
-from millrace.operators.layout import cached
+from millrace.operators.layout import COPIES, cached, counted
 from millrace.schemas import Schema, as_schema
 
-_COPIES = "_copies"
-
 
 class MissingColumnError(ValueError):
     """An input lacks columns that a job needs."""
@@ -102,8 +100,8 @@ class Cleaning:
     @contextmanager
     def audited(self, df: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The clean rows and the audit, which inside the block share one reading of the input."""
-        with cached(self._with_copies(df)) as counted:
-            yield self._filter(counted).drop(_COPIES), self._audit(counted)
+        with cached(self._with_copies(df)) as rows:
+            yield self._filter(rows).drop(COPIES), self._audit(rows)
 
     def _filter(self, df: DataFrame) -> DataFrame:
         for step in self._steps:
@@ -112,19 +110,17 @@ class Cleaning:
         return df
 
     def _with_copies(self, df: DataFrame) -> DataFrame:
-        if self._drops_repeats:
-            return df.groupBy(*df.columns).agg(F.count("*").alias(_COPIES))
-        return df.withColumn(_COPIES, F.lit(1))
+        return counted(df) if self._drops_repeats else df.withColumn(COPIES, F.lit(1))
 
-    def _audit(self, counted: DataFrame) -> DataFrame:
+    def _audit(self, rows: DataFrame) -> DataFrame:
         # left[n] is how many copies of a distinct row remain after n steps.
-        left = [F.col(_COPIES)]
+        left = [F.col(COPIES)]
         for step in self._steps:
             if isinstance(step, Keep):
                 left.append(F.when(step.condition, left[-1]).otherwise(0))
             else:
                 left.append(F.least(left[-1], F.lit(1)))
-        totals = counted.agg(F.array(*(F.zeroifnull(F.sum(n)) for n in left)).alias("left"))
+        totals = rows.agg(F.array(*(F.zeroifnull(F.sum(n)) for n in left)).alias("left"))
         lines = [
             F.struct(
                 F.lit(number).alias("step_no"),

@@ -1,4 +1,4 @@
-"""How rows are spread over partitions, and how long they are kept in memory."""
+"""How rows are laid out: over partitions, in memory, and as counted copies."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +7,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COPIES = "copies"
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """A number of partitions that suits the session's shuffles and keeps every core busy."""
@@ -50,11 +52,21 @@ def compact(scan: DataFrame, partitions: int) -> DataFrame:
     return scan.coalesce(partitions)
 
 
+def counted(df: DataFrame) -> DataFrame:
+    """The distinct rows, each with the number of its ``copies``."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias(COPIES))
+
+
+def uncounted(df: DataFrame) -> DataFrame:
+    """The inverse of `counted`."""
+    return repeat_rows(df, COPIES, "_copy").drop(COPIES, "_copy")
+
+
 def repeat_rows(df: DataFrame, times: str, index: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, with ``index`` counting from 0.
 
-    This undoes a ``groupBy().count()``. The copies of one row are dealt out to the tasks in chunks,
-    so a row with billions of copies needs neither one task nor one large array.
+    The copies of one row are dealt out to the tasks in chunks, so a row with billions of copies
+    needs neither one task nor one large array.
     """
     tasks = shuffle_width(df.sparkSession)
     step, stride = F.lit(chunk).cast("bigint"), F.lit(chunk * tasks).cast("bigint")

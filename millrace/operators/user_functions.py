@@ -11,6 +11,7 @@ import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +114,15 @@ def reduce_by_key(
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in batch.columns))
+    return zip(*map(_values, batch.columns))
+
+
+def _values(column: pa.Array) -> list:
+    if not (pa.types.is_integer(column.type) or pa.types.is_floating(column.type)):
+        return column.to_pylist()
+    # NumPy makes Python numbers many times faster than Arrow does, and masked ones become None.
+    nulls = column.is_null().to_numpy(zero_copy_only=False)
+    return np.ma.array(column.fill_null(0).to_numpy(), mask=nulls).tolist()
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:

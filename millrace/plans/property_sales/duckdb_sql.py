@@ -59,9 +59,6 @@ FROM sales GROUP BY code_departement"""
 
 PRICE_BY_TYPE = f"{_SALES} SELECT type_local, {_PRICES} FROM sales GROUP BY type_local"
 
-PRICE_BY_MONTH_AND_TYPE = f"""{_SALES}
-SELECT sale_month, type_local, {_PRICES} FROM sales GROUP BY sale_month, type_local"""
-
 COMMUNE_RANKING = f"""{_SALES}
 SELECT *, rank() OVER (PARTITION BY code_departement ORDER BY avg_price_m2 DESC)::INT AS price_rank
 FROM (

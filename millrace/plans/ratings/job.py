@@ -1,21 +1,25 @@
 """The ratings jobs: from two CSV inputs to silver tables, reports and recommendations."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from millrace.operators.layout import cached
 from millrace.plans.ratings import changes, recommendations, reports, silver
 from millrace.plans.steps import run_together
 from millrace.schemas import from_rows
+from millrace.schemas import as_schema
 from millrace.sources.csv_files import read_csv
 from millrace.sources.storage import join_path
 from millrace.sources.tables import read_table, write_table
 
-RATINGS_FILE = "ratings.csv"
-FILMS_FILE = "movies.csv"
+# The published names of the two files and of their columns.
+RATINGS_FILE, RATINGS_HEADER = "ratings.csv", ("userId", "movieId", "rating", "timestamp")
+FILMS_FILE, FILMS_HEADER = "movies.csv", ("movieId", "title", "genres")
 
 _SUMMARY = "dataset string, n_rows bigint, n_removed bigint, sum_n_ratings bigint"
 
@@ -30,8 +34,8 @@ def run(spark: SparkSession, source: str, output: str) -> DataFrame:
     for a silver table, and ``sum_n_ratings`` for a report, to reconcile it with the ratings.
     """
     raw = {
-        "ratings": read_csv(spark, join_path(source, RATINGS_FILE), silver.RAW_RATINGS),
-        "films": read_csv(spark, join_path(source, FILMS_FILE), silver.RAW_FILMS),
+        "ratings": _read(spark, source, RATINGS_FILE, RATINGS_HEADER, silver.RAW_RATINGS),
+        "films": _read(spark, source, FILMS_FILE, FILMS_HEADER, silver.RAW_FILMS),
     }
     tables = _store_silver(spark, raw, join_path(output, "silver"))
     written = _write_reports(spark, **tables, folder=join_path(output, "gold"))
@@ -42,7 +46,7 @@ def run(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def run_changes(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Merge Parquet files of new and corrected ratings into the silver table that `run` stored.
+    """Merge Parquet files of new and corrected ratings into the stored silver table.
 
     Returns how many of the stored ratings have been kept, updated and inserted so far.
     """
@@ -52,12 +56,20 @@ def run_changes(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def run_recommendations(spark: SparkSession, output: str) -> DataFrame:
-    """Store ten recommendations per user, learned from the silver table that `run` stored."""
+    """Store ten recommendations per user, learned from the stored silver table."""
     ratings = read_table(spark, join_path(output, "silver", "ratings"), silver.SILVER_RATINGS)
     path = join_path(output, "gold", "recommendations")
     return write_table(recommendations.recommend(ratings), path, mode="overwrite")
 
 
+def _read(
+    spark: SparkSession, source: str, file: str, header: Sequence[str], schema: str
+) -> DataFrame:
+    columns = as_schema(schema)
+    published = [StructField(name, field.dataType) for name, field in zip(header, columns)]
+    return read_csv(spark, join_path(source, file), StructType(published)).toDF(*columns.names)
+
+
 def _store_silver(
     spark: SparkSession, raw: dict[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:

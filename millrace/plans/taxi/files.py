@@ -29,21 +29,31 @@ TRIPS = """
 ZONES = "location_id bigint, borough string, zone_name string, service_zone string"
 
 # What the publicly released monthly files call the two zone columns.
-_PUBLISHED_NAMES = {"PULocationID": PICKUP_ZONE, "DOLocationID": DROPOFF_ZONE}
-_MONTH_IN_FILE_NAME = r"[0-9]{4}-[0-9]{2}"
+PUBLISHED_NAMES = {PICKUP_ZONE: "PULocationID", DROPOFF_ZONE: "DOLocationID"}
+
+_MONTH_IN_PATH = r"(?<=file_month=)[0-9]{4}-[0-9]{2}|[0-9]{4}-[0-9]{2}(?=\.parquet$)"
 
 
 def read_trips(spark: SparkSession, *paths: str) -> DataFrame:
-    """Monthly Parquet files as one table, with every column that any of them has.
+    """Monthly Parquet files as one `standardized` table, with every column that any of them has."""
+    return standardized(read_evolving(spark, *paths))
+
+
+def standardized(scan: DataFrame) -> DataFrame:
+    """A scan or stream of trip files, under the column names of `TRIPS`.
 
-    ``file_month`` comes from a column or from folders named ``file_month=2024-01``, or failing
-    that from file names such as ``trips_2024-01.parquet``.
+    The zone columns may have their `PUBLISHED_NAMES`. Without a ``file_month`` column, the month is
+    that of a folder such as ``file_month=2024-01`` or of a file such as ``trips_2024-01.parquet``.
     """
-    trips = read_evolving(spark, *paths)
-    if "file_month" not in trips.columns:
-        month = F.regexp_substr(F.col("_metadata.file_name"), F.lit(_MONTH_IN_FILE_NAME))
-        trips = trips.withColumn("file_month", month)
-    return trips.withColumnsRenamed(_PUBLISHED_NAMES)
+    month = F.regexp_substr(F.col("_metadata.file_path"), F.lit(_MONTH_IN_PATH))
+    fallbacks = {"file_month": month} | {
+        name: F.col(other) for name, other in PUBLISHED_NAMES.items() if other in scan.columns
+    }
+    columns = {
+        name: F.coalesce(name, fallback) if name in scan.columns else fallback
+        for name, fallback in fallbacks.items()
+    }
+    return scan.withColumns(columns).drop(*PUBLISHED_NAMES.values())
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""A linear model of the tip."""
+"""A linear model of the tip.
+
+Meter values lie on a grid, so a large table repeats them many times over. Its distinct rows are
+counted once, and the several passes of fitting and testing go over those, weighted by their copies.
+"""
 
 import logging
 
@@ -8,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.ml import regression
-from millrace.ml.splits import COPIES, counted_split, uncounted
+from millrace.ml.splits import counted_split
+from millrace.operators.layout import COPIES, counted, uncounted
 from millrace.schemas import from_rows
 from millrace.sources.tables import materialize
 
@@ -41,23 +46,23 @@ def feature_table(trips: DataFrame) -> DataFrame:
     return assembled.select(vector_to_array("features").alias("features"), LABEL)
 
 
-def fit(usable: DataFrame, copies: str | None = None) -> PipelineModel:
-    """The model of `usable_trips`. It takes raw trip columns and adds ``predicted_tip``."""
-    model = regression.fit_linear(usable, FEATURES, LABEL, PREDICTION, copies)
+def fit(distinct: DataFrame) -> PipelineModel:
+    """The model of `counted` usable trips. It takes raw trip columns and adds ``predicted_tip``."""
+    model = regression.fit_linear(distinct, FEATURES, LABEL, PREDICTION, COPIES)
     log.info("tip model: %s", regression.coefficients(model))
     return model
 
 
 def predict_later(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The usable later trips, with the tip that a model of the earlier ones predicts."""
-    return regression.predict(fit(usable_trips(earlier)), usable_trips(later))
+    return regression.predict(fit(_distinct_usable(earlier)), usable_trips(later))
 
 
 def fit_summary(trips: DataFrame) -> DataFrame:
     """One row with the coefficients of a fit on all usable trips, and its error on them."""
-    usable = usable_trips(trips)
-    model = fit(usable)
-    metrics = regression.regression_metrics(regression.predict(model, usable), LABEL, PREDICTION)
+    distinct = _distinct_usable(trips)
+    model = fit(distinct)
+    metrics = _metrics(model, distinct)
     summary = (metrics.n_rows, *regression.coefficients(model).values(), metrics.rmse, metrics.r2)
     return from_rows(trips.sparkSession, [summary], _FIT_SUMMARY)
 
@@ -68,19 +73,27 @@ def evaluate(
     """Fit on a training set and measure the error on the trips left out.
 
     Returns the model, and every usable trip with its ``subset``, its ``predicted_tip`` to the cent,
-    and the test set's ``test_rmse`` and ``test_r2``. The trips are read once: fitting, testing and
-    predicting all work on their distinct rows, weighted by the number of copies.
+    and the test set's ``test_rmse`` and ``test_r2``.
     """
     split = materialize(counted_split(usable_trips(trips), weights, seed), "tip-split")
     is_test = F.col("subset") == "test"
-    model = fit(split.where(~is_test), COPIES)
-    scored = regression.predict(model, split)
-    test = regression.regression_metrics(scored.where(is_test), LABEL, PREDICTION, COPIES)
+    model = fit(split.where(~is_test))
+    test = _metrics(model, split.where(is_test))
 
     n_usable = split.agg(F.sum(COPIES)).first()[0] or 0
     log.info("%d usable trips: %d train, %d test", n_usable, n_usable - test.n_rows, test.n_rows)
     log.info("on the test set: RMSE %s, R2 %s", test.rmse, test.r2)
+    scored = regression.predict(model, split).withColumn(PREDICTION, F.round(PREDICTION, 2))
     errors = {"test_rmse": test.rmse, "test_r2": test.r2}
-    return model, uncounted(scored.withColumn(PREDICTION, F.round(PREDICTION, 2))).withColumns(
+    return model, uncounted(scored).withColumns(
         {name: F.lit(value).cast("double") for name, value in errors.items()}
     )
+
+
+def _distinct_usable(trips: DataFrame) -> DataFrame:
+    return materialize(counted(usable_trips(trips)), "usable-trips")
+
+
+def _metrics(model: PipelineModel, distinct: DataFrame) -> regression.Metrics:
+    scored = regression.predict(model, distinct)
+    return regression.regression_metrics(scored, LABEL, PREDICTION, COPIES)

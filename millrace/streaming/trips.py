@@ -11,7 +11,7 @@ from millrace.functions.clock import labelled_month_start, month_start
 from millrace.operators.cleaning import greatest_per_key
 from millrace.operators.joins import broadcast_if_small
 from millrace.plans.taxi import trips as trip
-from millrace.plans.taxi.files import TRIPS
+from millrace.plans.taxi.files import PUBLISHED_NAMES, TRIPS, standardized
 from millrace.plans.taxi.trips import DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 from millrace.plans.taxi.zones import with_zone_names
 from millrace.streaming import runner
@@ -24,7 +24,7 @@ _ROUTE = (PICKUP_ZONE, DROPOFF_ZONE)
 
 def start_clean_trips(spark: SparkSession, stream: Stream, zones: DataFrame) -> StreamingQuery:
     """Append each clean trip, with its borough and duration, to the output table."""
-    clean = stream.watch(spark, TRIPS).where(trip.is_clean())
+    clean = _watch(spark, stream).where(trip.is_clean())
     duration = trip.duration_minutes().alias("duration_min")
     labelled = with_zone_names(clean, broadcast_if_small(zones))
     return stream.append(labelled.select(PICKUP, PICKUP_ZONE, "borough", duration, "total_amount"))
@@ -42,7 +42,7 @@ def start_borough_totals(spark: SparkSession, stream: Stream, zones: DataFrame)
 
     Each task totals its own trips first, so by default one store holds the few boroughs' state.
     """
-    paid = with_zone_names(_with_fare(stream.watch(spark, TRIPS)), broadcast_if_small(zones))
+    paid = with_zone_names(_with_fare(_watch(spark, stream)), broadcast_if_small(zones))
     totals = paid.groupBy("borough").agg(*trip.trips_and_revenue())
     stream = replace(stream, state_partitions=stream.state_partitions or 1)
     return stream.publish(totals, "complete")
@@ -55,7 +55,7 @@ def read_borough_totals(spark: SparkSession, output: str) -> DataFrame:
 
 def start_route_updates(spark: SparkSession, stream: Stream) -> StreamingQuery:
     """After each batch, publish the new totals of the routes that gained a trip with a fare."""
-    totals = _with_fare(stream.watch(spark, TRIPS)).groupBy(*_ROUTE).agg(*trip.trips_and_revenue())
+    totals = _with_fare(_watch(spark, stream)).groupBy(*_ROUTE).agg(*trip.trips_and_revenue())
     return stream.publish(totals, "update")
 
 
@@ -79,7 +79,7 @@ def start_window_totals(
     otherwise close every window, and all later trips would be dropped as late.
     """
     is_believable = month_start(PICKUP) <= labelled_month_start("file_month")
-    trips = stream.watch(spark, TRIPS).where(is_believable)
+    trips = _watch(spark, stream).where(is_believable)
     totals = tumbling_totals(trips, PICKUP, [PICKUP_ZONE], trip.trips_and_revenue(), size, delay)
     return stream.append(totals)
 
@@ -90,5 +90,10 @@ def read_window_totals(spark: SparkSession, output: str) -> DataFrame:
     return runner.read_appended(spark, output, schema)
 
 
+def _watch(spark: SparkSession, stream: Stream) -> DataFrame:
+    published = (f"{name} bigint" for name in PUBLISHED_NAMES.values())
+    return standardized(stream.watch(spark, ", ".join([TRIPS, *published])))
+
+
 def _with_fare(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("fare_amount") > 0)

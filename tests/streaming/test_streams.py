@@ -101,6 +101,15 @@ def test_hours_close_once_and_late_trips_are_dropped(spark, stream):
     assert closed_after(*second) == [*early, (datetime(2024, 3, 10, 3), 2)]
 
 
+def test_published_monthly_files_can_be_followed_as_they_come(spark, stream):
+    columns = "tpep_pickup_datetime timestamp_ntz, PULocationID int, total_amount double"
+    values = [(datetime(2024, 1, 1, hour), 7, 12.0) for hour in (8, 20)]
+    write_parquet(Path(stream.source, "trips_2024-01.parquet"), values, columns)
+    drain(trips.start_window_totals(spark, stream))
+    closed = trips.read_window_totals(spark, stream.output)
+    assert rows(closed) == [(datetime(2024, 1, 1, 8), 7, 1, 12.0)]
+
+
 def test_availability_does_not_depend_on_the_order_of_the_polls(spark, awkward_dir, stream):
     information = catalog.STATION_FEEDS.load(spark, awkward_dir)
     start = partial(stations.start_availability, spark, stream, information)
