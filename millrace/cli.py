@@ -3,10 +3,13 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.operators.cleaning import MissingColumnError
 from millrace.plans.accidents import job as accidents
 from millrace.plans.property_sales import job as property_sales
 from millrace.plans.ratings import job as ratings
@@ -16,6 +19,7 @@ from millrace.plans.taxi.files import read_zones
 from millrace.plans.words import job as words
 from millrace.sources.csv_files import read_csv_inferred
 from millrace.sources.tables import read_evolving
+from millrace.sources.verify import VerificationError
 from millrace.sources.views import ask
 from millrace.streaming import ratings as rating_streams
 from millrace.streaming import stations as station_streams
@@ -57,7 +61,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     settings = {"spark.ui.enabled": "false", **dict(args.conf)}
-    args.run(SparkSession.builder.config(map=settings).getOrCreate(), args)
+    try:
+        args.run(SparkSession.builder.config(map=settings).getOrCreate(), args)
+    except (AnalysisException, MissingColumnError, VerificationError) as error:
+        sys.exit(f"millrace: {error}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -38,11 +38,11 @@ def cached(
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of few files among all cores, ahead of expensive work on each row.
 
-    One task reads a gzip file or a Parquet row group, however large it is. A scan that already has
-    a partition for every core is left alone, so large inputs are not shuffled.
+    One task reads a gzip file or a Parquet row group, however large it is. A scan that already
+    keeps most cores busy is left alone, so large inputs are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores / 2 else scan.repartition(cores)
 
 
 def compact(scan: DataFrame, partitions: int) -> DataFrame:

@@ -14,7 +14,7 @@ from millrace.plans.steps import run_together
 from millrace.schemas import from_rows
 from millrace.schemas import as_schema
 from millrace.sources.csv_files import read_csv
-from millrace.sources.storage import join_path
+from millrace.sources.storage import join_path, temporary_work
 from millrace.sources.tables import read_table, write_table
 
 # The published names of the two files and of their columns.
@@ -59,7 +59,8 @@ def run_recommendations(spark: SparkSession, output: str) -> DataFrame:
     """Store ten recommendations per user, learned from the stored silver table."""
     ratings = read_table(spark, join_path(output, "silver", "ratings"), silver.SILVER_RATINGS)
     path = join_path(output, "gold", "recommendations")
-    return write_table(recommendations.recommend(ratings), path, mode="overwrite")
+    with temporary_work(spark):
+        return write_table(recommendations.recommend(ratings), path, mode="overwrite")
 
 
 def _read(

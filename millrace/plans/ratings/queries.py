@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from millrace.operators.joins import join_dimension
+from millrace.operators.joins import MAX_BROADCAST_BYTES, join_dimension
 from millrace.operators.user_functions import map_rows
 from millrace.plans import catalog
 from millrace.plans.ratings import changes, recommendations, reports, silver
@@ -94,14 +94,23 @@ def ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.write_ratings_by_year(ratings, work_folder(spark, "ratings-by-year"))
 
 
-def ratings_with_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_with_films(
+    spark: SparkSession, data_dir: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Every clean rating of a listed film, with the film's title and genres."""
     raw = catalog.FILM_RATINGS.load(spark, data_dir)
     ratings, films = silver.clean_ratings(raw), _films(spark, data_dir).drop("genres_array")
-    joined = join_dimension(ratings, films, "movie_id", counted_on=raw)
+    joined = join_dimension(
+        ratings, films, "movie_id", max_broadcast_bytes=max_broadcast_bytes, counted_on=raw
+    )
     return joined.select(*ratings.columns, "title", "genres")
 
 
+def ratings_with_films_shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`ratings_with_films` as a sort-merge join, for executors with no memory for the film list."""
+    return ratings_with_films(spark, data_dir, max_broadcast_bytes=0)
+
+
 def film_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which films are rated, never rated, or rated but not listed."""
     return reports.film_coverage(_ratings(spark, data_dir), _films(spark, data_dir))

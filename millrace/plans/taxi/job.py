@@ -13,7 +13,7 @@ from millrace.plans.taxi import tips, trends, zones
 from millrace.plans.taxi.files import read_trips, read_zones
 from millrace.plans.taxi.trips import PICKUP, PICKUP_ZONE, is_clean
 from millrace.sources.csv_files import write_report
-from millrace.sources.storage import join_path
+from millrace.sources.storage import join_path, temporary_work
 from millrace.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -70,6 +70,7 @@ def run_dearest_trips(spark: SparkSession, source: str, zone_list: str, output:
 
 def run_tip_model(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Fit and test the tip model, save it, and store every usable trip with its prediction."""
-    model, scored = tips.evaluate(read_trips(spark, source))
-    model.write().overwrite().save(join_path(output, "models", "tip"))
-    return write_table(scored, join_path(output, "gold", "predicted_tips"), mode="overwrite")
+    with temporary_work(spark):
+        model, scored = tips.evaluate(read_trips(spark, source))
+        model.write().overwrite().save(join_path(output, "models", "tip"))
+        return write_table(scored, join_path(output, "gold", "predicted_tips"), mode="overwrite")

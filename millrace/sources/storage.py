@@ -3,11 +3,16 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_temporary_work: ContextVar[list[str]] = ContextVar("temporary_work")
+
 
 def join_path(folder: str, *names: str) -> str:
     """The path of something inside a folder, for local paths and URIs alike."""
@@ -31,7 +36,26 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path under `shared_root` that nothing has used yet."""
-    return join_path(shared_root(spark), f"{label}-{uuid.uuid4().hex}")
+    path = join_path(shared_root(spark), f"{label}-{uuid.uuid4().hex}")
+    _temporary_work.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the work folders that this thread has made inside it.
+
+    A result that still reads from them has to be written elsewhere before the block ends.
+    """
+    made = []
+    token = _temporary_work.set(made)
+    try:
+        yield
+    finally:
+        _temporary_work.reset(token)
+        for path in made:
+            file_system, location = hadoop_path(spark, path)
+            file_system.delete(location, True)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

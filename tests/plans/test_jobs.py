@@ -199,3 +199,8 @@ def test_the_command_line_runs_a_job_a_stream_and_a_question(spark, source, outp
     tables = ["--table", f"totals={output}/totals", "--table", f"listed={source}/zones.csv"]
     cli.main(["sql", "SELECT Zone, revenue FROM totals JOIN listed USING (borough)", *tables])
     assert "|Quay|36.0" in capsys.readouterr().out
+
+
+def test_the_command_line_names_a_missing_input(spark, source, output):
+    with pytest.raises(SystemExit, match="ratings.csv"):
+        cli.main(["ratings", str(source), output])

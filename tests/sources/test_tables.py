@@ -112,3 +112,11 @@ def test_work_folders_are_new_and_in_the_folder_that_the_session_names(spark):
     first, second = (storage.work_folder(spark, "step") for _ in range(2))
     assert first != second and not storage.exists(spark, first)
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_only_the_work_folders_of_a_temporary_block_are_removed(spark, path):
+    earlier = tables.materialize(spark.range(3), "earlier")
+    with storage.temporary_work(spark):
+        kept = tables.write_table(tables.materialize(earlier, "inside"), path)
+    assert list(Path(storage.shared_root(spark)).glob("inside-*")) == []
+    assert earlier.count() == kept.count() == 3
