@@ -33,7 +33,7 @@ def with_rank(summary: DataFrame, name: str, value: str, keys: Sequence[str] = (
     """Rank by descending value, nulls last; ties share a rank and leave a gap (1, 1, 3).
 
     Each group passes through one task, which suits summaries such as one row per zone or commune.
-    To rank raw rows, see `millrace.operators.large_groups.rank_values`.
+    To rank raw rows, see `millrace.operators.large_groups.with_ranks`.
     """
     highest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value))
     return summary.withColumn(name, F.rank().over(highest_first))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.large_groups import BLOCK_WIDTH, accumulate
+from millrace.operators.layout import COPIES, counted
 
 # An approximate quartile of n values is at most n / QUARTILE_ACCURACY places from the exact one.
 QUARTILE_ACCURACY = 10_000
@@ -60,8 +61,8 @@ def exact_quantiles(
     and each learns its places from a running count.
     """
     values = F.col(value)
-    counts = df.where(values.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    placed = accumulate(counts, keys, values, {"rows": "_ties"}, block_width)
+    counts = counted(df.where(values.isNotNull()).select(*keys, value))
+    placed = accumulate(counts, keys, values, {"rows": COPIES}, block_width)
 
     def quantile(fraction: float) -> Column:
         place = (F.col("total_rows") - 1) * fraction

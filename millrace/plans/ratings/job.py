@@ -11,8 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from millrace.operators.layout import cached
 from millrace.plans.ratings import changes, recommendations, reports, silver
 from millrace.plans.steps import run_together
-from millrace.schemas import from_rows
-from millrace.schemas import as_schema
+from millrace.schemas import as_schema, from_rows
 from millrace.sources.csv_files import read_csv
 from millrace.sources.storage import join_path, temporary_work
 from millrace.sources.tables import read_table, write_table

@@ -145,8 +145,8 @@ LEFT JOIN taxi_zones origin ON origin.location_id = pu_location_id
 LEFT JOIN taxi_zones goal ON goal.location_id = do_location_id
 QUALIFY rank_no <= 10"""
 
-TRIP_RANKS = f"""{_TRIPS}
-SELECT pu_location_id, row_number() OVER dearest AS row_no, total_amount,
+_RANKED = f"""{_TRIPS}
+SELECT * EXCLUDE (cents, pickup_date), row_number() OVER dearest AS row_no,
     rank() OVER dearest AS rank_no, dense_rank() OVER dearest AS dense_rank_no,
     (sum(cents) OVER whole)::DOUBLE / 100 AS zone_revenue,
     {rounded("100 * cents", "sum(cents) OVER whole", 3)} AS share_pct
@@ -154,6 +154,22 @@ FROM billed
 WINDOW whole AS (PARTITION BY pu_location_id),
     dearest AS (PARTITION BY pu_location_id ORDER BY cents DESC)"""
 
+TRIP_RANKS = f"""
+SELECT pu_location_id, row_no, total_amount, rank_no, dense_rank_no, zone_revenue, share_pct
+FROM ({_RANKED})"""
+
+RANKED_RECORDS = f"SELECT * EXCLUDE (row_no, zone_revenue) FROM ({_RANKED})"
+
+DEAREST_RECORDS = f"""{_TRIPS}
+SELECT * EXCLUDE (cents, pickup_date),
+    row_number() OVER (
+        PARTITION BY pu_location_id
+        ORDER BY cents DESC, tpep_pickup_datetime, tpep_dropoff_datetime NULLS FIRST,
+            passenger_count NULLS FIRST, trip_distance, do_location_id NULLS FIRST,
+            payment_type NULLS FIRST, fare_amount NULLS FIRST, tip_amount NULLS FIRST,
+            cbd_congestion_fee NULLS FIRST)::INT AS rank_no
+FROM billed QUALIFY rank_no <= 3"""
+
 DEAREST_TRIPS = f"""
 SELECT pu_location_id, row_no::INT AS rank_no, borough, zone_name, total_amount, share_pct
 FROM ({TRIP_RANKS}) {_NAMED} WHERE row_no <= 3"""

@@ -181,6 +181,16 @@ def trip_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.trip_ranks(_trips(spark, data_dir))
 
 
+def ranked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every billed trip with all its columns, ranked within its pickup zone."""
+    return zones.ranked_records(_trips(spark, data_dir))
+
+
+def dearest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's three dearest trips with all their columns."""
+    return zones.dearest_records(_trips(spark, data_dir))
+
+
 # Time
 
 

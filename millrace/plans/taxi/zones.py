@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.exact import cents, from_cents, mean_money, percent, ratio
 from millrace.operators.joins import How, lookup
-from millrace.operators.large_groups import rank_values
+from millrace.operators.large_groups import rank_values, with_ranks
 from millrace.operators.ranking import top_k, top_n_per_group, with_rank
 from millrace.plans.taxi import trips as trip
-from millrace.plans.taxi.trips import DROPOFF_ZONE, PICKUP_ZONE
+from millrace.plans.taxi.trips import DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 
 LEADERBOARD_SIZE = 10
 BUSY_ZONE_TRIPS = 1_000
@@ -115,6 +115,20 @@ def dearest_trips(trips: DataFrame, zones: DataFrame, per_zone: int = TRIPS_PER_
     )
 
 
+def dearest_records(trips: DataFrame, per_zone: int = TRIPS_PER_ZONE) -> DataFrame:
+    """The whole rows of each zone's dearest trips, with ``rank_no``; ties go to the earlier one."""
+    order = [F.desc("total_amount"), PICKUP, *trips.drop("total_amount", PICKUP).columns]
+    return top_n_per_group(trip.billed_in_month(trips), [PICKUP_ZONE], order, per_zone)
+
+
+def ranked_records(trips: DataFrame) -> DataFrame:
+    """The whole row of every trip, with its ranks by total and its share within its zone."""
+    billed = trip.billed_in_month(trips).withColumn("cents", cents("total_amount"))
+    share = percent("cents", "group_total", 3).alias("share_pct")
+    ranked = with_ranks(billed, [PICKUP_ZONE], "cents")
+    return ranked.select(*trips.columns, "rank_no", "dense_rank_no", share)
+
+
 def trip_ranks(trips: DataFrame) -> DataFrame:
     """Every trip's three ranks by total within its zone, and its share of the zone's revenue."""
     return rank_values(_zone_and_cents(trips), [PICKUP_ZONE], "cents").select(
