@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from millrace.functions.clock import clock_literal
 from millrace.functions.parsing import parse
@@ -27,7 +28,15 @@ def typed_columns(text: DataFrame, schema: Schema) -> DataFrame:
     missing = [name for name in schema.names if name not in text.columns]
     if missing:
         raise MissingColumnError(f"the input lacks {missing}; it has {text.columns}")
-    return text.select(*(parse(field.name, field.dataType).alias(field.name) for field in schema))
+
+    texts, converted = [], []
+    for field in schema:
+        columns = texts if isinstance(field.dataType, StringType) else converted
+        columns.append(parse(field.name, field.dataType).alias(field.name))
+    # Spark would repeat a conversion inside every later condition on it. It cannot move a condition
+    # past a generator, so each value is converted once; conditions on text still reach the scan.
+    once = [F.inline(F.array(F.struct(*converted)))] if converted else []
+    return text.select(*texts, *once).select(*schema.names)
 
 
 def handle_missing(

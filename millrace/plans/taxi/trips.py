@@ -71,7 +71,9 @@ def fare_cents_per_km() -> Column:
 def has_plausible_duration() -> Column:
     """Whether `duration_minutes` lies strictly between 0 and `MAX_DURATION_MINUTES`."""
     half_a_tenth = _SECONDS_PER_TENTH // 2
-    return duration_seconds().between(half_a_tenth, MAX_DURATION_MINUTES * 60 - half_a_tenth - 1)
+    shortest, longest = half_a_tenth, MAX_DURATION_MINUTES * 60 - half_a_tenth - 1
+    # The distance from the middle of the range needs the duration once, and ``between`` twice.
+    return F.abs(duration_seconds() - (shortest + longest) / 2) <= (longest - shortest) / 2
 
 
 def is_clean() -> Column:

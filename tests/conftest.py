@@ -1,5 +1,6 @@
 """One Spark session for all tests, and the folders of raw tables that queries run on."""
 
+import os
 from functools import partial
 
 import pytest
@@ -9,10 +10,14 @@ from millrace.schemas import from_rows
 from tests import awkward
 from tests.helpers import data_folder
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Its time zone has daylight saving, so that any dependence on the zone shows."""
+    # Many tiny queries finish much sooner without the JVM's optimising compiler.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", QUICK_START_JVM)
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
