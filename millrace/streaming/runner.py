@@ -30,7 +30,8 @@ _starting = threading.Lock()
 class Stream:
     """The folders and the pace of one streaming job.
 
-    Files, or folders of files, must appear in ``source`` complete, as a rename makes them do.
+    Files, or folders of files, must appear in ``source`` complete, as a rename makes them do. An
+    output folder belongs to one checkpoint: to start afresh, give the job new ones of both.
 
     ``files_per_batch`` limits a batch; without it a batch takes all that has arrived.
     ``state_partitions`` is the number of state stores of a new checkpoint, each of which is written
@@ -139,8 +140,10 @@ def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator
     """A query copies the session's settings as it starts, so they only need to hold until then."""
     with _starting:
         usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        if partitions:
+            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            if partitions:
+                spark.conf.set(_SHUFFLE_PARTITIONS, usual)
