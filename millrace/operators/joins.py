@@ -48,7 +48,7 @@ def join_splittable(
     Spark splits a skewed partition only if both inputs come straight from the join's own shuffles,
     and if no later step relies on the join's partitioning. A dimension that was just aggregated on
     the key breaks the first condition, silently. Null-safe equality partitions on other
-    expressions than the bare key, so both conditions always hold. Null keys match each other.
+    expressions than the bare key, so both conditions hold. Null keys match each other.
     """
     renamed = {key: f"_dimension_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -15,6 +15,7 @@ from millrace.operators.large_groups import with_next
 from millrace.operators.ranking import top_n_per_group
 from millrace.sources.csv_files import write_growing_report, write_report
 
+# The ratings that a film needs to be ranked, and the length of a genre's list.
 MIN_RATINGS_PER_FILM = 50
 FILMS_PER_GENRE = 3
 

@@ -18,6 +18,8 @@ RAW_FILMS = "movie_id bigint, title string, genres string"
 SILVER_RATINGS = "user_id bigint, movie_id bigint, rated_at bigint, rating double, rating_year int"
 
 RATING_KEY = ("user_id", "movie_id", "rated_at")
+
+# The ends of the rating scale, in stars.
 MIN_RATING, MAX_RATING = 0.5, 5.0
 
 

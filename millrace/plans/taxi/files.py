@@ -42,12 +42,15 @@ def read_trips(spark: SparkSession, *paths: str) -> DataFrame:
 def standardized(scan: DataFrame) -> DataFrame:
     """A scan or stream of trip files, under the column names of `TRIPS`.
 
-    The zone columns may have their `PUBLISHED_NAMES`. Without a ``file_month`` column, the month is
-    that of a folder such as ``file_month=2024-01`` or of a file such as ``trips_2024-01.parquet``.
+    The zone columns may have their `PUBLISHED_NAMES`, and files from before 2025 have no congestion
+    fee. Without a ``file_month`` column, the month is that of a folder such as
+    ``file_month=2024-01`` or of a file such as ``trips_2024-01.parquet``.
     """
     month = F.regexp_substr(F.col("_metadata.file_path"), F.lit(_MONTH_IN_PATH))
-    fallbacks = {"file_month": month} | {
-        name: F.col(other) for name, other in PUBLISHED_NAMES.items() if other in scan.columns
+    fallbacks = {
+        "cbd_congestion_fee": F.lit(None).cast("double"),
+        "file_month": month,
+        **{name: F.col(other) for name, other in PUBLISHED_NAMES.items() if other in scan.columns},
     }
     columns = {
         name: F.coalesce(name, fallback) if name in scan.columns else fallback

@@ -22,6 +22,7 @@ DROPOFF = "tpep_dropoff_datetime"
 PICKUP_ZONE = "pu_location_id"
 DROPOFF_ZONE = "do_location_id"
 
+# The payment code for cards, the conversion factor, and the limit of a plausible duration.
 PAID_BY_CARD = 1
 KM_PER_MILE = Fraction("1.60934")
 MAX_DURATION_MINUTES = 180

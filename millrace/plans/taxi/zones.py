@@ -13,6 +13,7 @@ from millrace.operators.ranking import top_k, top_n_per_group, with_rank
 from millrace.plans.taxi import trips as trip
 from millrace.plans.taxi.trips import DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 
+# The length of a leaderboard, the trips that make a zone busy, and the dearest trips per zone.
 LEADERBOARD_SIZE = 10
 BUSY_ZONE_TRIPS = 1_000
 TRIPS_PER_ZONE = 3

@@ -143,6 +143,8 @@ def test_published_monthly_files_are_read_as_they_come(spark, source):
     published = TRIPS.replace("pu_location_id", "PULocationID")
     columns = published.replace("do_location_id", "DOLocationID").split(",")
     write_parquet(source / "trips_2024-12.parquet", [trip()[:10]] * 2, ",".join(columns[:10]))
+    assert rows(delivery_totals(read_trips(spark, str(source)))) == [("2024-12", 2, 24.0, 0, None)]
+
     write_parquet(source / "trips_2025-01.parquet", [trip(fee=0.75)[:11]], ",".join(columns[:11]))
     trips = read_trips(spark, str(source))
     assert rows(trips.select("pu_location_id", "do_location_id").distinct()) == [(1, 2)]
