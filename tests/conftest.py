@@ -51,7 +51,7 @@ def awkward_dir(spark, tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.TABLES)
 
 
-@pytest.fixture(params=["sf0.01", "awkward"])
+@pytest.fixture(scope="module", params=["sf0.01", "awkward"])
 def data_dir(request, awkward_dir):
     """The generated tables, and then the hand-written ones."""
     return awkward_dir if request.param == "awkward" else data_folder(request.param)
