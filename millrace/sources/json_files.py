@@ -1,5 +1,7 @@
 """Nested JSON: files with one document per line, and columns that hold documents as text."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,33 +32,41 @@ def explode_entries(documents: DataFrame, text: str, path: str, fields: str) ->
 
     A regular document is parsed once. Only the irregular ones are looked at again.
     """
-    # Spark's parser stops at the end of the first value. Inside an envelope, anything that trails
-    # the document keeps the parser from reaching the closing member.
-    envelope = F.concat(F.lit('{"document":'), F.col(text), F.lit(',"closed":true}'))
+    # Spark's parser stops at the end of the first value. The document therefore goes into an array
+    # between two seals, which hold its hash so that its own text cannot forge them. It is exactly
+    # one JSON value if the array has three elements with the seals outermost.
+    seal = F.concat(F.lit('{"_seal":"'), F.col("_seal"), F.lit('"}'))
+    envelope = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+
+    def open_envelope(part_type: str) -> Column:
+        schema = f"parts array<{part_type}>, irregular string"
+        return F.from_json(envelope, schema, {**_STRICT, "columnNameOfCorruptRecord": "irregular"})
 
     def parse(element_type: str) -> Column:
+        outermost, *inner = path.split(".")
         nested = f"array<{element_type}>"
-        for name in reversed(path.split(".")):
+        for name in reversed(inner):
             nested = f"struct<`{name}` {nested}>"
-        schema = f"document {nested}, closed boolean, irregular string"
-        return F.from_json(envelope, schema, {**_STRICT, "columnNameOfCorruptRecord": "irregular"})
+        return open_envelope(f"struct<_seal string, `{outermost}` {nested}>")
 
     def array_of(parsed: Column) -> Column:
-        for name in ["document", *path.split(".")]:
-            parsed = parsed[name]
-        return parsed
+        return reduce(Column.getField, path.split("."), F.get(parsed["parts"], 1))
+
+    def is_sealed(parts: Column, expected: Column) -> Column:
+        return (F.size(parts) == 3) & (F.get(parts, 0) == expected) & (F.get(parts, 2) == expected)
 
     parsed = F.col("_parsed")
-    is_json = F.when(parsed["irregular"].isNull(), parsed["closed"]).otherwise(
-        F.try_variant_get(F.try_parse_json(envelope), "$.closed", "boolean")
-    )
+    is_json = F.when(
+        parsed["irregular"].isNull(), is_sealed(parsed["parts"]["_seal"], F.col("_seal"))
+    ).otherwise(F.exists(F.array(open_envelope("string")["parts"]), lambda p: is_sealed(p, seal)))
     # One element that is not an object makes the typed array null; then each is parsed alone.
     one_by_one = F.transform(array_of(parse("string")), lambda raw: F.from_json(raw, fields))
     entries = F.when(is_json, F.coalesce(array_of(parsed), one_by_one))
 
     kept = [name for name in documents.columns if name != text]
     return (
-        documents.withColumn("_parsed", parse(f"struct<{fields}>"))
+        documents.withColumn("_seal", F.sha2(text, 256))
+        .withColumn("_parsed", parse(f"struct<{fields}>"))
         .select(*kept, F.posexplode(entries).alias("place", "_entry"))
         .select(*kept, "place", "_entry.*")
     )

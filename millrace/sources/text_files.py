@@ -1,8 +1,12 @@
 """Plain UTF-8 text files, one line per row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName
+from millrace.functions import ColumnOrName, as_column
+
+_MARK = "\ufeff"
+_NUMBERS_PER_TASK = 2**33
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -11,6 +15,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(df: DataFrame, line: ColumnOrName, path: str) -> DataFrame:
-    """Write ``line`` for each row, replacing earlier output, and return the lines as read back."""
-    df.select(line).write.mode("overwrite").text(path)
+    """Write ``line`` for each row, replacing earlier output, and return the lines as read back.
+
+    Readers take U+FEFF at the start of a file for a byte order mark. A file whose first line really
+    starts with that character is therefore given such a mark ahead of it.
+    """
+    lines = df.select(
+        as_column(line).alias("text"), F.monotonically_increasing_id().alias("number")
+    )
+    opens_file = F.col("number") % _NUMBERS_PER_TASK == 0
+    mark = F.when(opens_file & F.col("text").startswith(_MARK), _MARK).otherwise("")
+    writer = lines.select(F.concat(mark, "text")).write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").text(path)
     return read_lines(df.sparkSession, path)
