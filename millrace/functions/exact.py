@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions import ColumnOrName, as_column
 
 _MAX_BIGINT = 2**63 - 1
+_HUGE_AMOUNT = 1e13
 
 
 def scaled(value: ColumnOrName, places: int) -> Column:
@@ -62,8 +63,14 @@ def percent(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
 
 
 def sum_money(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of the non-null amounts, or null if there is none."""
-    return from_cents(F.sum(cents(amount)))
+    """Aggregate: the exact sum of the non-null amounts, or null if there is none.
+
+    Amounts so large that a double hardly has cents for them are added as doubles.
+    """
+    amount = as_column(amount)
+    is_huge = F.abs(amount) >= _HUGE_AMOUNT
+    ordinary = F.sum(cents(F.when(is_huge, 0.0).otherwise(amount)))
+    return from_cents(ordinary) + F.sum(F.when(is_huge, amount).otherwise(0.0))
 
 
 def mean_money(amount: ColumnOrName) -> Column:
@@ -74,8 +81,15 @@ def mean_money(amount: ColumnOrName) -> Column:
 def whole_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient of two positive doubles with any number of decimals, as a whole number.
 
-    The quotient is first snapped to nine decimals. That absorbs the error of the binary division
-    for quotients up to about a million, so that a true half is always rounded up.
+    The binary quotient settles it unless it is within a hair of a half. The numbers' decimal values
+    are then compared, for denominators and quotients up to a billion.
     """
-    quotient = F.try_divide(as_column(numerator), as_column(denominator))
-    return F.floor(F.rint(quotient * 1e9) / 1e9 + 0.5).cast("double")
+    numerator, denominator = as_column(numerator), as_column(denominator)
+    quotient = F.try_divide(numerator, denominator)
+    fraction = quotient % 1
+    below = quotient - fraction
+    halves = (2 * below + 1).try_cast("decimal(10,0)") * denominator.try_cast("decimal(27,18)")
+    exactly = F.when(
+        F.abs(fraction - 0.5) < 1e-6, numerator.try_cast("decimal(36,18)") * 2 >= halves
+    )
+    return below + F.coalesce(exactly, fraction >= 0.5).cast("double")

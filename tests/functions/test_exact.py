@@ -59,3 +59,15 @@ def test_every_true_half_is_rounded_up(table):
     df = table(sales, "p double, a double")
     assert min(values(df, df.p / df.a)) < 999.5
     assert set(values(df, exact.whole_quotient("p", "a"))) == {1000.0}
+
+
+def test_a_quotient_just_below_a_half_is_rounded_down(table):
+    sales = [(99949.99999999, 100.0), (5000049.99999999, 100.0), (1e300, 0.5), (1.0, 0.0)]
+    df = table(sales, "p double, a double")
+    assert values(df, exact.whole_quotient("p", "a")) == [999.0, 50_000.0, 2e300, None]
+
+
+def test_a_sum_survives_amounts_beyond_64_bits(table):
+    df = table([(1e17,), (0.25,), (-1e17,)], "amount double")
+    assert values(df, exact.sum_money("amount")) == [0.25]
+    assert values(df.where("amount > 1"), exact.sum_money("amount")) == [1e17]
