@@ -5,10 +5,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.ml.regression import NothingToLearnError
 from millrace.operators.cleaning import MissingColumnError
 from millrace.plans.accidents import job as accidents
 from millrace.plans.property_sales import job as property_sales
@@ -17,7 +19,7 @@ from millrace.plans.stations import job as stations
 from millrace.plans.taxi import job as taxi
 from millrace.plans.taxi.files import read_zones
 from millrace.plans.words import job as words
-from millrace.sources.csv_files import read_csv_inferred
+from millrace.sources.csv_files import BrokenCsvError, read_csv_inferred
 from millrace.sources.tables import read_evolving
 from millrace.sources.verify import VerificationError
 from millrace.sources.views import ask
@@ -26,24 +28,30 @@ from millrace.streaming import stations as station_streams
 from millrace.streaming import trips as trip_streams
 from millrace.streaming.runner import Stream
 
-# A job's parameters after the session are all paths, and become its positional arguments.
+# A job's parameters after the session become its arguments: paths, and then options by keyword.
 JOBS = {
     "ratings": ratings.run,
     "rating-changes": ratings.run_changes,
     "recommendations": ratings.run_recommendations,
+    "user-profiles": ratings.run_user_profiles,
+    "taxi-history": taxi.run_history,
     "taxi-months": taxi.run_months,
+    "taxi-reports": taxi.run_reports,
+    "taxi-billed": taxi.run_billed,
+    "taxi-period": taxi.run_period_reports,
     "taxi-days": taxi.run_daily_trend,
     "taxi-zones": taxi.run_zone_report,
     "taxi-dearest": taxi.run_dearest_trips,
     "taxi-tips": taxi.run_tip_model,
     "property": property_sales.run,
+    "property-reports": property_sales.run_reports,
     "accidents": accidents.run,
+    "accident-reports": accidents.run_reports,
     "accidents-by-month": accidents.ingest,
     "stations": stations.run,
     "words": words.run,
 }
 
-# A stream's parameters after the session and its folders may name one of the static tables.
 STREAMS = {
     "stream-clean-trips": trip_streams.start_clean_trips,
     "stream-boroughs": trip_streams.start_borough_totals,
@@ -52,7 +60,23 @@ STREAMS = {
     "stream-stations": station_streams.start_availability,
     "stream-rating-changes": rating_streams.start_rating_merges,
 }
+
+# A parameter with one of these names is a table, which is read from the path that is given.
 _STATIC_READERS = {"zones": read_zones, "information": read_evolving}
+_OPTIONS = {
+    bool: {"action": "store_true"},
+    int | None: {"type": int},
+    str | None: {},
+    datetime | None: {"type": datetime.fromisoformat, "metavar": "TIME"},
+}
+_INPUT_ERRORS = (
+    AnalysisException,
+    BrokenCsvError,
+    FileNotFoundError,
+    MissingColumnError,
+    NothingToLearnError,
+    VerificationError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -63,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = {"spark.ui.enabled": "false", **dict(args.conf)}
     try:
         args.run(SparkSession.builder.config(map=settings).getOrCreate(), args)
-    except (AnalysisException, MissingColumnError, VerificationError) as error:
+    except _INPUT_ERRORS as error:
         sys.exit(f"millrace: {error}")
 
 
@@ -77,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, **_help_texts(job))
         for path in _paths_of(job):
             command.add_argument(path)
+        for option, kind in _options_of(job).items():
+            command.add_argument("--" + option.replace("_", "-"), **_OPTIONS[kind])
         command.set_defaults(run=_run_job, job=job)
 
     for name, start in STREAMS.items():
@@ -96,8 +122,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    paths = [getattr(args, name) for name in _paths_of(args.job)]
-    args.job(spark, *paths).show(args.rows, truncate=False)
+    given = {name: getattr(args, name) for name in [*_paths_of(args.job), *_options_of(args.job)]}
+    args.job(spark, **given | _static_tables(spark, args.job, args)).show(args.rows, truncate=False)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,9 +135,14 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         state_partitions=args.state_partitions,
         catch_up_only=args.catch_up_only,
     )
-    names = _static_tables_of(args.start)
-    static = {name: _STATIC_READERS[name](spark, getattr(args, name)) for name in names}
-    args.start(spark, stream, **static).awaitTermination()
+    args.start(spark, stream, **_static_tables(spark, args.start, args)).awaitTermination()
+
+
+def _static_tables(
+    spark: SparkSession, function: Callable, args: argparse.Namespace
+) -> dict[str, DataFrame]:
+    names = _static_tables_of(function)
+    return {name: _STATIC_READERS[name](spark, getattr(args, name)) for name in names}
 
 
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,7 +162,12 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, form: str, meaning: s
 
 
 def _paths_of(job: Callable) -> list[str]:
-    return list(inspect.signature(job).parameters)[1:]
+    return inspect.getfullargspec(job).args[1:]
+
+
+def _options_of(job: Callable) -> dict[str, type]:
+    parameters = inspect.getfullargspec(job)
+    return {name: parameters.annotations[name] for name in parameters.kwonlyargs}
 
 
 def _static_tables_of(start: Callable) -> list[str]:

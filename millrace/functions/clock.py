@@ -37,9 +37,14 @@ def from_clock_seconds(seconds: ColumnOrName) -> Column:
     return clock_literal(_EPOCH) + as_column(seconds).cast("interval second")
 
 
+def epoch_date(seconds: ColumnOrName) -> Column:
+    """The UTC date of a time in epoch seconds."""
+    return F.date_from_unix_date(F.floor(as_column(seconds) / SECONDS_PER_DAY).cast("int"))
+
+
 def epoch_year(seconds: ColumnOrName) -> Column:
     """The UTC calendar year of a time in epoch seconds."""
-    return F.year(F.date_from_unix_date(F.floor(as_column(seconds) / SECONDS_PER_DAY).cast("int")))
+    return F.year(epoch_date(seconds))
 
 
 def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import ColumnOrName, as_column
+from millrace.functions.clock import from_clock_seconds
 
 _WHOLE_NUMBER = r"-?[0-9]+"
 _DECIMAL_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
@@ -53,3 +54,27 @@ def parse_decimal_comma(text: ColumnOrName) -> Column:
 def parse_hour(text: ColumnOrName) -> Column:
     """The hour of a time written ``HH:mm``."""
     return F.when(matches(text, _TIME_OF_DAY), F.substring(text, 1, 2).try_cast("int"))
+
+
+def exactly_as(field: T.StructField, data_type: T.DataType) -> Column:
+    """A column in another type. A value that this would change or lose fails the job.
+
+    Text may be written in any way that Spark reads, and a time with a zone becomes the UTC clock.
+    """
+    value, kinds = F.col(field.name), (type(field.dataType), type(data_type))
+    if field.dataType == data_type:
+        return value
+    if kinds == (T.TimestampType, T.TimestampNTZType):
+        return F.timestamp_add("MICROSECOND", F.unix_micros(value), from_clock_seconds(F.lit(0)))
+    if isinstance(field.dataType, T.StringType):
+        is_whole = isinstance(data_type, T.IntegralType)
+        converted = (
+            F.regexp_replace(value, r"\.0*$", "") if is_whole else value
+        ).try_cast(data_type)
+        fits = converted.isNotNull()
+    else:
+        converted = value.try_cast(data_type)
+        fits = converted.try_cast(field.dataType) == value
+    problem = f"{field.name} has a value that does not fit {data_type.simpleString()}: "
+    refusal = F.raise_error(F.concat(F.lit(problem), value.cast("string")))
+    return F.when(value.isNull() | fits, converted).otherwise(refusal)

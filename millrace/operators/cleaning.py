@@ -50,9 +50,14 @@ def handle_missing(
     return complete.fillna(dict(defaults)) if defaults else complete
 
 
-def in_period(df: DataFrame, time: str, start: datetime, end: datetime) -> DataFrame:
-    """The rows from ``start`` until just before ``end``, so adjacent periods share none."""
-    return df.where((F.col(time) >= clock_literal(start)) & (F.col(time) < clock_literal(end)))
+def in_period(df: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The rows from ``start`` until just before ``end``, so adjacent periods share none.
+
+    A bound that is None leaves that side open.
+    """
+    if start is not None:
+        df = df.where(F.col(time) >= clock_literal(start))
+    return df if end is None else df.where(F.col(time) < clock_literal(end))
 
 
 def greatest_per_key(

@@ -1,8 +1,7 @@
 """Equi-joins of facts with dimensions, including facts whose keys are very uneven."""
 
-import math
 import operator
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
@@ -10,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.operators.skew import MAX_GROUP_ROWS, heavy_keys
-from millrace.schemas import from_rows
+from millrace.operators.skew import MAX_GROUP_ROWS
+from millrace.sources.tables import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -56,19 +55,15 @@ def join_splittable(
 
 
 def join_salted(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    pieces: Mapping[Hashable, int],
-    how: How = "inner",
+    facts: DataFrame, dimension: DataFrame, key: str, pieces: DataFrame, how: How = "inner"
 ) -> DataFrame:
-    """Sort-merge join that cuts the facts of some keys into the given numbers of pieces.
+    """Sort-merge join that cuts the facts of some keys into pieces.
 
-    Only the dimension rows of those keys are copied. The salt is a hash of the fact row, so a
-    retried task sends each row where the first attempt did.
+    ``pieces`` has two columns: those keys, however many, and their numbers of pieces. Only their
+    dimension rows are copied. The salt is a hash of the fact row, so a retried task sends each row
+    where the first attempt did.
     """
-    schema = T.StructType().add(key, facts.schema[key].dataType).add("_pieces", "integer")
-    listed = F.broadcast(from_rows(facts.sparkSession, pieces.items(), schema))
+    listed = broadcast_if_small(pieces.toDF(key, "_pieces"))
     count = F.coalesce("_pieces", F.lit(1))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
@@ -98,9 +93,10 @@ def join_dimension(
     """
     if measured_bytes(dimension) <= max_broadcast_bytes:
         return facts.join(F.broadcast(dimension), key, how)
-    heavy = heavy_keys(facts if counted_on is None else counted_on, key, max_group_rows)
-    pieces = {value: math.ceil(rows / max_group_rows) for value, rows in heavy.items()}
-    return join_salted(facts, dimension, key, pieces, how)
+    by_key = (facts if counted_on is None else counted_on).groupBy(key)
+    pieces = by_key.agg(F.ceil(F.count("*") / max_group_rows).alias("_pieces"))
+    heavy = materialize(pieces.where(F.col("_pieces") > 1), "heavy-keys")
+    return join_salted(facts, dimension, key, heavy, how)
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -124,7 +120,11 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def upsert(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+    target: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str] = (),
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Update the target's rows that have a change, and insert the other changes.
 
@@ -132,11 +132,21 @@ def upsert(
     change applies only if it is greater in them than the stored row, nulls being lowest; late and
     repeated changes then do no harm. Columns that the changes lack keep their stored values. The
     result has the target's columns and ``inserted``.
+
+    Changes that measure small are broadcast, so that no row of the target is shuffled.
     """
     values = [name for name in changes.columns if name not in keys]
-    both = reconcile(target, changes.select(*keys, F.struct(*values).alias("_change")), keys)
-    change, inserted = F.col("_change"), ~F.col("in_left")
-    applies = F.col("in_right")
+    keys, offered = list(keys), changes.select(*keys, F.struct(*values).alias("_change"))
+    stored = target.withColumn("_is_stored", F.lit(True))
+    if measured_bytes(changes) <= max_broadcast_bytes:
+        met = target.select(*keys).join(F.broadcast(offered), keys, "left_semi")
+        new = offered.join(F.broadcast(met), keys, "left_anti")
+        both = stored.join(F.broadcast(offered), keys, "left")
+        both = both.unionByName(new, allowMissingColumns=True)
+    else:
+        both = stored.join(offered, keys, "full")
+    change, inserted = F.col("_change"), F.isnull("_is_stored")
+    applies = change.isNotNull()
     if version:
         is_newer = F.struct(*(change[name].alias(name) for name in version)) > F.struct(*version)
         applies &= inserted | is_newer

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+from millrace.functions import ColumnOrName
 from millrace.schemas import Schema, as_schema
 
 # A task that has partial results for more keys than this passes them on and starts afresh.
@@ -53,6 +54,26 @@ def map_rows(
     return df.mapInArrow(run, StructType([*df.schema, StructField(output, output_type)]))
 
 
+def map_batches(
+    df: DataFrame,
+    function: Callable[..., pa.Array | np.ndarray],
+    inputs: Sequence[ColumnOrName],
+    output: str,
+    output_type: DataType,
+) -> DataFrame:
+    """Add the column ``output = function(*inputs)``, computed for many rows per call.
+
+    The function gets one Arrow array per input and returns an Arrow or NumPy array of the same
+    length. Only the inputs travel to Python, and no row becomes a Python object.
+    """
+    arrow_type = to_arrow_type(output_type)
+
+    def run(*columns):
+        return pa.array(function(*columns), arrow_type)
+
+    return df.withColumn(output, F.arrow_udf(run, output_type)(*inputs))
+
+
 def flat_map_rows(
     df: DataFrame, function: Callable[..., Iterable[tuple]], schema: Schema
 ) -> DataFrame:

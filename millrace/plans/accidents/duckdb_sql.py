@@ -1,5 +1,7 @@
 """What the accident queries return, in DuckDB SQL over the raw tables."""
 
+from millrace.plans.duckdb_terms import side_by_side
+
 ACCIDENT_DATE = "CASE WHEN an BETWEEN 1 AND 9999 THEN try(make_date(an, mois, jour)) END"
 
 _DISTINCT = """
@@ -51,3 +53,15 @@ SELECT CASE WHEN age >= 65 THEN '65+' WHEN age >= 45 THEN '45-64' WHEN age >= 25
         WHEN age >= 18 THEN '18-24' WHEN age >= 0 THEN '0-17' ELSE 'unknown' END AS age_band,
     catu, count(*) AS n_persons, count(*) FILTER (grav = 2) AS n_killed
 FROM (SELECT *, an - an_nais AS age FROM persons JOIN scenes USING (num_acc)) GROUP BY ALL"""
+
+FIVE_REPORTS = side_by_side(
+    {
+        "accident_severity_by_weather": SEVERITY_BY_WEATHER,
+        "accidents_by_hour_weekday": BY_WEEKDAY_AND_HOUR,
+        "accidents_yearly_trend": YEARLY_TREND,
+        "accident_department_ranking": DEPARTMENT_RANKING.replace("dep IS NOT NULL", "dep <> ''"),
+        "road_user_profile": ROAD_USER_PROFILE,
+    },
+    """atm, accident_weekday, accident_hour, an, dep, age_band, catu, n_accidents, n_persons,
+    n_unhurt, n_killed, n_hospitalised, n_slightly_hurt, n_unknown, change_pct, accident_rank""",
+)

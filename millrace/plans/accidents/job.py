@@ -3,27 +3,34 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.layout import cached
 from millrace.plans.accidents import reports, tables
-from millrace.plans.steps import run_together
+from millrace.plans.steps import run_together, side_by_side, write_reports
 from millrace.sources.csv_files import write_report
 from millrace.sources.storage import join_path
-from millrace.sources.tables import write_table
+from millrace.sources.tables import read_table, write_table
 from millrace.sources.verify import verify_write
 
+_REPORT_COLUMNS = """
+    atm accident_weekday accident_hour an dep age_band catu n_accidents n_persons n_unhurt n_killed
+    n_hospitalised n_slightly_hurt n_unknown change_pct accident_rank
+"""
 
-def run(spark: SparkSession, source: str, output: str) -> DataFrame:
+
+def run(spark: SparkSession, source: str, output: str, *, line_breaks: bool = False) -> DataFrame:
     """Store the four tables without repeats, and cross-tabulate the persons in them.
 
     ``source`` has ``accidents.csv``, ``places.csv``, ``vehicles.csv`` and ``persons.csv``, each a
-    file or a folder of files. The tables go to ``<output>/silver`` and the report, which is
-    computed from the stored tables and returned, to ``<output>/gold``.
+    file or a folder of files, whose columns may differ in order and number. An unclosed quote fails
+    the job. The tables go to ``<output>/silver`` and the report, which is computed from the stored
+    tables and returned, to ``<output>/gold``.
     """
 
     def store(name: str) -> DataFrame:
-        raw = tables.read_raw(spark, join_path(source, f"{name}.csv"), name)
-        return write_table(raw.distinct(), join_path(output, "silver", name), mode="overwrite")
+        raw = tables.read_raw(spark, join_path(source, f"{name}.csv"), name, line_breaks)
+        return tables.store_clean(raw, join_path(output, "silver"), name)
 
     clean = run_together(spark, {name: partial(store, name) for name in tables.SCHEMAS})
     report = reports.cross_table(tables.person_facts(**clean))
@@ -31,10 +38,47 @@ def run(spark: SparkSession, source: str, output: str) -> DataFrame:
     return write_report(report, path, ["atm", "catr", "catv", "grav"])
 
 
-def ingest(spark: SparkSession, source: str, output: str) -> DataFrame:
+def ingest(
+    spark: SparkSession, source: str, output: str, *, line_breaks: bool = False
+) -> DataFrame:
     """Store the accidents file alone, typed and by month, verify the table and return it."""
     path = join_path(output, "silver", "accidents_by_month")
-    with cached(tables.typed_accidents(tables.read_raw(spark, source, "accidents"))) as typed:
+    raw = tables.read_raw(spark, source, "accidents", line_breaks)
+    with cached(tables.typed_accidents(raw)) as typed:
         stored = write_table(typed, path, mode="overwrite", partition_by=["accident_month"])
         verify_write(typed, path, ["accident_month"])
     return stored
+
+
+def run_reports(
+    spark: SparkSession,
+    stored: str,
+    output: str,
+    *,
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
+    """Write five reports on the clean ``accidents`` and ``persons`` in a silver folder.
+
+    With a first or last year, both included, only those years' accident folders are read. Earlier
+    reports are replaced. Returns the reports' rows as read back.
+    """
+    accidents, persons = (
+        read_table(spark, join_path(stored, name), tables.SCHEMAS[name])
+        for name in ("accidents", "persons")
+    )
+    if first_year is not None:
+        accidents = accidents.where(F.col("an") >= first_year)
+    if last_year is not None:
+        accidents = accidents.where(F.col("an") <= last_year)
+    both, times = (accidents, persons), ["accident_weekday", "accident_hour"]
+    planned = {
+        "accident_severity_by_weather": (reports.severity_by_weather(*both), ["atm"]),
+        "accidents_by_hour_weekday": (reports.by_weekday_and_hour(accidents), times),
+        "accidents_yearly_trend": (reports.yearly_trend(*both), ["an"]),
+        "accident_department_ranking": (
+            reports.department_ranking(*both), ["accident_rank", "dep"]
+        ),
+        "road_user_profile": (reports.road_user_profile(*both), ["age_band", "catu"]),
+    }
+    return side_by_side(write_reports(spark, output, planned), _REPORT_COLUMNS)

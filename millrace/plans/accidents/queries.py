@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import catalog
-from millrace.plans.accidents import reports, tables
+from millrace.plans.accidents import job, reports, tables
 from millrace.sources.json_files import write_json
-from millrace.sources.storage import work_folder
+from millrace.sources.storage import join_path, work_folder
 
 
 def person_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,15 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_json(documents, work_folder(spark, "accident-documents"))
 
 
+def stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean accidents and persons, and write the five reports from them."""
+    output = work_folder(spark, "accident-reports")
+    stored = join_path(output, "silver")
+    for name, raw in zip(["accidents", "persons"], _accidents_and_persons(spark, data_dir)):
+        tables.store_clean(raw, stored, name)
+    return job.run_reports(spark, stored, output)
+
+
 def severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons by weather and severity of injury."""
     return reports.severity_by_weather(*_accidents_and_persons(spark, data_dir))

@@ -21,3 +21,9 @@ def money_sum(amount: str) -> str:
 def money_mean(amount: str) -> str:
     """The mean of amounts with at most two decimals, to two decimals."""
     return rounded(f"sum({hundredths(amount)})", f"100 * count({amount})", 2)
+
+
+def side_by_side(reports: dict[str, str], columns: str) -> str:
+    """The rows of several queries under their name in ``report``, null in each other's columns."""
+    named = (f"(SELECT '{name}' AS report, * FROM ({sql}))" for name, sql in reports.items())
+    return f"SELECT report, {columns} FROM ({' UNION ALL BY NAME '.join(named)})"

@@ -1,6 +1,6 @@
 """What the property queries return, in DuckDB SQL over the raw table."""
 
-from millrace.plans.duckdb_terms import rounded
+from millrace.plans.duckdb_terms import rounded, side_by_side
 
 
 def _typed(name: str, type_name: str, pattern: str) -> str:
@@ -12,11 +12,11 @@ def _double(name: str) -> str:
     return _typed(name, "DOUBLE", r"-?[0-9]+(\.[0-9]+)?")
 
 
-def _millionths(name: str) -> str:
-    return f"try_cast({name} AS DECIMAL(24, 6)) * 1000000"
+def _billionths(name: str) -> str:
+    return f"try_cast({name}::VARCHAR AS DECIMAL(27, 9)) * 1000000000"
 
 
-_PRICE_M2 = rounded(_millionths("valeur_fonciere"), _millionths("surface_reelle_bati"), 0)
+_PRICE_M2 = rounded(_billionths("valeur_fonciere"), _billionths("surface_reelle_bati"), 0)
 _PRICES = f"count(*) AS n_sales, {rounded('sum(price_m2)', 'count(*)', 0)} AS avg_price_m2"
 
 TYPED_DEEDS = f"""
@@ -75,3 +75,20 @@ SELECT year(this.first_day)::INT AS sale_year, month(this.first_day)::INT AS sal
     {rounded("100 * (this.avg_price_m2 - prev_price_m2)", "prev_price_m2", 1)} AS change_pct
 FROM months this
 LEFT JOIN months previous ON previous.first_day = this.first_day - INTERVAL 1 MONTH"""
+
+_THREE_REPORTS = side_by_side(
+    {
+        "property_commune_ranking": COMMUNE_RANKING,
+        "property_monthly_trend": MONTHLY_TREND,
+        "property_price_by_type": PRICE_BY_TYPE,
+    },
+    """code_departement, nom_commune, sale_year, sale_month, type_local, n_sales, avg_price_m2,
+    price_rank, prev_price_m2, change_pct""",
+)
+
+REPORTS_BY_SCOPE = f"""
+SELECT 'all' AS scope, * FROM ({_THREE_REPORTS})
+UNION ALL
+SELECT '75', * FROM (
+    WITH property_deeds AS (SELECT * FROM main.property_deeds WHERE code_departement = '75')
+    {_THREE_REPORTS})"""

@@ -1,31 +1,73 @@
-"""The property job: wide CSV files of deeds to a verified table of sales by month."""
+"""The property jobs: wide CSV files of deeds to a verified table of sales, and its reports."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.plans.property_sales.reports import prices_by
-from millrace.plans.property_sales.sales import DEEDS, cleaning, with_price_and_month
-from millrace.sources.csv_files import read_csv_columns
+from millrace.plans.property_sales import reports
+from millrace.plans.property_sales.sales import DEEDS, SALES, cleaning, with_price_and_month
+from millrace.plans.steps import side_by_side, write_reports
+from millrace.sources.csv_files import Dialect, read_csv_columns
 from millrace.sources.storage import join_path
-from millrace.sources.tables import write_table
+from millrace.sources.tables import read_table, write_table
 from millrace.sources.verify import verify_write
 
 log = logging.getLogger(__name__)
 
+# Older releases of the deed files have no coordinates.
+OPTIONAL_COLUMNS = ("longitude", "latitude")
 
-def run(spark: SparkSession, source: str, output: str) -> DataFrame:
+_REPORT_COLUMNS = """
+    code_departement nom_commune sale_year sale_month type_local n_sales avg_price_m2 price_rank
+    prev_price_m2 change_pct
+"""
+
+
+def run(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    by_department: bool = False,
+    line_breaks: bool = False,
+    optional_coordinates: bool = False,
+) -> DataFrame:
     """Store the sales in the deed files at ``<output>/silver/sales``, replacing earlier output.
 
-    The files may be gzipped and have any further columns, in any order. They are parsed once. The
-    job logs what each cleaning step leaves, and fails if a needed column is missing or if the
-    stored table differs from the sales. It returns their count and mean price by month and kind.
+    The table has a folder per month, or per department. The files may be gzipped, and each may have
+    its own order of columns and any further ones. The job logs what each cleaning step leaves. It
+    fails if a needed column is missing, if a quote is not closed, or if the stored table differs
+    from the sales. It returns their count and mean price by month and kind.
     """
     path = join_path(output, "silver", "sales")
-    with cleaning().audited(read_csv_columns(spark, source, DEEDS)) as (kept, audit):
+    folders = ["code_departement" if by_department else "sale_month"]
+    optional = OPTIONAL_COLUMNS if optional_coordinates else ()
+    deeds = read_csv_columns(spark, source, DEEDS, Dialect(line_breaks=line_breaks), optional)
+    with cleaning().audited(deeds) as (kept, audit):
         for step in audit.collect():
             log.info("%s: %d rows removed, %d left", step.step_name, step.n_removed, step.n_kept)
         sales = with_price_and_month(kept)
-        stored = write_table(sales, path, mode="overwrite", partition_by=["sale_month"])
-        verify_write(sales, path, ["sale_month"])
-    return prices_by(stored, "sale_month", "type_local")
+        stored = write_table(sales, path, mode="overwrite", partition_by=folders)
+        verify_write(sales, path, folders)
+    return reports.prices_by(stored, "sale_month", "type_local")
+
+
+def run_reports(
+    spark: SparkSession, stored: str, output: str, *, department: str | None = None
+) -> DataFrame:
+    """Write the commune ranking, monthly trend and prices by type of the stored sales.
+
+    With a ``department``, they cover only its sales, and of a table stored by department only its
+    folder is read. Earlier reports are replaced. Returns the three reports' rows as read back.
+    """
+    sales = read_table(spark, stored, SALES)
+    if department is not None:
+        sales = sales.where(F.col("code_departement") == department)
+    by_rank = ["code_departement", "price_rank", "nom_commune"]
+    planned = {
+        "property_commune_ranking": (reports.commune_ranking(sales), by_rank),
+        "property_monthly_trend": (reports.monthly_trend(sales), ["sale_year", "sale_month"]),
+        "property_price_by_type": (reports.prices_by(sales, "type_local"), ["type_local"]),
+    }
+    return side_by_side(write_reports(spark, output, planned), _REPORT_COLUMNS)

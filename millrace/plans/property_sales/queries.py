@@ -1,12 +1,14 @@
 """Queries over ``property_deeds``, whose columns are all text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.cleaning import typed_columns
+from millrace.operators.layout import cached
 from millrace.plans import catalog
-from millrace.plans.property_sales import reports, sales
-from millrace.sources.storage import work_folder
-from millrace.sources.tables import write_table
+from millrace.plans.property_sales import job, reports, sales
+from millrace.sources.storage import join_path, work_folder
+from millrace.sources.tables import materialize, stack, write_table
 from millrace.sources.verify import reconcile_folders
 
 
@@ -27,9 +29,23 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales with one folder per department, and reconcile each folder with them."""
-    clean, path = clean_sales(spark, data_dir), work_folder(spark, "sales")
-    write_table(clean, path, mode="overwrite", partition_by=["code_departement"])
-    return reconcile_folders(clean, path, ["code_departement"])
+    path = work_folder(spark, "sales")
+    with cached(clean_sales(spark, data_dir)) as clean:
+        write_table(clean, path, mode="overwrite", partition_by=["code_departement"])
+        return materialize(reconcile_folders(clean, path, ["code_departement"]), "reconciled")
+
+
+def stored_reports(spark: SparkSession, data_dir: str, department: str = "75") -> DataFrame:
+    """Store the sales by department, and report on the ``scope`` 'all' and on one department."""
+    folder = work_folder(spark, "property-reports")
+    stored = join_path(folder, "sales")
+    write_table(clean_sales(spark, data_dir), stored, partition_by=["code_departement"])
+
+    def reported(scope: str, only: str | None) -> DataFrame:
+        rows = job.run_reports(spark, stored, join_path(folder, scope), department=only)
+        return rows.select(F.lit(scope).alias("scope"), "*")
+
+    return stack([reported("all", None), reported(department, department)])
 
 
 def price_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

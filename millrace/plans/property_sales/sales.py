@@ -13,6 +13,7 @@ DEEDS = """
     code_departement string, type_local string, surface_reelle_bati double,
     nombre_pieces_principales int, longitude double, latitude double
 """
+SALES = f"{DEEDS}, price_m2 double, sale_month int"
 
 # The kinds of premises that are homes (flat and house), and the plausible euros per square metre.
 HOME_TYPES = ("Appartement", "Maison")

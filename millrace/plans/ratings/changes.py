@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from millrace.operators.cleaning import greatest_per_key
 from millrace.operators.joins import upsert
+from millrace.operators.layout import cached
 from millrace.plans.ratings.silver import RATING_KEY, SILVER_RATINGS, valid_ratings, with_year
-from millrace.sources.merge import merge_into
-from millrace.sources.tables import read_table
+from millrace.sources.merge import MergedTable
 
 RAW_CHANGES = (
     "user_id bigint, movie_id bigint, rating double, rated_at bigint, changed_at timestamp_ntz"
@@ -22,8 +22,13 @@ MERGED_RATINGS = f"{SILVER_RATINGS}, changed_at timestamp_ntz, added_by_change b
 _VERSION = ("changed_at", "rating")
 
 
-def merge_changes(changes: DataFrame, path: str) -> None:
-    """Apply the valid changes to the ratings stored at ``path``; nothing is deleted.
+def stored_ratings(path: str) -> MergedTable:
+    """The silver ratings at a path, as the target of merges."""
+    return MergedTable(path, MERGED_RATINGS, "rating_year")
+
+
+def merge_changes(changes: DataFrame, table: MergedTable) -> None:
+    """Apply the valid changes to the `stored_ratings`; no rating is deleted.
 
     The latest change of a rating wins, and the higher rating among simultaneous ones, also against
     changes that were merged before. Deliveries may therefore come in any order, and more than
@@ -31,7 +36,8 @@ def merge_changes(changes: DataFrame, path: str) -> None:
     """
     valid = valid_ratings(changes).where(F.col("changed_at").isNotNull())
     dated = with_year(valid.select(*RATING_KEY, *_VERSION))
-    merge_into(path, MERGED_RATINGS, "rating_year", dated, _apply)
+    with cached(greatest_per_key(dated, RATING_KEY, by=_VERSION)) as winners:
+        table.merge(winners, _apply)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
@@ -44,11 +50,10 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
         .when(F.col("added_by_change"), "inserted")
         .otherwise("updated")
     )
-    merged = read_table(spark, path, MERGED_RATINGS)
+    merged = stored_ratings(path).read(spark)
     return merged.withColumn("outcome", outcome).drop("added_by_change")
 
 
-def _apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    winners = greatest_per_key(changes, RATING_KEY, by=_VERSION)
+def _apply(stored: DataFrame, winners: DataFrame) -> DataFrame:
     merged = upsert(stored, winners, RATING_KEY, _VERSION)
     return merged.withColumn("added_by_change", F.coalesce("added_by_change", "inserted"))

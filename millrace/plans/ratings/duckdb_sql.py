@@ -48,6 +48,23 @@ FROM scores JOIN mentions USING (movie_id) QUALIFY rank_no <= 3"""
 USER_ACTIVITY = f"""{_CLEAN}
 SELECT user_id, count(*) AS n_ratings, {_AVG_RATING} AS avg_rating FROM ratings GROUP BY user_id"""
 
+USER_PROFILES = f"""{_CLEAN}, habits AS (
+    SELECT user_id, count(*) AS n_ratings, min(day) AS first_date, max(day) AS last_date,
+        count(DISTINCT day) AS n_active_days, avg(rating) AS avg_rating,
+        avg(film_mean) AS avg_film_rating
+    FROM (
+        SELECT *, make_timestamp(rated_at * 1000000)::DATE AS day,
+            avg(rating) OVER (PARTITION BY movie_id) AS film_mean
+        FROM ratings)
+    GROUP BY user_id
+), favourites AS (
+    SELECT user_id, genre, count(*) AS n FROM ratings JOIN mentions USING (movie_id)
+    GROUP BY user_id, genre
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, genre) = 1
+)
+SELECT habits.*, genre AS top_genre, coalesce(n, 0) AS n_top_genre
+FROM habits LEFT JOIN favourites USING (user_id)"""
+
 RATINGS_BY_YEAR = f"""{_CLEAN}
 SELECT rating_year, count(*) AS n_ratings, {_AVG_RATING} AS avg_rating,
     count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_films

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from millrace.operators.layout import cached
-from millrace.plans.ratings import changes, recommendations, reports, silver
+from millrace.plans.ratings import changes, profiles, recommendations, reports, silver
 from millrace.plans.steps import run_together
 from millrace.schemas import as_schema, from_rows
-from millrace.sources.csv_files import read_csv
+from millrace.sources.csv_files import Dialect, read_csv
 from millrace.sources.storage import join_path, temporary_work
 from millrace.sources.tables import read_table, write_table
 
@@ -23,18 +23,20 @@ FILMS_FILE, FILMS_HEADER = "movies.csv", ("movieId", "title", "genres")
 _SUMMARY = "dataset string, n_rows bigint, n_removed bigint, sum_n_ratings bigint"
 
 
-def run(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run(spark: SparkSession, source: str, output: str, *, line_breaks: bool = False) -> DataFrame:
     """Clean ``ratings.csv`` and ``movies.csv`` and report on them, replacing earlier output.
 
-    Each input is a file or a folder of files. The tables go to ``<output>/silver`` and the reports,
-    which are computed from the stored tables, to ``<output>/gold``.
+    Each input is a file or a folder of files. A wrong header or an unclosed quote in a title fails
+    the job; titles may only span lines with ``line_breaks``. The tables go to ``<output>/silver``
+    and the reports, which are computed from the stored tables, to ``<output>/gold``.
 
     Returns one row per ``dataset`` read or written: its ``n_rows``, the ``n_removed`` by cleaning
     for a silver table, and ``sum_n_ratings`` for a report, to reconcile it with the ratings.
     """
+    read = partial(_read, spark, source, Dialect(line_breaks=line_breaks))
     raw = {
-        "ratings": _read(spark, source, RATINGS_FILE, RATINGS_HEADER, silver.RAW_RATINGS),
-        "films": _read(spark, source, FILMS_FILE, FILMS_HEADER, silver.RAW_FILMS),
+        "ratings": read(RATINGS_FILE, RATINGS_HEADER, silver.RAW_RATINGS),
+        "films": read(FILMS_FILE, FILMS_HEADER, silver.RAW_FILMS),
     }
     tables = _store_silver(spark, raw, join_path(output, "silver"))
     written = _write_reports(spark, **tables, folder=join_path(output, "gold"))
@@ -50,24 +52,41 @@ def run_changes(spark: SparkSession, source: str, output: str) -> DataFrame:
     Returns how many of the stored ratings have been kept, updated and inserted so far.
     """
     path = join_path(output, "silver", "ratings")
-    changes.merge_changes(read_table(spark, source, changes.RAW_CHANGES), path)
+    delivered = read_table(spark, source, changes.RAW_CHANGES)
+    changes.merge_changes(delivered, changes.stored_ratings(path))
     return changes.read_merged(spark, path).groupBy("outcome").agg(F.count("*").alias("n_ratings"))
 
 
 def run_recommendations(spark: SparkSession, output: str) -> DataFrame:
     """Store ten recommendations per user, learned from the stored silver table."""
-    ratings = read_table(spark, join_path(output, "silver", "ratings"), silver.SILVER_RATINGS)
+    ratings = silver.read_ratings(spark, join_path(output, "silver", "ratings"))
     path = join_path(output, "gold", "recommendations")
     with temporary_work(spark):
         return write_table(recommendations.recommend(ratings), path, mode="overwrite")
 
 
+def run_user_profiles(spark: SparkSession, stored: str, output: str) -> DataFrame:
+    """Store every user's profile, from the clean ``ratings`` and ``films`` in a silver folder."""
+    ratings = silver.read_ratings(spark, join_path(stored, "ratings"))
+    films = read_table(spark, join_path(stored, "films"), silver.SILVER_FILMS)
+    path = join_path(output, "gold", "user_profiles")
+    with temporary_work(spark):
+        return write_table(profiles.user_profiles(ratings, films), path, mode="overwrite")
+
+
 def _read(
-    spark: SparkSession, source: str, file: str, header: Sequence[str], schema: str
+    spark: SparkSession,
+    source: str,
+    dialect: Dialect,
+    file: str,
+    header: Sequence[str],
+    schema: str,
 ) -> DataFrame:
     columns = as_schema(schema)
     published = [StructField(name, field.dataType) for name, field in zip(header, columns)]
-    return read_csv(spark, join_path(source, file), StructType(published)).toDF(*columns.names)
+    path = join_path(source, file)
+    table = read_csv(spark, path, StructType(published), dialect, check_header=True)
+    return table.toDF(*columns.names)
 
 
 def _store_silver(

@@ -9,10 +9,10 @@ from pyspark.sql.types import IntegerType
 from millrace.operators.joins import MAX_BROADCAST_BYTES, join_dimension
 from millrace.operators.user_functions import map_rows
 from millrace.plans import catalog
-from millrace.plans.ratings import changes, recommendations, reports, silver
+from millrace.plans.ratings import changes, job, recommendations, reports, silver
 from millrace.sources.csv_files import parse_csv_lines
 from millrace.sources.sorted_files import read_numbered, write_sorted
-from millrace.sources.storage import work_folder
+from millrace.sources.storage import join_path, work_folder
 
 _YEAR_AT_END = re.compile(r"\(([0-9]{4})\) *\Z")
 
@@ -54,7 +54,8 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean ratings, merge all changes into them, and read the result back."""
     path = work_folder(spark, "ratings")
     silver.store_ratings(catalog.FILM_RATINGS.load(spark, data_dir), path)
-    changes.merge_changes(catalog.RATING_CHANGES.load(spark, data_dir), path)
+    delivered = catalog.RATING_CHANGES.load(spark, data_dir)
+    changes.merge_changes(delivered, changes.stored_ratings(path))
     return changes.read_merged(spark, path).drop("changed_at")
 
 
@@ -94,6 +95,15 @@ def ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.write_ratings_by_year(ratings, work_folder(spark, "ratings-by-year"))
 
 
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean ratings and films, and profile every user from them."""
+    output = work_folder(spark, "user-profiles")
+    stored = join_path(output, "silver")
+    silver.store_ratings(catalog.FILM_RATINGS.load(spark, data_dir), join_path(stored, "ratings"))
+    silver.store_films(catalog.FILMS.load(spark, data_dir), join_path(stored, "films"))
+    return job.run_user_profiles(spark, stored, output)
+
+
 def ratings_with_films(
     spark: SparkSession, data_dir: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:

@@ -4,16 +4,13 @@ Ratings are reduced to one row per film before they meet the film list. A popula
 heavier than any other, and genres are exploded per film and not per rating.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.exact import ratio, scaled
 from millrace.operators.joins import reconcile
 from millrace.operators.large_groups import with_next
 from millrace.operators.ranking import top_n_per_group
-from millrace.sources.csv_files import write_growing_report, write_report
+from millrace.sources.csv_files import write_report
 
 # The ratings that a film needs to be ranked, and the length of a genre's list.
 MIN_RATINGS_PER_FILM = 50
@@ -22,13 +19,19 @@ FILMS_PER_GENRE = 3
 # What the film list has in place of a genre for a film without any.
 NO_GENRE = "(no genres listed)"
 
-# Ratings are summed exactly, as whole numbers of this decimal place.
-_RATING_PLACES = 12
+# These are SQL text, which reaches Spark in one call; the same columns take hundreds to build.
+# Ratings are summed exactly, as whole numbers of their twelfth decimal place.
+_RATING_SUM = "sum(CAST(bigint(rint(rating * 1e12)) AS decimal(18,0))) AS rating_sum"
+# A mean can only cross a half of its second decimal where the sum crosses a thousandth, so the
+# sum's further digits can be cut off. Adding half the divisor then rounds the hundredths half up.
+_AVG_RATING = (
+    "((bigint(rating_sum * 0.000000001) + 5 * n_ratings) DIV (10 * n_ratings)) / 100 AS avg_rating"
+)
 
 
 def film_scores(ratings: DataFrame) -> DataFrame:
     """Each rated film's ``n_ratings``, their exact ``rating_sum`` and their ``avg_rating``."""
-    return _totals(ratings, "movie_id").select("*", _avg_rating())
+    return _totals(ratings, "movie_id").selectExpr("*", _AVG_RATING)
 
 
 def rated_films(ratings: DataFrame, films: DataFrame) -> DataFrame:
@@ -42,36 +45,41 @@ def top_films(rated: DataFrame, min_ratings: int = MIN_RATINGS_PER_FILM) -> Data
     return trusted.select("movie_id", "title", "n_ratings", "avg_rating")
 
 
+def genre_mentions(films: DataFrame) -> DataFrame:
+    """Each row once for every ``genre`` in its ``genres_array``, with the genre's ``place``."""
+    mentions = films.selectExpr("*", "posexplode(genres_array) AS (place, genre)")
+    return mentions.where(f"genre != '{NO_GENRE}'")
+
+
 def genre_popularity(rated: DataFrame) -> DataFrame:
     """Ratings, `rated_films` and mean rating per genre.
 
     A rating counts once for each time that its film lists the genre.
     """
-    is_first_mention = F.array_position("genres_array", F.col("genre")) == F.col("place") + 1
     totals = (
-        _per_genre(rated)
+        genre_mentions(rated)
         .groupBy("genre")
         .agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.sum("rating_sum").alias("rating_sum"),
-            F.count_if(is_first_mention).alias("n_films"),
+            F.expr("sum(n_ratings) AS n_ratings"),
+            F.expr("sum(rating_sum) AS rating_sum"),
+            F.expr("count_if(array_position(genres_array, genre) = place + 1) AS n_films"),
         )
     )
-    return totals.select("genre", "n_ratings", "n_films", _avg_rating())
+    return totals.selectExpr("genre", "n_ratings", "n_films", _AVG_RATING)
 
 
 def top_films_by_genre(
     rated: DataFrame, min_ratings: int = MIN_RATINGS_PER_FILM, per_genre: int = FILMS_PER_GENRE
 ) -> DataFrame:
     """The best of the `top_films` in each genre: by rounded mean, then count, then lower id."""
-    candidates = _per_genre(rated.where(F.col("n_ratings") >= min_ratings))
+    candidates = genre_mentions(rated.where(F.col("n_ratings") >= min_ratings))
     best = top_n_per_group(candidates, ["genre"], _best_first(), per_genre)
     return best.select("genre", "rank_no", "movie_id", "title", "n_ratings", "avg_rating")
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Each user's number of ratings and their mean."""
-    return _totals(ratings, "user_id").select("user_id", "n_ratings", _avg_rating())
+    return _totals(ratings, "user_id").selectExpr("user_id", "n_ratings", _AVG_RATING)
 
 
 def ratings_by_year(ratings: DataFrame) -> DataFrame:
@@ -82,7 +90,7 @@ def ratings_by_year(ratings: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_films"),
     )
-    return totals.select("rating_year", "n_ratings", _avg_rating(), "n_users", "n_films")
+    return totals.selectExpr("rating_year", "n_ratings", _AVG_RATING, "n_users", "n_films")
 
 
 def film_coverage(ratings: DataFrame, films: DataFrame) -> DataFrame:
@@ -115,7 +123,7 @@ def next_ratings(ratings: DataFrame, counted_on: DataFrame | None = None) -> Dat
 
 def write_top_films(rated: DataFrame, path: str) -> DataFrame:
     """Write `top_films`, best first, and return it as read back."""
-    return write_growing_report(top_films(rated), path, _best_first())
+    return write_report(top_films(rated), path, _best_first())
 
 
 def write_genre_popularity(rated: DataFrame, path: str) -> DataFrame:
@@ -130,7 +138,7 @@ def write_top_films_by_genre(rated: DataFrame, path: str) -> DataFrame:
 
 def write_user_activity(ratings: DataFrame, path: str) -> DataFrame:
     """Write `user_activity`, most active first, and return it as read back."""
-    return write_growing_report(user_activity(ratings), path, [F.desc("n_ratings"), "user_id"])
+    return write_report(user_activity(ratings), path, [F.desc("n_ratings"), "user_id"])
 
 
 def write_ratings_by_year(ratings: DataFrame, path: str) -> DataFrame:
@@ -139,22 +147,7 @@ def write_ratings_by_year(ratings: DataFrame, path: str) -> DataFrame:
 
 
 def _totals(ratings: DataFrame, key: str, *more: Column) -> DataFrame:
-    units = scaled("rating", _RATING_PLACES).cast("decimal(18,0)")
-    return ratings.groupBy(key).agg(
-        F.count("*").alias("n_ratings"), F.sum(units).alias("rating_sum"), *more
-    )
-
-
-def _avg_rating() -> Column:
-    # A mean can only cross a half of its second decimal where the sum crosses a thousandth, so the
-    # sum's further digits can be cut off, and the division needs no decimals.
-    thousandths = (F.col("rating_sum") * Decimal(10) ** (3 - _RATING_PLACES)).cast("bigint")
-    return ratio(thousandths, F.col("n_ratings") * 1_000, 2).alias("avg_rating")
-
-
-def _per_genre(films: DataFrame) -> DataFrame:
-    mentions = films.select("*", F.posexplode("genres_array").alias("place", "genre"))
-    return mentions.where(F.col("genre") != NO_GENRE)
+    return ratings.groupBy(key).agg(F.expr("count(*) AS n_ratings"), F.expr(_RATING_SUM), *more)
 
 
 def _best_first() -> list[Column]:

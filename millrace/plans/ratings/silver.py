@@ -9,13 +9,15 @@ from millrace.functions.clock import epoch_year
 from millrace.functions.parsing import null_if_empty
 from millrace.functions.text import split_on
 from millrace.operators.cleaning import greatest_per_key
-from millrace.sources.tables import read_partition, write_table
+from millrace.sources.merge import MergedTable
+from millrace.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 RAW_RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 RAW_FILMS = "movie_id bigint, title string, genres string"
 SILVER_RATINGS = "user_id bigint, movie_id bigint, rated_at bigint, rating double, rating_year int"
+SILVER_FILMS = f"{RAW_FILMS}, genres_array array<string>"
 
 RATING_KEY = ("user_id", "movie_id", "rated_at")
 
@@ -66,9 +68,14 @@ def store_films(raw: DataFrame, path: str) -> DataFrame:
     return write_table(clean_films(raw), path, mode="overwrite")
 
 
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """All the stored ratings, also after a merge has stopped half way."""
+    return MergedTable(path, SILVER_RATINGS, "rating_year").read(spark)
+
+
 def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
     """One year of the stored ratings. The other years' folders are not touched."""
-    return read_partition(spark, path, SILVER_RATINGS, "rating_year", year)
+    return MergedTable(path, SILVER_RATINGS, "rating_year").read_partition(spark, year)
 
 
 def report_removed(name: str, raw: DataFrame, silver: DataFrame) -> tuple[int, int]:

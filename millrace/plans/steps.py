@@ -1,11 +1,18 @@
 """Running the independent steps of a job side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions import ColumnOrName
+from millrace.sources.csv_files import write_report
+from millrace.sources.storage import join_path
+from millrace.sources.tables import stack
 
 Result = TypeVar("Result")
 
@@ -24,3 +31,22 @@ def run_together(
             # Each thread gets its own copy of the caller's job group, so cancelling reaches it.
             running[name] = pool.submit(inheritable_thread_target(spark)(step))
     return {name: future.result() for name, future in running.items()}
+
+
+def write_reports(
+    spark: SparkSession, output: str, reports: Mapping[
+        str, tuple[DataFrame, Sequence[ColumnOrName]]
+    ]
+) -> dict[str, DataFrame]:
+    """Write each (rows, order) as a CSV file in ``<output>/gold/<name>``, and read them back."""
+    steps = {
+        name: partial(write_report, rows, join_path(output, "gold", name), order)
+        for name, (rows, order) in reports.items()
+    }
+    return run_together(spark, steps)
+
+
+def side_by_side(reports: Mapping[str, DataFrame], columns: str) -> DataFrame:
+    """The reports' rows under their name in ``report``, and then the blank-separated columns."""
+    named = [rows.withColumn("report", F.lit(name)) for name, rows in reports.items()]
+    return stack(named).select("report", *columns.split())

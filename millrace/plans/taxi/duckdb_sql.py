@@ -1,6 +1,6 @@
 """What the taxi queries return, in DuckDB SQL over the raw tables."""
 
-from millrace.plans.duckdb_terms import hundredths, money_mean, money_sum, rounded
+from millrace.plans.duckdb_terms import hundredths, money_mean, money_sum, rounded, side_by_side
 
 _REVENUE = f"{money_sum('total_amount')} AS revenue"
 _FARE_PER_KM = rounded(
@@ -274,3 +274,46 @@ CENTS_PER_ZONE_AND_OVERALL = f"""
 SELECT CASE grouping(pu_location_id) WHEN 0 THEN 'zone' ELSE 'all' END AS fold_level,
     pu_location_id, sum({hundredths("total_amount")})::BIGINT AS total_cents
 FROM taxi_trips GROUP BY ROLLUP (pu_location_id) HAVING total_cents IS NOT NULL"""
+
+TRIP_SPEEDS = f"""{_TRIPS}
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, pu_location_id,
+    CASE WHEN trip_distance > 0 AND seconds > 0 THEN distance_km / (seconds / 3600) END AS speed_kmh
+FROM enriched"""
+
+_LABELLED_ZONES = """taxi_zones AS (
+    SELECT location_id, nullif(borough, '') AS borough, nullif(zone_name, '') AS zone_name
+    FROM main.taxi_zones)"""
+
+_ANOMALY_TOTALS = f"""
+SELECT distance_class, side, q1, q3, count(*) AS n_trips, {money_sum("fare_amount")} AS fare_total
+FROM ({FARE_ANOMALIES}) GROUP BY ALL"""
+
+_FOUR_REPORTS = side_by_side(
+    {
+        "taxi_time_profile": TIME_PROFILE,
+        "taxi_top_routes": TOP_ROUTES,
+        "taxi_zone_tip_ranking": ZONE_TIP_RANKING,
+        "taxi_fare_anomalies": _ANOMALY_TOTALS,
+    },
+    """pickup_weekday, pickup_hour, pu_location_id, do_location_id, distance_class, side, n_trips,
+    revenue, avg_duration, rank_no, pu_borough, pu_zone_name, do_borough, do_zone_name, borough,
+    zone_name, avg_tip, tip_rank, fare_total, q1, q3""",
+)
+
+CLEAN_TRIP_REPORTS = f"""
+WITH {_LABELLED_ZONES}, taxi_trips AS (
+    SELECT DISTINCT * FROM main.taxi_trips
+    WHERE strftime(tpep_pickup_datetime, '%Y-%m') IN (SELECT file_month FROM main.taxi_trips))
+{_FOUR_REPORTS}"""
+
+_REVENUE_REPORTS = side_by_side(
+    {"daily_trend": DAILY_TREND, "top_trips": DEAREST_TRIPS},
+    """pickup_date, pu_location_id, rank_no, n_trips, revenue, prev_revenue, revenue_change,
+    change_pct, moving_avg, borough, zone_name, total_amount, share_pct""",
+)
+
+# With every row in January's file, the two reports keep exactly the pickups of January.
+REPORTS_OF_JANUARY_2024 = f"""
+WITH {_LABELLED_ZONES},
+    taxi_trips AS (SELECT * REPLACE ('2024-01' AS file_month) FROM main.taxi_trips)
+{_REVENUE_REPORTS}"""

@@ -1,21 +1,28 @@
 """Reading the delivered trip and zone files, and keeping a trip table's files in order."""
 
 from collections.abc import Sequence
+from datetime import datetime
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.clock import labelled_month_start, month_label
 from millrace.functions.exact import cents, from_cents, sum_money
+from millrace.functions.parsing import exactly_as
+from millrace.operators.cleaning import in_period
 from millrace.operators.layout import compact
-from millrace.plans.taxi.trips import DROPOFF_ZONE, PICKUP_ZONE, trips_and_revenue
-from millrace.schemas import from_rows
-from millrace.sources.csv_files import read_csv
+from millrace.plans.taxi.trips import DROPOFF_ZONE, PICKUP, PICKUP_ZONE, trips_and_revenue
+from millrace.schemas import as_schema, from_rows
+from millrace.sources.csv_files import WITH_LINE_BREAKS, read_csv, read_csv_layouts
 from millrace.sources.storage import join_path
 from millrace.sources.tables import (
     TableExistsError,
     WriteMode,
-    read_evolving,
+    list_files,
+    read_layouts,
     read_table,
+    stack,
     write_table,
 )
 from millrace.sources.verify import VerificationError, fingerprint
@@ -31,24 +38,54 @@ ZONES = "location_id bigint, borough string, zone_name string, service_zone stri
 # What the publicly released monthly files call the two zone columns.
 PUBLISHED_NAMES = {PICKUP_ZONE: "PULocationID", DROPOFF_ZONE: "DOLocationID"}
 
-_MONTH_IN_PATH = r"(?<=file_month=)[0-9]{4}-[0-9]{2}|[0-9]{4}-[0-9]{2}(?=\.parquet$)"
+_MONTH_IN_PATH = r"(?<=file_month=)[0-9]{4}-[0-9]{2}|[0-9]{4}-[0-9]{2}(?=\.[a-z0-9.]+$)"
+_CSV_FILES = "*.csv*"
 
 
 def read_trips(spark: SparkSession, *paths: str) -> DataFrame:
-    """Monthly Parquet files as one `standardized` table, with every column that any of them has."""
-    return standardized(read_evolving(spark, *paths))
+    """Monthly Parquet and CSV files as one `standardized` table, with the types of `TRIPS`.
+
+    Each file may have its own columns, order and number types. The table has every column that any
+    of them has. A value that does not fit its declared type exactly fails the job.
+    """
+    declared, files = as_schema(TRIPS), list_files(spark, *paths)
+    columnar = [file for file in files if not fnmatch(file.rpartition("/")[2], _CSV_FILES)]
+    scans = read_layouts(spark, paths, columnar)
+    if len(columnar) < len(files):
+        scans += read_csv_layouts(spark, list(paths), declared.names, file_pattern=_CSV_FILES)
+
+    def typed(scan: DataFrame) -> DataFrame:
+        known = [field for field in scan.schema if field.name in declared.names]
+        return scan.withColumns({f.name: exactly_as(f, declared[f.name].dataType) for f in known})
+
+    return stack([from_rows(spark, [], declared), *(typed(standardized(scan)) for scan in scans)])
+
+
+def read_period(
+    spark: SparkSession, stored: str, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    """The trips picked up in a period, from only those folders of a table by ``pickup_month``."""
+    trips = read_table(spark, stored, f"{TRIPS}, pickup_month string")
+    first_day = labelled_month_start("pickup_month").cast("timestamp_ntz")
+    first_month = start and datetime(start.year, start.month, 1)
+    overlapping = in_period(trips.withColumn("first_day", first_day), "first_day", first_month, end)
+    return in_period(overlapping.drop("first_day"), PICKUP, start, end)
+
+
+def store_by_pickup_month(trips: DataFrame, path: str) -> DataFrame:
+    """Store trips for `read_period`, replacing earlier output, and return them as read back."""
+    dated = trips.withColumn("pickup_month", month_label(PICKUP))
+    return write_table(dated, path, mode="overwrite", partition_by=["pickup_month"])
 
 
 def standardized(scan: DataFrame) -> DataFrame:
     """A scan or stream of trip files, under the column names of `TRIPS`.
 
-    The zone columns may have their `PUBLISHED_NAMES`, and files from before 2025 have no congestion
-    fee. Without a ``file_month`` column, the month is that of a folder such as
-    ``file_month=2024-01`` or of a file such as ``trips_2024-01.parquet``.
+    The zone columns may have their `PUBLISHED_NAMES`. Without a ``file_month`` column, the month is
+    that of a folder such as ``file_month=2024-01`` or of a file such as ``trips_2024-01.parquet``.
     """
     month = F.regexp_substr(F.col("_metadata.file_path"), F.lit(_MONTH_IN_PATH))
     fallbacks = {
-        "cbd_congestion_fee": F.lit(None).cast("double"),
         "file_month": month,
         **{name: F.col(other) for name, other in PUBLISHED_NAMES.items() if other in scan.columns},
     }
@@ -61,7 +98,7 @@ def standardized(scan: DataFrame) -> DataFrame:
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """The zone list, from a CSV file with a header."""
-    return read_csv(spark, path, ZONES)
+    return read_csv(spark, path, ZONES, WITH_LINE_BREAKS)
 
 
 def delivery_totals(trips: DataFrame) -> DataFrame:

@@ -1,26 +1,62 @@
 """The taxi jobs. Each replaces its own part of an output folder, and returns its result.
 
-``source`` is a folder of monthly Parquet files, and ``zone_list`` a CSV file.
+``source`` is a folder of monthly Parquet or CSV files, ``stored`` a table of trips by pickup month,
+and ``zone_list`` a CSV file. A period runs from ``start`` until just before ``end``.
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import month_label
-from millrace.plans.taxi import tips, trends, zones
-from millrace.plans.taxi.files import read_trips, read_zones
-from millrace.plans.taxi.trips import PICKUP, PICKUP_ZONE, is_clean
+from millrace.functions.exact import sum_money
+from millrace.ml.regression import NothingToLearnError
+from millrace.operators.cleaning import in_period
+from millrace.plans.steps import side_by_side, write_reports
+from millrace.plans.taxi import profile, tips, trends
+from millrace.plans.taxi import trips as trip
+from millrace.plans.taxi import zones as by_zone
+from millrace.plans.taxi.files import (
+    TRIPS,
+    read_period,
+    read_trips,
+    read_zones,
+    store_by_pickup_month,
+)
+from millrace.plans.taxi.trips import PICKUP, PICKUP_ZONE
+from millrace.schemas import as_schema
 from millrace.sources.csv_files import write_report
 from millrace.sources.storage import join_path, temporary_work
 from millrace.sources.tables import write_table
+from millrace.sources.verify import verify_write
 
 log = logging.getLogger(__name__)
 
-# Removing repeats leaves the trips evenly spread. Up to this many months, each task writes its own
-# file for every month, which saves shuffling all trips a second time.
-_MAX_FILES_PER_TASK = 12
+_REPORT_COLUMNS = """
+    pickup_weekday pickup_hour pu_location_id do_location_id distance_class side n_trips revenue
+    avg_duration rank_no pu_borough pu_zone_name do_borough do_zone_name borough zone_name avg_tip
+    tip_rank fare_total q1 q3
+"""
+_PERIOD_COLUMNS = """
+    pickup_date pu_location_id rank_no n_trips revenue prev_revenue revenue_change change_pct
+    moving_avg borough zone_name total_amount share_pct
+"""
+
+
+def run_history(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Store all monthly files, whatever their layouts, as one typed and verified table.
+
+    Nothing is cleaned and no value changes: one that does not fit its type fails the job.
+    """
+    trips = read_trips(spark, source).select(*as_schema(TRIPS).names)
+    path = join_path(output, "bronze", "trips")
+    # A task's rows come from few files, so they need no shuffle to reach their month's folder.
+    stored = write_table(
+        trips, path, mode="overwrite", partition_by=["file_month"], rebalance=False
+    )
+    verify_write(trips, path, ["file_month"])
+    return stored
 
 
 def run_months(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -29,41 +65,106 @@ def run_months(spark: SparkSession, source: str, output: str) -> DataFrame:
     Repeated rows count once. A late row counts in the month of its pickup, provided that some file
     covers that month; a wrong clock matches none.
     """
-    trips = read_trips(spark, source)
-    months = [row.file_month for row in trips.select("file_month").distinct().collect()]
-    dated = trips.where(is_clean()).distinct().withColumn("pickup_month", month_label(PICKUP))
-    clean = write_table(
-        dated.where(F.col("pickup_month").isin(months)),
-        join_path(output, "silver", "trips"),
-        mode="overwrite",
-        partition_by=["pickup_month"],
-        rebalance=len(months) > _MAX_FILES_PER_TASK,
-    )
+    clean = trip.distinct_clean(read_trips(spark, source))
+    stored = store_by_pickup_month(clean, join_path(output, "silver", "trips"))
     path = join_path(output, "gold", "monthly_trend")
-    return write_report(trends.monthly_trend(clean), path, ["pickup_month"])
+    return write_report(trends.monthly_trend(stored), path, ["pickup_month"])
+
+
+def run_billed(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Store the billed trips by pickup month, for reports on the revenue of any period."""
+    billed = trip.billed_and_dated(read_trips(spark, source))
+    return store_by_pickup_month(billed, join_path(output, "silver", "billed_trips"))
 
 
-def run_daily_trend(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_reports(
+    spark: SparkSession,
+    stored: str,
+    zones: DataFrame,
+    output: str,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Write the time profile, busiest routes, tip ranking and fare anomalies of stored clean trips.
+
+    Only the period's months are read. The anomalous trips are written in full, as Parquet. Returns
+    the other reports' rows as read back, and the anomalies summed by distance class and side.
+    """
+    trips, zones = read_period(spark, stored, start, end), by_zone.without_empty_labels(zones)
+    tip_ranking = by_zone.tip_ranking(by_zone.zone_stats(trips, zones))
+    planned = {
+        "taxi_time_profile": (trends.time_profile(trips), ["pickup_weekday", "pickup_hour"]),
+        "taxi_top_routes": (by_zone.top_routes(trips, zones), ["rank_no"]),
+        "taxi_zone_tip_ranking": (tip_ranking, ["tip_rank", PICKUP_ZONE]),
+    }
+    written = write_reports(spark, output, planned)
+    path = join_path(output, "gold", "taxi_fare_anomalies")
+    anomalies = write_table(profile.fare_anomalies(trips), path, mode="overwrite")
+    written["taxi_fare_anomalies"] = anomalies.groupBy("distance_class", "side", "q1", "q3").agg(
+        F.count("*").alias("n_trips"), sum_money("fare_amount").alias("fare_total")
+    )
+    return side_by_side(written, _REPORT_COLUMNS)
+
+
+def run_period_reports(
+    spark: SparkSession,
+    stored: str,
+    zones: DataFrame,
+    output: str,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Write a period's daily revenue and each zone's dearest trips, from stored billed trips.
+
+    Only the period's months are read. Returns the two reports' rows as read back.
+    """
+    billed, zones = read_period(spark, stored, start, end), by_zone.without_empty_labels(zones)
+    planned = {
+        "daily_trend": (trends.daily_trend(billed), ["pickup_date"]),
+        "top_trips": (by_zone.dearest_trips(billed, zones), [PICKUP_ZONE, "rank_no"]),
+    }
+    return side_by_side(write_reports(spark, output, planned), _PERIOD_COLUMNS)
+
+
+def run_daily_trend(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Report the daily revenue with its change and its moving mean."""
-    trend = trends.daily_trend(read_trips(spark, source))
+    trend = trends.daily_trend(_billed(spark, source, start, end))
     return write_report(trend, join_path(output, "gold", "daily_trend"), ["pickup_date"])
 
 
 def run_zone_report(spark: SparkSession, source: str, zone_list: str, output: str) -> DataFrame:
     """Store the statistics of every pickup zone, and report the best zones by revenue and tips."""
     trips = read_trips(spark, source)
-    stats = zones.zone_stats(trips, read_zones(spark, zone_list))
+    stats = by_zone.zone_stats(trips, read_zones(spark, zone_list))
     stats = write_table(stats, join_path(output, "gold", "zone_stats"), mode="overwrite")
 
     n_raw, n_clean = trips.count(), stats.agg(F.sum("n_trips")).first()[0] or 0
     log.info("trips: %d raw rows, %d kept, %d removed", n_raw, n_clean, n_raw - n_clean)
     path = join_path(output, "gold", "zone_leaderboards")
-    return write_report(zones.leaderboards(stats), path, ["ranking", "rank_no"])
-
-
-def run_dearest_trips(spark: SparkSession, source: str, zone_list: str, output: str) -> DataFrame:
+    return write_report(by_zone.leaderboards(stats), path, ["ranking", "rank_no"])
+
+
+def run_dearest_trips(
+    spark: SparkSession,
+    source: str,
+    zone_list: str,
+    output: str,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Report each zone's dearest trips with their share of its revenue."""
-    dearest = zones.dearest_trips(read_trips(spark, source), read_zones(spark, zone_list))
+    billed = _billed(spark, source, start, end)
+    dearest = by_zone.dearest_trips(billed, read_zones(spark, zone_list))
     path = join_path(output, "gold", "dearest_trips")
     return write_report(dearest, path, [PICKUP_ZONE, "rank_no"])
 
@@ -72,5 +173,13 @@ def run_tip_model(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Fit and test the tip model, save it, and store every usable trip with its prediction."""
     with temporary_work(spark):
         model, scored = tips.evaluate(read_trips(spark, source))
+        if scored.where(F.col("subset") == "train").isEmpty():
+            raise NothingToLearnError(f"{source} has no usable trips to learn tips from")
         model.write().overwrite().save(join_path(output, "models", "tip"))
         return write_table(scored, join_path(output, "gold", "predicted_tips"), mode="overwrite")
+
+
+def _billed(
+    spark: SparkSession, source: str, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    return trip.billed_in_month(in_period(read_trips(spark, source), PICKUP, start, end))

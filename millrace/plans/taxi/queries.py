@@ -5,20 +5,23 @@ import operator
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from millrace.functions.clock import SECONDS_PER_HOUR, clock_seconds, from_clock_seconds
 from millrace.functions.exact import cents
 from millrace.ml.splits import train_test_split
 from millrace.operators import skew, statistics
 from millrace.operators.cleaning import handle_missing, in_period
-from millrace.operators.user_functions import flat_map_rows, reduce_by_key
+from millrace.operators.user_functions import flat_map_rows, map_batches, reduce_by_key
 from millrace.plans import catalog
-from millrace.plans.taxi import files, profile, tips, trends, zones
+from millrace.plans.taxi import files, job, profile, tips, trends, zones
 from millrace.plans.taxi import trips as trip
 from millrace.plans.taxi.trips import DROPOFF, MAX_DURATION_MINUTES, PICKUP, PICKUP_ZONE
-from millrace.sources.storage import work_folder
+from millrace.sources.storage import join_path, work_folder
 from millrace.sources.tables import write_table
 from millrace.sources.views import ask, list_views
 
@@ -196,7 +199,7 @@ def dearest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with its change and a seven-day moving mean."""
-    return trends.daily_trend(_trips(spark, data_dir))
+    return trends.daily_trend(trip.billed_in_month(_trips(spark, data_dir)))
 
 
 def time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,9 +300,48 @@ def tip_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+# Reports from stored tables
+
+
+def stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean trips by month, and report on their times, routes, tips and odd fares."""
+    output = work_folder(spark, "taxi-reports")
+    stored = join_path(output, "silver", "trips")
+    files.store_by_pickup_month(trip.distinct_clean(_trips(spark, data_dir)), stored)
+    return job.run_reports(spark, stored, _zones(spark, data_dir), output)
+
+
+def period_reports(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 1, 1),
+    end: datetime = datetime(2024, 2, 1),
+) -> DataFrame:
+    """Store the billed trips by month, and report one period's daily revenue and dearest trips."""
+    output = work_folder(spark, "taxi-period")
+    stored = join_path(output, "silver", "billed_trips")
+    files.store_by_pickup_month(trip.billed_and_dated(_trips(spark, data_dir)), stored)
+    listed = _zones(spark, data_dir)
+    return job.run_period_reports(spark, stored, listed, output, start=start, end=end)
+
+
 # Python functions
 
 
+def trip_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's mean speed, from a Python function of whole batches."""
+    inputs = [PICKUP, DROPOFF, "trip_distance"]
+    trips = _trips(spark, data_dir).select(*inputs, PICKUP_ZONE)
+    return map_batches(trips, speeds_kmh, inputs, "speed_kmh", DoubleType())
+
+
+def speeds_kmh(pickups: pa.Array, dropoffs: pa.Array, miles: pa.Array) -> pa.Array:
+    """Kilometres per hour on the clock; null unless distance and duration are positive."""
+    hours = pc.divide(pc.seconds_between(pickups, dropoffs), float(SECONDS_PER_HOUR))
+    speeds = pc.divide(pc.multiply(miles, float(trip.KM_PER_MILE)), hours)
+    return pc.if_else(pc.and_(pc.greater(miles, 0), pc.greater(hours, 0)), speeds, None)
+
+
 def trip_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip and clock hour that it overlaps, cut by a Python function."""
     # Times cross into Python as seconds, which is much cheaper than as datetime objects.

@@ -13,14 +13,14 @@ from millrace.plans.taxi.trips import PICKUP, PICKUP_ZONE
 SMOOTHING_DAYS = 7
 
 
-def daily_trend(trips: DataFrame, smoothing: int = SMOOTHING_DAYS) -> DataFrame:
-    """Trips and revenue per day, with the change from the row before and a moving mean.
+def daily_trend(billed: DataFrame, smoothing: int = SMOOTHING_DAYS) -> DataFrame:
+    """Billed trips and revenue per day, with the change from the row before and a moving mean.
 
     Days without trips have no row, so the comparison and the mean reach across them.
     """
     revenue, previous = F.col("cents"), F.col("previous_cents")
     return (
-        _daily_totals(trips)
+        _daily_totals(billed)
         .withColumn("previous_cents", previous_row("cents", "pickup_date"))
         .select(
             "pickup_date",
@@ -37,7 +37,7 @@ def daily_trend(trips: DataFrame, smoothing: int = SMOOTHING_DAYS) -> DataFrame:
 def zone_moving_average(trips: DataFrame, days: int = SMOOTHING_DAYS) -> DataFrame:
     """Each zone's daily revenue, and its mean over those of the last calendar days with trips."""
     week = trailing_days(days, "pickup_date", [PICKUP_ZONE])
-    return _daily_totals(trips, PICKUP_ZONE).select(
+    return _daily_totals(trip.billed_in_month(trips), PICKUP_ZONE).select(
         PICKUP_ZONE,
         "pickup_date",
         from_cents("cents").alias("revenue"),
@@ -91,12 +91,9 @@ def monthly_trend(trips: DataFrame) -> DataFrame:
     )
 
 
-def _daily_totals(trips: DataFrame, *keys: str) -> DataFrame:
-    return (
-        trip.billed_in_month(trips)
-        .groupBy(*keys, F.to_date(PICKUP).alias("pickup_date"))
-        .agg(F.count("*").alias("n_trips"), F.sum(cents("total_amount")).alias("cents"))
-    )
+def _daily_totals(billed: DataFrame, *keys: str) -> DataFrame:
+    days = billed.groupBy(*keys, F.to_date(PICKUP).alias("pickup_date"))
+    return days.agg(F.count("*").alias("n_trips"), F.sum(cents("total_amount")).alias("cents"))
 
 
 def _mean_revenue(frame: WindowSpec) -> Column:

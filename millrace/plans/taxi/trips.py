@@ -8,14 +8,15 @@ The rules differ on purpose, and a null fails each of them:
 * `is_occupied` trips moved with a passenger.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.bands import band
-from millrace.functions.clock import labelled_month_start, month_start, seconds_between
-from millrace.functions.exact import cents, divide_half_up, from_cents, scaled, sum_money
+from millrace.functions.clock import labelled_month_start, month_label, month_start, seconds_between
+from millrace.functions.exact import cents, divide_half_up, from_cents, sum_money
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -60,13 +61,26 @@ def distance_class() -> Column:
 
 
 def fare_cents_per_km() -> Column:
-    """The fare per kilometre in whole cents; null unless the distance is positive."""
-    hundredths_of_mile = F.greatest(scaled("trip_distance", 2), F.lit(0))
-    return divide_half_up(
-        cents("fare_amount"),
-        hundredths_of_mile * KM_PER_MILE.numerator,
-        factor=100 * KM_PER_MILE.denominator,
+    """The fare per kilometre as a double of whole cents; null unless the distance is positive.
+
+    Absurd values that do not fit 64 bits are divided as decimals, and beyond those as doubles.
+    """
+    fare, miles = F.col("fare_amount"), F.col("trip_distance")
+
+    def exactly(hundredths: Callable[[Column], Column]) -> Column:
+        scaled_km = hundredths(miles) * KM_PER_MILE.numerator
+        return divide_half_up(hundredths(fare), scaled_km, factor=100 * KM_PER_MILE.denominator)
+
+    def as_decimal(value: Column) -> Column:
+        return (value.cast("decimal(26,2)") * 100).cast("decimal(26,0)")
+
+    larger, roughly = F.greatest(F.abs(fare), miles), F.rint(fare / distance_km() * 100)
+    by_size = (
+        F.when(larger < 1e11, exactly(cents))
+        .when((larger < 1e24) & (F.abs(roughly) < 1e18), exactly(as_decimal))
+        .otherwise(roughly)
     )
+    return F.when(miles > 0, by_size)
 
 
 def has_plausible_duration() -> Column:
@@ -102,6 +116,20 @@ def billed_in_month(trips: DataFrame) -> DataFrame:
     return trips.where(is_billed() & in_file_month())
 
 
+def distinct_clean(trips: DataFrame) -> DataFrame:
+    """The clean trips without repeats that were picked up in a month that some file covers.
+
+    A late row stays, while a wrong clock matches no month.
+    """
+    months = [row.file_month for row in trips.select("file_month").distinct().collect()]
+    return trips.where(is_clean() & month_label(PICKUP).isin(months)).distinct()
+
+
+def billed_and_dated(trips: DataFrame) -> DataFrame:
+    """The billed trips that have a pickup time, late rows included."""
+    return trips.where(is_billed() & F.isnotnull(PICKUP))
+
+
 def enrich(trips: DataFrame) -> DataFrame:
     """Add ``duration_min, distance_km, fare_per_km, distance_class, is_clean`` to every trip."""
     return trips.withColumns(

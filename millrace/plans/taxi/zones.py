@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.exact import cents, from_cents, mean_money, percent, ratio
+from millrace.functions.parsing import null_if_empty
 from millrace.operators.joins import How, lookup
 from millrace.operators.large_groups import rank_values, with_ranks
 from millrace.operators.ranking import top_k, top_n_per_group, with_rank
@@ -19,6 +20,11 @@ BUSY_ZONE_TRIPS = 1_000
 TRIPS_PER_ZONE = 3
 
 
+def without_empty_labels(zones: DataFrame) -> DataFrame:
+    """The zone list with null for its empty labels, as a CSV file would give them."""
+    return zones.withColumns({name: null_if_empty(name) for name in ("borough", "zone_name")})
+
+
 def with_zone_names(
     df: DataFrame, zones: DataFrame, key: str = PICKUP_ZONE, *, how: How = "left", prefix: str = ""
 ) -> DataFrame:
@@ -91,12 +97,12 @@ def top_routes(trips: DataFrame, zones: DataFrame, size: int = LEADERBOARD_SIZE)
     return routes.select("rank_no", *route, *names, "n_trips")
 
 
-def dearest_trips(trips: DataFrame, zones: DataFrame, per_zone: int = TRIPS_PER_ZONE) -> DataFrame:
-    """Each zone's highest totals, with their percentage of the whole zone's revenue.
+def dearest_trips(billed: DataFrame, zones: DataFrame, per_zone: int = TRIPS_PER_ZONE) -> DataFrame:
+    """Each zone's highest totals among billed trips, with their percentage of the zone's revenue.
 
     Both come from one count of trips per zone and total, so no trip is sorted or shuffled.
     """
-    counts = _zone_and_cents(trips).groupBy(PICKUP_ZONE, "cents").count()
+    counts = _zone_and_cents(billed).groupBy(PICKUP_ZONE, "cents").count()
     revenue = counts.groupBy(PICKUP_ZONE).agg(
         F.sum(F.col("cents") * F.col("count")).alias("zone_cents")
     )
@@ -132,7 +138,7 @@ def ranked_records(trips: DataFrame) -> DataFrame:
 
 def trip_ranks(trips: DataFrame) -> DataFrame:
     """Every trip's three ranks by total within its zone, and its share of the zone's revenue."""
-    return rank_values(_zone_and_cents(trips), [PICKUP_ZONE], "cents").select(
+    return rank_values(_zone_and_cents(trip.billed_in_month(trips)), [PICKUP_ZONE], "cents").select(
         PICKUP_ZONE,
         "row_no",
         from_cents("cents").alias("total_amount"),
@@ -143,5 +149,5 @@ def trip_ranks(trips: DataFrame) -> DataFrame:
     )
 
 
-def _zone_and_cents(trips: DataFrame) -> DataFrame:
-    return trip.billed_in_month(trips).select(PICKUP_ZONE, cents("total_amount").alias("cents"))
+def _zone_and_cents(billed: DataFrame) -> DataFrame:
+    return billed.select(PICKUP_ZONE, cents("total_amount").alias("cents"))

@@ -1,5 +1,6 @@
 """Schemas and small tables that are stated in Python."""
 
+import functools
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ Schema = StructType | str
 
 def as_schema(schema: Schema) -> StructType:
     """The schema itself, or the one that a string such as ``"id bigint, name string"`` states."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType(list(_parsed(schema))) if isinstance(schema, str) else schema
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
@@ -20,3 +21,8 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) ->
     schema = as_schema(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+@functools.lru_cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

@@ -1,43 +1,52 @@
-"""CSV files with a header, quoted as RFC 4180 says: a quote inside a field is doubled."""
+"""CSV files with a header, quoted as RFC 4180 says: a quote inside a field is doubled.
 
-import math
-from collections.abc import Sequence
+Spark lets an unclosed quote swallow the rest of a line or of a file, without a word. The lines of
+files with text are therefore looked through first, in parallel and without parsing their fields.
+"""
+
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import ColumnOrName
 from millrace.functions.parsing import matches, pattern_of
-from millrace.operators.cleaning import typed_columns
-from millrace.operators.layout import cached, spread
+from millrace.operators.cleaning import MissingColumnError, typed_columns
+from millrace.operators.layout import spread
 from millrace.schemas import Schema, as_schema
 
-REPORT_ROWS_PER_FILE = 20_000_000
-
 # A Unicode noncharacter. Spark reads a quoted empty field as null unless some other text is
 # declared to mean null.
 _UNUSED_NULL_TEXT = "\uffff"
 
 _TEXT_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _REJECTED = "_rejected"
+_FILE = "_metadata.file_path"
+
+
+class BrokenCsvError(ValueError):
+    """A file's quotes do not enclose whole fields, so its rows cannot be told apart."""
 
 
 @dataclass(frozen=True)
 class Dialect:
     """How a CSV file is written.
 
-    ``line_breaks`` allows line breaks inside quoted text. Such a file can only be read from its
-    start, by one task, so turn it off for very large files that are known to have none.
+    ``line_breaks`` allows line breaks inside quoted text. A file that has any can only be read from
+    its start, by one task; all other files are still shared among tasks.
     Compression is detected from the file name on reading.
     """
 
     separator: str = ","
     encoding: str = "UTF-8"
     date_format: str = "yyyy-MM-dd"
-    line_breaks: bool = True
+    line_breaks: bool = False
 
     def options(self) -> dict[str, str | bool]:
         """The options that Spark's reader and writer share."""
@@ -53,6 +62,7 @@ class Dialect:
 
 
 STANDARD = Dialect()
+WITH_LINE_BREAKS = Dialect(line_breaks=True)
 
 
 def read_csv(
@@ -67,49 +77,84 @@ def read_csv(
     """Read fields by position under a declared schema. A field that doesn't fit its type is null.
 
     With ``check_header``, a file whose header differs from the schema's names fails the job. With
-    ``keep_empty_text``, a quoted empty field is empty text and not null. Files of numbers alone
-    hold no line breaks, so they are always split among tasks.
+    ``keep_empty_text``, a quoted empty field is empty text and not null. If the schema has text, a
+    broken quote raises `BrokenCsvError`; among numbers alone it only spoils its own line.
     """
     schema = as_schema(schema)
+    reader = _reader(spark, dialect, keep_empty_text).option("enforceSchema", not check_header)
     has_text = any(isinstance(field.dataType, T.StringType) for field in schema)
-    return spark.read.options(**dialect.options()).csv(
-        path,
-        schema,
-        multiLine=dialect.line_breaks and has_text,
-        enforceSchema=not check_header,
-        nullValue=_UNUSED_NULL_TEXT if keep_empty_text else None,
-    )
+    files = _inspect(spark.read.text(path), dialect) if has_text else []
+    scans = _scans(reader.schema(schema), path, files, are_all=True)
+    return reduce(DataFrame.union, scans)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, dialect: Dialect = STANDARD) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, dialect: Dialect = WITH_LINE_BREAKS
+) -> DataFrame:
     """Read a file whose names come from its header and whose types come from its values.
 
     Whole numbers are widened to 64 bits, so that the schema holds as the values grow. Finding the
     types takes an extra pass over the file, which suits lookup files.
     """
-    found = spark.read.options(**dialect.options()).csv(
-        path, inferSchema=True, multiLine=dialect.line_breaks
-    )
+    has_breaks = any(file.has_breaks for file in _inspect(spark.read.text(path), dialect))
+    found = _reader(spark, dialect).csv(path, inferSchema=True, multiLine=has_breaks)
     narrow = [name for name, type_name in found.dtypes if type_name == "int"]
     return found.withColumns({name: found[name].cast("bigint") for name in narrow})
 
 
 def read_csv_columns(
-    spark: SparkSession, paths: str | Sequence[str], schema: Schema, dialect: Dialect = STANDARD
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: Schema,
+    dialect: Dialect = STANDARD,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """Read the schema's columns by name from wider files, as `typed_columns` converts them.
+    """Read the schema's columns by name, in any case, as `typed_columns` converts them.
 
-    Each path may order its columns differently. The files under one path must agree, and the job
-    fails if they do not.
+    Each file's own header decides where they are, and its other columns are ignored. A column that
+    a file lacks is null in its rows if it is ``optional``, and raises `MissingColumnError` if not.
     """
+    schema = as_schema(schema)
 
-    def read(path: str) -> DataFrame:
-        text = spark.read.options(**dialect.options()).csv(
-            path, multiLine=dialect.line_breaks, enforceSchema=False
-        )
-        return typed_columns(spread(text), schema)
+    def wanted(scan: DataFrame) -> DataFrame:
+        present = {name.lower() for name in scan.columns}
+        absent = [name for name in schema.names if name.lower() not in present]
+        if needed := [name for name in absent if name not in optional]:
+            raise MissingColumnError(f"some files lack {needed}; they have {scan.columns}")
+        nulls = {name: F.lit(None).cast("string") for name in absent}
+        return scan.withColumns(nulls).select(*schema.names)
 
-    return reduce(DataFrame.unionByName, map(read, [paths] if isinstance(paths, str) else paths))
+    scans = read_csv_layouts(spark, paths, schema.names, dialect)
+    return typed_columns(spread(reduce(DataFrame.union, map(wanted, scans))), schema)
+
+
+def read_csv_layouts(
+    spark: SparkSession,
+    paths: str | list[str],
+    names: Sequence[str],
+    dialect: Dialect = STANDARD,
+    file_pattern: str = "*",
+) -> list[DataFrame]:
+    """Scans of text columns that together read every file once, under the file's own header.
+
+    A header has to hold at least one of the ``names``.
+    """
+    layouts = defaultdict(list)
+    for file in _inspect(spark.read.text(paths, pathGlobFilter=file_pattern), dialect, names):
+        if file.header is None:
+            raise MissingColumnError(f"the header of {file.path} has none of {list(names)}")
+        (header,) = csv.reader([file.header.decode(dialect.encoding)], delimiter=dialect.separator)
+        layouts[tuple(header)].append(file)
+
+    scans = []
+    for header, files in (layouts or {tuple(names): []}).items():
+        folded = [name.lower() for name in header]
+        schema = T.StructType()
+        for place, name in enumerate(header):
+            schema.add(name if name and folded.count(name.lower()) == 1 else f"_c{place}", "string")
+        reader = _reader(spark, dialect).schema(schema).option("pathGlobFilter", file_pattern)
+        scans += _scans(reader, paths, files, are_all=len(layouts) <= 1)
+    return scans
 
 
 def parse_csv_lines(lines: DataFrame, text: str, schema: Schema) -> DataFrame:
@@ -141,31 +186,91 @@ def write_csv(
 
 
 def write_report(df: DataFrame, path: str, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Write a report of bounded size as one ordered file, and return it as read back.
+    """Write a report of any size as one ordered file, and return it as read back.
 
     The report is computed in parallel; only its finished rows meet in the task that writes them.
     """
     write_csv(df.repartition(1).sortWithinPartitions(*order), path)
-    return read_csv(df.sparkSession, path, df.schema, keep_empty_text=True)
+    has_text = any(isinstance(field.dataType, T.StringType) for field in df.schema)
+    reader = _reader(df.sparkSession, STANDARD, keep_empty_text=True)
+    return reader.csv(path, df.schema, multiLine=has_text)
 
 
-def write_growing_report(
-    df: DataFrame,
-    path: str,
-    order: Sequence[ColumnOrName],
-    rows_per_file: int = REPORT_ROWS_PER_FILE,
-) -> DataFrame:
-    """`write_report` for a report that grows with the data, such as one with a row per user.
+def _reader(
+    spark: SparkSession, dialect: Dialect, keep_empty_text: bool = False
+) -> DataFrameReader:
+    reader = spark.read.options(**dialect.options())
+    return reader.option("nullValue", _UNUSED_NULL_TEXT) if keep_empty_text else reader
+
 
-    Beyond ``rows_per_file`` rows, one writing task would hold up the cluster. The report is then
-    written in parallel as several files, each with a header, whose names follow the order.
+def _scans(
+    reader: DataFrameReader, paths: str | list[str], files: Sequence[Row], are_all: bool
+) -> list[DataFrame]:
+    """One scan of the files without line breaks in their text, by line, and one of the others."""
+    kinds = defaultdict(list)
+    for file in files:
+        kinds[file.has_breaks].append(file.path)
+    if are_all and len(kinds) <= 1:
+        return [reader.csv(paths, multiLine=any(kinds))]
+    return [
+        reader.csv(paths, multiLine=has_breaks).where(F.col(_FILE).isin(members))
+        for has_breaks, members in kinds.items()
+    ]
+
+
+def _inspect(text: DataFrame, dialect: Dialect, names: Sequence[str] = ()) -> list[Row]:
+    """Check the quotes, and give each file's ``path``, ``header`` and whether it ``has_breaks``.
+
+    The header is null unless the first line holds one of the names.
     """
-    with cached(df) as report:
-        files = math.ceil(report.count() / rows_per_file)
-        if files <= 1:
-            return write_report(report, path, order)
-        write_csv(report.repartitionByRange(files, *order).sortWithinPartitions(*order), path)
-    return read_csv(df.sparkSession, path, df.schema, keep_empty_text=True).orderBy(*order)
+    # Undecoded, as Spark splits lines too: quotes and separators are the same bytes in any dialect.
+    lines = text.where(F.col("value") != "").select(
+        F.col(_FILE).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        "value",
+    )
+    line, number_at_start = F.col("value"), F.when(F.col("block") == 0, F.col("number"))
+    is_open = line.contains('"') & ~_is_record(line, dialect)
+    has_name = F.lit(False)
+    for name in names:
+        has_name |= F.lower(line).contains(name.lower())
+    # Only the few lines that may be headers become keys, so the first grouping stays small.
+    candidate = F.when(number_at_start.isNotNull() & has_name, line.cast("binary"))
+    files = (
+        lines.groupBy("path", candidate.alias("candidate"))
+        .agg(F.min(number_at_start).alias("first"), F.bool_or(is_open).alias("is_open"))
+        .groupBy("path")
+        .agg(
+            F.min_by("candidate", "first").alias("header"), F.bool_or("is_open").alias("has_breaks")
+        )
+        .collect()
+    )
+    if doubtful := [file.path for file in files if file.has_breaks]:
+        quoted = lines.where(F.col("path").isin(doubtful) & line.contains('"'))
+        broken = _badly_continued(quoted, dialect) if dialect.line_breaks else quoted.where(is_open)
+        if found := broken.select("path", F.left(line, F.lit(200))).first():
+            hint = "" if dialect.line_breaks else "; if text may hold line breaks, allow them"
+            raise BrokenCsvError(f"a quote in {found[0]} is broken at or before {found[1]!r}{hint}")
+    return sorted(files)
+
+
+def _is_record(line: Column, dialect: Dialect) -> Column:
+    """Whether every field that opens with a quote also closes with one."""
+    separator = re.escape(dialect.separator)
+    field = f'(?:"(?:[^"]++|"")*+"|(?!")[^{separator}]*+)'
+    return matches(line, f"{field}(?:{separator}{field})*+")
+
+
+def _badly_continued(quoted: DataFrame, dialect: Dialect) -> DataFrame:
+    """The lines that are no records even with the quotes that other lines open and close."""
+    in_order = Window.partitionBy("path").orderBy("block", "number")
+    quotes = F.regexp_count("value", F.lit('"'))
+    ends_inside = F.sum(quotes).over(in_order) % 2
+    opening, closing = (F.repeat(F.lit('"'), n) for n in ((ends_inside + quotes) % 2, ends_inside))
+    is_left_open = (ends_inside == 1) & F.lead("number").over(in_order).isNull()
+    is_broken = is_left_open | ~_is_record(F.concat(opening, "value", closing), dialect)
+    return quoted.withColumn("is_broken", is_broken).where("is_broken")
 
 
 def _field_pattern(data_type: T.DataType) -> str:

@@ -1,77 +1,85 @@
 """Merging changes into a partitioned Parquet table without losing rows to a stopped job.
 
-Spark replaces a folder by deleting it and then moving the new one in, so a job that stops between
-the two loses the folder. Here the merged folders are first written to a journal inside the table,
-where readers don't look, and are published from there. The next merge publishes a journal that a
-stopped job left behind.
+The merged folders are written once, where readers don't look. One rename then marks them all as
+pending, and further renames put each in the place of the folder that it replaces. Whatever is still
+pending after a stop is read from there, and is put in place by the next merge.
 
-This is not a transaction: run one merge at a time, and expect readers to see it folder by folder.
+A replaced folder that an earlier run wrote is never deleted. It is kept under ``_replaced`` in the
+table, for its owner to expire. Run one merge at a time, on a file system with atomic renames.
 """
 
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.skew import is_among
 from millrace.schemas import Schema
-from millrace.sources.storage import exists, hadoop_path, join_path, subfolders, touch
-from millrace.sources.tables import read_table, write_table
-
-_JOURNALS = "_journal"
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
-
-
-def merge_into(
-    path: str,
-    schema: Schema,
-    partition_column: str,
-    changes: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Replace the folders that ``changes`` touch by ``combine(their rows, changes)``.
-
-    Other folders are neither read nor rewritten. If ``combine`` gives the same rows when it is
-    applied twice, so does the merge, wherever the first attempt stopped.
-    """
-    spark = changes.sparkSession
-    finish_stopped_merge(spark, path, schema, partition_column)
-
-    folders = [row[0] for row in changes.select(partition_column).distinct().collect()]
-    if not folders:
-        return
-    current = read_table(spark, path, schema).where(is_among(partition_column, folders))
-    merged = combine(current, changes).select(*current.columns)
-
-    journal = join_path(path, _JOURNALS, uuid.uuid4().hex)
-    write_table(merged, journal, partition_by=[partition_column])
-    touch(spark, join_path(journal, _READY))
-    _publish(spark, journal, path, schema, partition_column)
-
-    # The marker goes first, so that a half-removed journal is never taken for a complete one.
-    for made_above in (join_path(journal, _READY), journal):
-        file_system, location = hadoop_path(spark, made_above)
-        file_system.delete(location, True)
-
-
-def finish_stopped_merge(
-    spark: SparkSession, path: str, schema: Schema, partition_column: str
-) -> None:
-    """Publish the complete journal of a merge that stopped, if there is one.
-
-    The journal belongs to another run, so it is marked as published and left where it is.
-    """
-    for name in subfolders(spark, join_path(path, _JOURNALS)):
-        journal = join_path(path, _JOURNALS, name)
-        published = join_path(journal, _PUBLISHED)
-        if exists(spark, join_path(journal, _READY)) and not exists(spark, published):
-            _publish(spark, journal, path, schema, partition_column)
-            touch(spark, published)
-
-
-def _publish(
-    spark: SparkSession, journal: str, path: str, schema: Schema, partition_column: str
-) -> None:
-    writer = read_table(spark, journal, schema).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_column)
+from millrace.sources.storage import OwnFolders, exists, join_path, move, subfolders
+from millrace.sources.tables import read_folders, read_partition, read_table, write_table
+
+_WRITING, _PENDING, _REPLACED = "_writing", "_pending", "_replaced"
+
+
+class MergedTable:
+    """A table with one folder per value of a column, as one run of a job reads and changes it."""
+
+    def __init__(self, path: str, schema: Schema, partition_column: str) -> None:
+        self._path, self._schema, self._column = path, schema, partition_column
+        self._pending = join_path(path, _PENDING)
+        self._own = OwnFolders()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every row, with all or none of the changes of a merge that has stopped."""
+        pending = subfolders(spark, self._pending)
+        if not pending:
+            return read_table(spark, self._path, self._schema)
+        folders = [name for name in subfolders(spark, self._path) if "=" in name]
+        settled = read_folders(spark, self._path, set(folders) - set(pending), self._schema)
+        return settled.union(read_folders(spark, self._pending, pending, self._schema))
+
+    def read_partition(self, spark: SparkSession, value: int | str | None) -> DataFrame:
+        """What `read` has in one folder."""
+        if exists(spark, self._pending):
+            return self.read(spark).where(F.col(self._column).eqNullSafe(value))
+        return read_partition(spark, self._path, self._schema, self._column, value)
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the folders that ``changes`` touch by ``combine(their rows, changes)``.
+
+        Other folders are neither read nor rewritten, and the write shuffles nothing. If ``combine``
+        gives the same rows when it is applied twice, so does the merge, wherever it stopped.
+        """
+        spark = changes.sparkSession
+        if exists(spark, self._pending):
+            self._publish(spark)
+            move(spark, self._pending, self._unused(_REPLACED))
+
+        touched = [row[0] for row in changes.select(self._column).distinct().collect()]
+        if not touched:
+            return
+        current = self.read(spark).where(is_among(self._column, touched))
+        merged, written = combine(current, changes).select(*current.columns), self._unused(_WRITING)
+        write_table(merged, written, partition_by=[self._column], rebalance=False)
+        move(spark, written, self._pending)
+        for name in self._publish(spark):
+            self._own.add(spark, join_path(self._path, name))
+        self._own.add(spark, self._pending)
+        self._own.discard(spark, self._pending)
+
+    def _publish(self, spark: SparkSession) -> list[str]:
+        names, replaced = subfolders(spark, self._pending), self._unused(_REPLACED)
+        for name in names:
+            folder = join_path(self._path, name)
+            self._own.discard(spark, folder)
+            if exists(spark, folder):
+                move(spark, folder, join_path(replaced, name))
+            move(spark, join_path(self._pending, name), folder)
+        spark.catalog.refreshByPath(self._path)
+        return names
+
+    def _unused(self, area: str) -> str:
+        return join_path(self._path, area, uuid.uuid4().hex)

@@ -1,7 +1,6 @@
 """Folders on the cluster's shared file system, whichever one Hadoop is configured for."""
 
-import functools
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+LOCAL_WORK_DIR_VARIABLE = "MILLRACE_LOCAL_WORK_DIR"
 
 _temporary_work: ContextVar[list[str]] = ContextVar("temporary_work")
 
@@ -22,16 +22,15 @@ def join_path(folder: str, *names: str) -> str:
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor can reach and which outlives them.
 
-    It is the one that the session names in ``spark.checkpoint.dir``. Only a session on a single
-    machine may leave that unset; it gets a temporary folder that lasts as long as the process.
+    It is the one that the session names in ``spark.checkpoint.dir``. Where that is unset, a session
+    on a single machine takes the variable ``MILLRACE_LOCAL_WORK_DIR``, and the last resort is a
+    folder in the session's warehouse, which executors share too.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    return _temporary_folder().name
+    if not configured and context.master.partition("[")[0] == "local":
+        configured = os.environ.get(LOCAL_WORK_DIR_VARIABLE)
+    return configured or join_path(spark.conf.get("spark.sql.warehouse.dir"), "millrace-work")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -58,15 +57,9 @@ def temporary_work(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative algorithms cut their lineage, if the session has no folder for that yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-
-
 def hadoop_path(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path; PySpark has no API for them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -78,10 +71,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly inside a folder; none if it does not exist."""
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
-        return []
-    entries = file_system.listStatus(location)
+    entries = _entries(spark, path)
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
@@ -91,6 +81,41 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-@functools.cache
-def _temporary_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="millrace-", ignore_cleanup_errors=True)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which nothing exists yet."""
+    file_system, old = hadoop_path(spark, source)
+    _, new = hadoop_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+class OwnFolders:
+    """The folders that one run of a job has written, which are the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._contents: dict[str, set[str]] = {}
+
+    def add(self, spark: SparkSession, path: str) -> None:
+        """Note a folder that has just been written."""
+        self._contents[path] = _contents(spark, path)
+
+    def holds(self, spark: SparkSession, path: str) -> bool:
+        """Whether this run wrote the folder, and nobody has changed it since."""
+        return path in self._contents and self._contents[path] == _contents(spark, path)
+
+    def discard(self, spark: SparkSession, path: str) -> None:
+        """Remove the folder if this run `holds` it."""
+        if self.holds(spark, path):
+            file_system, location = hadoop_path(spark, path)
+            file_system.delete(location, True)
+        self._contents.pop(path, None)
+
+
+def _contents(spark: SparkSession, path: str) -> set[str]:
+    return {entry.getPath().getName() for entry in _entries(spark, path)}
+
+
+def _entries(spark: SparkSession, path: str) -> list:
+    file_system, location = hadoop_path(spark, path)
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []

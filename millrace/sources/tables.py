@@ -1,19 +1,27 @@
 """Columnar tables: Parquet by default, and ORC."""
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.schemas import Schema, as_schema, from_rows
-from millrace.sources.storage import exists, join_path, work_folder
+from millrace.sources.storage import exists, hadoop_path, join_path, work_folder
 
 WriteMode = Literal["error", "append", "ignore", "overwrite"]
 FileFormat = Literal["parquet", "orc"]
 
+_FILE = "_metadata.file_path"
+_FOOTER_READERS = 16
+
 
 class TableExistsError(FileExistsError):
     """A write in mode ``error`` found a table at its path, and left it untouched."""
@@ -48,8 +56,52 @@ def read_table(
 
 
 def read_evolving(spark: SparkSession, *paths: str) -> DataFrame:
-    """Parquet files with differing columns as one table; a column that a file lacks is null."""
-    return spark.read.option("mergeSchema", True).parquet(*paths)
+    """Parquet files with differing columns as one table.
+
+    A column that a file lacks is null, and one whose number type differs gets the widest.
+    """
+    return stack(read_layouts(spark, paths, list_files(spark, *paths)))
+
+
+def list_files(spark: SparkSession, *paths: str) -> list[str]:
+    """The addresses of the data files that a scan of the paths would read."""
+    files = spark.read.format("binaryFile").load(list(paths)).select(_FILE)
+    return sorted(row[0] for row in files.collect())
+
+
+def read_layouts(
+    spark: SparkSession, paths: Sequence[str], files: Sequence[str]
+) -> list[DataFrame]:
+    """One scan for each schema that these Parquet files, from `list_files`, have embedded."""
+    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+        footers = list(pool.map(partial(_footer_schema, spark), files))
+    layouts = defaultdict(list)
+    for file, footer in zip(files, footers):
+        layouts[footer].append(file)
+
+    def scan(members: list[str]) -> DataFrame:
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(members[0]))
+        reader = spark.read.schema(spark.read.parquet(literal_path).schema)
+        return reader.parquet(*paths).where(F.col(_FILE).isin(members))
+
+    return [scan(members) for members in layouts.values()]
+
+
+def stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all the tables, under all their columns."""
+    if not tables:
+        raise FileNotFoundError("the input has no data files")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def read_folders(spark: SparkSession, path: str, names: Iterable[str], schema: Schema) -> DataFrame:
+    """The rows of some folders of a partitioned table. No other folder is even listed."""
+    schema, folders = as_schema(schema), [join_path(path, name) for name in sorted(names)]
+    if not folders:
+        return from_rows(spark, [], schema)
+    return spark.read.schema(schema).option(
+        "basePath", path
+    ).parquet(*folders).select(*schema.names)
 
 
 def read_partition(
@@ -62,10 +114,9 @@ def read_partition(
     """
     if value is None or not str(value).isalnum():
         return read_table(spark, path, schema).where(F.col(column).eqNullSafe(value))
-    schema, folder = as_schema(schema), join_path(path, f"{column}={value}")
-    if exists(spark, path) and not exists(spark, folder):
-        return from_rows(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(folder).select(*schema.names)
+    name = f"{column}={value}"
+    is_absent = not exists(spark, join_path(path, name)) and exists(spark, path)
+    return read_folders(spark, path, [] if is_absent else [name], schema)
 
 
 def write_table(
@@ -97,3 +148,12 @@ def write_table(
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a table once, into the shared work folder, where a lost executor cannot lose it."""
     return write_table(df, work_folder(df.sparkSession, label))
+
+
+def _footer_schema(spark: SparkSession, file: str) -> str:
+    """Spark can only merge the schemas of many files, and fails to where their types differ."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    file_system, location = hadoop_path(spark, unquote(file))
+    return reader.readFooter(
+        file_system.getConf(), location
+    ).getFileMetaData().getSchema().toString()

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.plans.ratings.changes import RAW_CHANGES, merge_changes
+from millrace.plans.ratings.changes import RAW_CHANGES, merge_changes, stored_ratings
 from millrace.streaming.runner import Stream
 
 
@@ -13,5 +13,5 @@ def start_rating_merges(spark: SparkSession, stream: Stream) -> StreamingQuery:
     The table itself records the time of each rating's last change, so the stream has no state, and
     late or replayed changes do no harm.
     """
-    changes = stream.watch(spark, RAW_CHANGES)
-    return stream.for_each_batch(changes, lambda batch, _: merge_changes(batch, stream.output))
+    changes, table = stream.watch(spark, RAW_CHANGES), stored_ratings(stream.output)
+    return stream.for_each_batch(changes, lambda batch, _: merge_changes(batch, table))

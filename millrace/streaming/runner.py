@@ -4,24 +4,20 @@ After a failure Spark runs the last batch again. Every sink here gives that no f
 """
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.schemas import Schema, as_schema, from_rows
-from millrace.sources.storage import exists, join_path, subfolders, touch
+from millrace.schemas import Schema
 from millrace.sources.tables import read_table
+from millrace.streaming.batch_log import BatchLog
 
 OutputMode = Literal["append", "update", "complete"]
 
-BATCH_ID = "batch_id"
-
-_COMPLETE = "_COMPLETE"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
@@ -36,7 +32,8 @@ class Stream:
     ``files_per_batch`` limits a batch; without it a batch takes all that has arrived.
     ``state_partitions`` is the number of state stores of a new checkpoint, each of which is written
     in every batch; without it, the session's shuffle partitions. With ``catch_up_only`` the job
-    stops by itself once it has processed what was there at its start.
+    stops by itself once it has processed what was there at its start. A job that publishes batches
+    keeps twice ``batches_per_snapshot`` of them.
     """
 
     source: str
@@ -45,6 +42,7 @@ class Stream:
     files_per_batch: int | None = None
     state_partitions: int | None = None
     catch_up_only: bool = False
+    batches_per_snapshot: int = 20
 
     def watch(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The rows of the Parquet files that arrive in the source folder, which may start empty."""
@@ -58,24 +56,15 @@ class Stream:
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", self.output)
         return self._start(rows.sparkSession, writer)
 
-    def publish(self, totals: DataFrame, mode: OutputMode) -> StreamingQuery:
-        """Write what each batch emits to its own folder of the output.
-
-        That is every row in mode 'complete' (see `read_latest_batch`), and the changed rows in
-        mode 'update' (see `read_batches`). A replayed batch finds its folder, or overwrites it if
-        it is unfinished, and readers are never without a finished one.
-        """
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            folder = _batch_folder(self.output, batch_id)
-            if exists(batch.sparkSession, join_path(folder, _COMPLETE)):
-                # The state only advances if the batch is computed.
-                batch.write.format("noop").mode("overwrite").save()
-                return
-            batch.write.parquet(folder, mode="overwrite")
-            touch(batch.sparkSession, join_path(folder, _COMPLETE))
+    def publish(self, totals: DataFrame) -> StreamingQuery:
+        """Write all the totals after each batch; see `batch_log.read_latest_batch`."""
+        log = BatchLog(self.output, (), self.batches_per_snapshot)
+        return self.for_each_batch(totals, log.write, "complete")
 
-        return self.for_each_batch(totals, write, mode)
+    def publish_updates(self, totals: DataFrame, keys: Sequence[str]) -> StreamingQuery:
+        """Write only the keys that each batch has rows for; see `batch_log.read_latest_rows`."""
+        log = BatchLog(self.output, keys, self.batches_per_snapshot)
+        return self.for_each_batch(totals, log.write, "update")
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: OutputMode = "append"
@@ -105,36 +94,6 @@ def read_appended(spark: SparkSession, output: str, schema: Schema) -> DataFrame
     return read_table(spark, output, schema)
 
 
-def read_latest_batch(spark: SparkSession, output: str, schema: Schema) -> DataFrame:
-    """The rows of the last batch that `Stream.publish` has finished; none before the first."""
-    last = _last_finished_batch(spark, output)
-    if last is None:
-        return from_rows(spark, [], schema)
-    return read_table(spark, _batch_folder(output, last), schema)
-
-
-def read_batches(spark: SparkSession, output: str, schema: Schema) -> DataFrame:
-    """The rows of all the batches that `Stream.publish` has finished, with their ``batch_id``."""
-    schema = as_schema(f"{as_schema(schema).toDDL()}, {BATCH_ID} bigint")
-    last = _last_finished_batch(spark, output)
-    if last is None:
-        return from_rows(spark, [], schema)
-    return read_table(spark, output, schema).where(F.col(BATCH_ID) <= last)
-
-
-def _batch_folder(output: str, batch_id: int) -> str:
-    return join_path(output, f"{BATCH_ID}={batch_id}")
-
-
-def _last_finished_batch(spark: SparkSession, output: str) -> int | None:
-    prefix = f"{BATCH_ID}="
-    names = [name for name in subfolders(spark, output) if name.startswith(prefix)]
-    for batch_id in sorted((int(name.removeprefix(prefix)) for name in names), reverse=True):
-        if exists(spark, join_path(_batch_folder(output, batch_id), _COMPLETE)):
-            return batch_id
-    return None
-
-
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they only need to hold until then."""

@@ -5,8 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.stations import feeds
 from millrace.sources.tables import materialize
-from millrace.streaming.runner import Stream, read_latest_batch
+from millrace.streaming.batch_log import read_latest_rows
+from millrace.streaming.runner import Stream
 
+_KEY = ("station_id",)
 _AVAILABILITY = """
     station_id bigint, name string, capacity int, last_reported bigint, num_bikes_available int,
     num_docks_available int
@@ -16,16 +18,16 @@ _AVAILABILITY = """
 def start_availability(
     spark: SparkSession, stream: Stream, information: DataFrame
 ) -> StreamingQuery:
-    """Publish every station's latest reading after each batch of landed documents.
+    """After each batch of landed documents, publish the latest reading of the stations in it.
 
     The state is one reading per station and has no watermark, so no reading comes too late and a
     silent station stays. The ``information`` documents are parsed once, as the job starts.
     """
     details = materialize(feeds.station_details(information), "station-details")
     latest = feeds.latest_readings(stream.watch(spark, feeds.DOCUMENTS))
-    return stream.publish(feeds.availability(latest, details), "complete")
+    return stream.publish_updates(feeds.availability(latest, details), _KEY)
 
 
 def read_availability(spark: SparkSession, output: str) -> DataFrame:
-    """The availability that `start_availability` published last."""
-    return read_latest_batch(spark, output, _AVAILABILITY)
+    """Every station's availability, as `start_availability` published it last."""
+    return read_latest_rows(spark, output, _AVAILABILITY, _KEY).drop("n_updates")

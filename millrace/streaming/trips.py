@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.clock import labelled_month_start, month_start
-from millrace.operators.cleaning import greatest_per_key
 from millrace.operators.joins import broadcast_if_small
 from millrace.plans.taxi import trips as trip
 from millrace.plans.taxi.files import PUBLISHED_NAMES, TRIPS, standardized
 from millrace.plans.taxi.trips import DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 from millrace.plans.taxi.zones import with_zone_names
-from millrace.streaming import runner
+from millrace.streaming import batch_log, runner
 from millrace.streaming.runner import Stream
 from millrace.streaming.windows import tumbling_totals
 
@@ -45,26 +44,24 @@ def start_borough_totals(spark: SparkSession, stream: Stream, zones: DataFrame)
     paid = with_zone_names(_with_fare(_watch(spark, stream)), broadcast_if_small(zones))
     totals = paid.groupBy("borough").agg(*trip.trips_and_revenue())
     stream = replace(stream, state_partitions=stream.state_partitions or 1)
-    return stream.publish(totals, "complete")
+    return stream.publish(totals)
 
 
 def read_borough_totals(spark: SparkSession, output: str) -> DataFrame:
     """The totals that `start_borough_totals` published last."""
-    return runner.read_latest_batch(spark, output, f"borough string, {_TOTALS}")
+    return batch_log.read_latest_batch(spark, output, f"borough string, {_TOTALS}")
 
 
 def start_route_updates(spark: SparkSession, stream: Stream) -> StreamingQuery:
     """After each batch, publish the new totals of the routes that gained a trip with a fare."""
     totals = _with_fare(_watch(spark, stream)).groupBy(*_ROUTE).agg(*trip.trips_and_revenue())
-    return stream.publish(totals, "update")
+    return stream.publish_updates(totals, _ROUTE)
 
 
 def read_route_totals(spark: SparkSession, output: str) -> DataFrame:
     """Each route's last totals from `start_route_updates`, and its ``n_updates`` so far."""
     schema = f"{PICKUP_ZONE} bigint, {DROPOFF_ZONE} bigint, {_TOTALS}"
-    updates = runner.read_batches(spark, output, schema)
-    latest = greatest_per_key(updates, _ROUTE, by=[runner.BATCH_ID], count_as="n_updates")
-    return latest.drop(runner.BATCH_ID)
+    return batch_log.read_latest_rows(spark, output, schema, _ROUTE)
 
 
 def start_window_totals(

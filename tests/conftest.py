@@ -13,6 +13,11 @@ from tests.helpers import data_folder
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01, sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Its time zone has daylight saving, so that any dependence on the zone shows."""

@@ -70,12 +70,32 @@ def test_reconciling_says_which_side_has_each_key(table):
     assert rows(both) == [(1, True, False), (2, True, True), (3, False, True)]
 
 
-def test_an_upsert_updates_and_inserts_but_an_older_version_never_wins(table):
+def test_any_number_of_hot_keys_is_split(spark):
+    facts = spark.range(1_200 * 60).withColumn("key", F.col("id") % 1_200)
+    dimension = spark.range(1_200).toDF("key")
+    with settings(spark, NO_BROADCAST | NO_MERGING):
+        joined = joins.join_dimension(
+            facts, dimension, "key", max_broadcast_bytes=0, max_group_rows=5
+        )
+        placed = joined.select("key", F.spark_partition_id().alias("task")).toArrow()
+    tasks = placed.group_by("key").aggregate([("task", "count_distinct")])["task_count_distinct"]
+    assert len(tasks) == 1_200 and min(tasks.to_pylist()) > 1
+
+
+def test_small_changes_shuffle_no_stored_row(spark, table):
+    changes = table([(5, "new"), (-1, "new")], "id bigint, value string")
+    with settings(spark, NO_BROADCAST):
+        merged = joins.upsert(spark.range(100).withColumn("value", F.lit("old")), changes, ["id"])
+        assert "hashpartitioning" not in final_plan(merged)
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_an_upsert_updates_and_inserts_but_an_older_version_never_wins(table, limit):
     stored = [(1, "kept", 5, "x"), (2, "newer", 5, "x"), (3, "undated", None, "x")]
     target = table(stored, "k int, value string, version int, extra string")
     offered = [(2, "late", 4), (3, None, 1), (4, "new", 1)]
     changes = table(offered, "k int, value string, version int")
-    assert rows(joins.upsert(target, changes, ["k"], ["version"])) == [
+    assert rows(joins.upsert(target, changes, ["k"], ["version"], limit)) == [
         (1, "kept", 5, "x", False),
         (2, "newer", 5, "x", False),
         (3, None, 1, "x", False),

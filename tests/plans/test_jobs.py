@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from millrace import cli
+from millrace.ml.regression import NothingToLearnError
 from millrace.operators.cleaning import MissingColumnError
 from millrace.plans import catalog
 from millrace.plans.accidents import job as accidents
@@ -20,8 +21,10 @@ from millrace.plans.stations import job as stations
 from millrace.plans.steps import run_together
 from millrace.plans.taxi import duckdb_sql as taxi_sql
 from millrace.plans.taxi import job as taxi
-from millrace.plans.taxi.files import TRIPS, delivery_totals, read_trips
-from millrace.sources.csv_files import write_csv
+from millrace.plans.taxi.files import TRIPS, delivery_totals, read_period, read_trips
+from millrace.plans.taxi.profile import fare_anomalies
+from millrace.plans.taxi.trips import enrich
+from millrace.sources.csv_files import BrokenCsvError, write_csv
 from tests.awkward import trip, write_parquet
 from tests.helpers import assert_matches_sql, rows
 
@@ -102,6 +105,9 @@ def test_ratings_from_csv_to_reports_changes_and_recommendations(spark, source,
     outcomes = ratings.run_changes(spark, str(source / "changes"), output)
     assert rows(outcomes) == [("inserted", 1), ("kept", 50), ("updated", 1)]
 
+    profiles = ratings.run_user_profiles(spark, f"{output}/silver", output)
+    assert rows(profiles)[0] == (0, 2, date(1970, 1, 1), date(2018, 3, 2), 2, 2.75, 3.75, "Saga", 2)
+
     recommended = ratings.run_recommendations(spark, output).select("user_id", "movie_id")
     assert rows(recommended) == [(user, 2) for user in range(2, 50)]
 
@@ -154,6 +160,114 @@ def test_published_monthly_files_are_read_as_they_come(spark, source):
     ]
 
 
+def test_an_unclosed_quote_stops_every_csv_job_before_it_loses_rows(spark, source, output):
+    def broken(header: str, line: str, field: str) -> str:
+        return "\n".join([header, line, line.replace(field, f'"{field}'), *[line] * 998])
+
+    for name, lines in ACCIDENT_FILES.items():
+        (source / f"{name}.csv").write_text("\n".join(lines), "latin-1")
+    accident, deed = "1;7;1;2018;08:00;1;01;01001;2;Rue;;", "1,d,Maison,200000,100,,,Bourg,01,4,5"
+    (source / "accidents.csv").write_text(broken(ACCIDENT_FILES["accidents"][0], accident, "Rue"))
+    (source / "deeds.csv").write_text(broken(DEEDS_HEADER, deed, "Bourg"))
+    (source / "movies.csv").write_text(broken("movieId,title,genres", "1,Film,Saga", "Film"))
+    (source / "ratings.csv").write_text("userId,movieId,rating,timestamp")
+    jobs = [ratings.run, accidents.run, accidents.ingest, property_sales.run]
+    for job, name in zip(jobs, ["", "", "accidents.csv", "deeds.csv"]):
+        with pytest.raises(BrokenCsvError):
+            job(spark, str(source / name), output)
+
+
+def test_swapped_rating_columns_are_refused(spark, source, output):
+    (source / "ratings.csv").write_text("movieId,userId,rating,timestamp\n1,2,3.0,4")
+    (source / "movies.csv").write_text("movieId,title,genres\n1,Film,Saga")
+    with pytest.raises(Exception, match="ratings.csv"):
+        ratings.run(spark, str(source), output)
+
+
+def spoil(folder: Path) -> None:
+    """Make any read of the folder's rows fail."""
+    (folder / "spoiled.parquet").write_text("not Parquet")
+
+
+def test_one_department_is_reported_from_its_own_folder(spark, source, output):
+    lines = [f"1,d,Maison,{n}00000,100,2023-0{n}-05,,Bourg,01,4,5" for n in (2, 3)]
+    (source / "a.csv").write_text("\n".join([DEEDS_HEADER, *lines]))
+    older = [
+        DEEDS_HEADER.split(",")[-2:0:-1], "4,1,Ville,,2020-01-01,50,450000,Maison,d".split(",")
+    ]
+    (source / "b.csv").write_text("\n".join(map(",".join, older)))
+    cli.main(["property", str(source), output, "--by-department", "--optional-coordinates"])
+    spoil(Path(output, "silver", "sales", "code_departement=1"))
+    cli.main(["property-reports", f"{output}/silver/sales", output, "--department", "01"])
+    assert report_lines(output, "property_commune_ranking")[1:] == ["01,Bourg,2,2500.0,1"]
+    assert report_lines(output, "property_monthly_trend")[2] == "2023,3,1,3000.0,2000.0,50.0"
+
+
+def test_a_range_of_accident_years_is_reported_from_its_own_folders(spark, source, output):
+    for name, lines in ACCIDENT_FILES.items():
+        (source / f"{name}.csv").mkdir()
+        (source / f"{name}.csv" / "2018.csv").write_text("\n".join(lines), "latin-1")
+    wider = f"extra;{ACCIDENT_FILES['accidents'][0]}\nx;404;1;1;2019;;;75;;;;;"
+    (source / "accidents.csv" / "2019.csv").write_text(wider)
+    accidents.run(spark, str(source), output)
+    cli.main(["accident-reports", f"{output}/silver", output])
+    assert report_lines(output, "accidents_yearly_trend")[1:] == ["2018,2,2,", "2019,1,1,-50.0"]
+    spoil(Path(output, "silver", "accidents", "an=2019"))
+    cli.main(["accident-reports", f"{output}/silver", output, "--last-year", "2018"])
+    assert report_lines(output, "accident_department_ranking")[1:] == ["01,1,2,2,1", "2A,1,1,0,1"]
+
+
+def test_a_period_of_trips_is_reported_from_its_own_months(spark, source, output):
+    days = ["2024-01-30", "2024-01-31", "2024-02-29", "2024-03-01"]
+    write_parquet(
+        source / "trips" / "1.parquet", [trip(f"{d} 00:00", month=d[:7]) for d in days], TRIPS
+    )
+    (source / "zones.csv").write_text("id,borough,zone,service\n1,Harbour,Quay,Inner")
+    period = [f"{source}/zones.csv", output, "--start", "2024-01-31", "--end", "2024-03-01"]
+    for store, table, report in [
+        ("billed", "billed_trips", "period"), ("months", "trips", "reports")
+    ]:
+        cli.main([f"taxi-{store}", f"{source}/trips", output])
+        spoil(Path(output, "silver", table, "pickup_month=2024-03"))
+        cli.main([f"taxi-{report}", f"{output}/silver/{table}", *period])
+    assert [line[:10] for line in report_lines(output, "daily_trend")[1:]] == days[1:3]
+    assert report_lines(output, "top_trips")[1] == "1,1,Harbour,Quay,12.0,50.0"
+    assert report_lines(output, "taxi_top_routes")[1:] == ["1,1,2,Harbour,Quay,,,2"]
+    assert read_period(spark, f"{output}/silver/trips", None, datetime(2020, 1, 1)).isEmpty()
+
+
+def test_files_of_any_layout_load_unchanged_or_not_at_all(spark, source, output):
+    (source / "trips_2024-01.csv").write_text("total_amount,passenger_count\n1.0E7,2.0\n")
+    write_parquet(source / "trips [a]_2024-02.parquet", [(3,)], "passenger_count int")
+    write_parquet(
+        source / "trips_2024-03.parquet", [(5, 4.0)], "total_amount int, passenger_count double"
+    )
+    stored = taxi.run_history(spark, str(source), output)
+    expected = [("2024-01", 2, 1e7), ("2024-02", 3, None), ("2024-03", 4, 5.0)]
+    assert rows(stored.select("file_month", "passenger_count", "total_amount")) == expected
+
+    write_parquet(source / "trips_2024-04.parquet", [(1.5,)], "passenger_count double")
+    with pytest.raises(Exception, match="passenger_count .* bigint: 1.5"):
+        taxi.run_history(spark, str(source), output)
+
+
+def test_absurd_distances_and_fares_keep_their_rows(table):
+    sizes = [(2e12, 10.0), (1e12, 8.0467e9), (1.0, 1.60934e17), (1e300, 1e300)]
+    trips = table(
+        [(*trip()[:3], miles, *trip()[4:7], fare, *trip()[8:]) for miles, fare in sizes], TRIPS
+    )
+    fares = [row.fare_per_km for row in enrich(trips).collect()]
+    assert fares == [0.0, 0.01, pytest.approx(1e17), 0.62]
+    assert fare_anomalies(trips).count() == 0
+
+
+def test_a_model_of_no_trips_is_not_saved(spark, source, output):
+    write_parquet(source / "1.parquet", [trip(fare=0.0)], TRIPS)
+    with pytest.raises(NothingToLearnError):
+        taxi.run_tip_model(spark, str(source), output)
+    assert not Path(output).exists()
+
+
 def test_taxi_reports(spark, awkward_dir, source, output, caplog):
     trips, zones = f"{awkward_dir}/taxi_trips.parquet", str(source)
     write_csv(catalog.TAXI_ZONES.load(spark, awkward_dir), zones)

@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from millrace.operators.cleaning import MissingColumnError
 from millrace.schemas import from_rows
 from millrace.sources import csv_files
 from millrace.sources.csv_files import Dialect
+from tests import helpers
 from tests.helpers import rows
 
 TRICKY_TEXT = st.none() | st.text(alphabet='a é霧🎬,;"\\#\t\r\n', max_size=6)
@@ -33,17 +35,33 @@ def test_any_text_survives_a_report(spark, tmp_path_factory, texts):
 
 def test_a_report_is_one_ordered_file_and_replaces_the_last(spark, path):
     for size in (50, 3):
-        csv_files.write_growing_report(spark.range(size, numPartitions=4), path, [F.desc("id")])
+        csv_files.write_report(spark.range(size, numPartitions=4), path, [F.desc("id")])
     assert files_of(path) == [[["id"], ["2"], ["1"], ["0"]]]
 
 
-def test_a_report_beyond_one_file_is_ordered_across_files(spark, path):
-    numbers = spark.range(100)
-    report = csv_files.write_growing_report(numbers, path, [F.desc("id")], rows_per_file=30)
-    files, descending = files_of(path), list(range(99, -1, -1))
-    assert [records[0] for records in files] == [["id"]] * 4
-    assert [int(record[0]) for records in files for record in records[1:]] == descending
-    assert [row.id for row in report.collect()] == descending
+def test_large_files_are_split_even_beside_one_with_line_breaks(spark, tmp_path):
+    plain = [(n, f'5" disk, no. {n}') for n in range(5_000)]
+    with open(tmp_path / "plain.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "title"), *plain])
+    schema = "id int, title string"
+    with helpers.settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert csv_files.read_csv(spark, str(tmp_path), schema).rdd.getNumPartitions() > 5
+        (tmp_path / "breaks.csv").write_text('id,title\n-1,"a\n\n""b"",\nc"\n')
+        both = csv_files.read_csv(spark, str(tmp_path), schema, csv_files.WITH_LINE_BREAKS)
+        assert both.rdd.getNumPartitions() > 5
+        assert rows(both) == [(-1, 'a\n\n"b",\nc'), *plain]
+    with pytest.raises(csv_files.BrokenCsvError, match="breaks.csv.*line breaks"):
+        csv_files.read_csv(spark, str(tmp_path), schema)
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+@pytest.mark.parametrize("later", ["plain", '"quoted"', '"open too', '"a""b"'])
+def test_an_unclosed_quote_fails_the_read(spark, tmp_path, line_breaks, later):
+    # The broken line is made up for this test.
+    (tmp_path / "films.csv").write_text(f'id,title\n1,a\n2,"open\n3,b\n4,{later}\n5,c\n')
+    dialect = Dialect(line_breaks=line_breaks)
+    with pytest.raises(csv_files.BrokenCsvError, match="films.csv"):
+        csv_files.read_csv(spark, str(tmp_path), "id int, title string", dialect)
 
 
 def test_a_dialect_sets_separator_encoding_and_dates(spark, tmp_path):
@@ -70,13 +88,19 @@ def test_inferred_whole_numbers_have_64_bits(spark, tmp_path):
     assert rows(df) == [(1, 0.5, " a, b"), (2, None, None)]
 
 
-def test_columns_are_found_by_name_in_each_path_and_never_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("extra,code,n\nx,01,1\n")
-    (tmp_path / "b.csv").write_text("n,extra,code\n2,y,02\n")
-    paths, schema = [str(file) for file in tmp_path.iterdir()], "code string, n int"
-    assert rows(csv_files.read_csv_columns(spark, paths, schema)) == [("01", 1), ("02", 2)]
-    with pytest.raises(Exception, match=r"[ab]\.csv"):
-        csv_files.read_csv_columns(spark, str(tmp_path), schema).collect()
+def test_each_file_has_its_own_columns(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("extra,code,n\ncode,01,1\n")
+    (tmp_path / "b.csv").write_text('\ufeffN,extra,,extra,"code"\n2,y,,,02\n')
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"code\n03\n"))
+    (tmp_path / "d.csv").touch()
+    folder, schema = str(tmp_path), "code string, n int"
+    found = csv_files.read_csv_columns(spark, folder, schema, optional=["n"])
+    assert rows(found) == [("01", 1), ("02", 2), ("03", None)]
+    with pytest.raises(MissingColumnError, match="'n'"):
+        csv_files.read_csv_columns(spark, folder, schema)
+    (tmp_path / "e.csv").write_text("04,4\ncode,n\n")
+    with pytest.raises(MissingColumnError, match="e.csv"):
+        csv_files.read_csv_columns(spark, folder, schema, optional=["n"])
 
 
 def test_a_line_that_does_not_fit_is_flagged_and_loses_all_its_values(table):

@@ -1,10 +1,11 @@
-import shutil
+import itertools
 from pathlib import Path
 
 import pytest
 
 from millrace.operators.joins import upsert
-from millrace.sources import merge
+from millrace.sources import merge, storage
+from millrace.sources.merge import MergedTable
 from millrace.sources.tables import read_table, write_table
 from tests.helpers import rows
 
@@ -15,13 +16,17 @@ MERGED = [(1, "a", 2020), (2, "B", 2021), (3, "c", 2021), (4, "D", 2022)]
 
 
 @pytest.fixture
-def merge_rows(spark, table, path):
-    """Merges changes into a stored table, and gives the table's rows."""
+def stored(table, path) -> MergedTable:
     write_table(table(STORED, SCHEMA), path, partition_by=["year"])
+    return MergedTable(path, SCHEMA, "year")
 
-    def run(changes):
-        changes = table(changes, SCHEMA)
-        merge.merge_into(path, SCHEMA, "year", changes, lambda old, new: upsert(old, new, ["id"]))
+
+@pytest.fixture
+def merge_rows(spark, table, path, stored):
+    """Merges changes into the stored table, and gives the rows that any Parquet reader finds."""
+
+    def run(changes, target=stored):
+        target.merge(table(changes, SCHEMA), lambda old, new: upsert(old, new, ["id"]))
         return rows(read_table(spark, path, SCHEMA))
 
     return run
@@ -31,29 +36,29 @@ def test_only_folders_with_a_change_are_rewritten(merge_rows, path):
     untouched = set(Path(path).glob("year=2020/*"))
     assert merge_rows(CHANGES) == merge_rows(CHANGES) == merge_rows([]) == MERGED
     assert set(Path(path).glob("year=2020/*")) == untouched
-    assert list(Path(path).glob("_journal/*")) == []
 
 
-def test_a_stop_that_took_a_folder_with_it_loses_no_rows(merge_rows, path, monkeypatch):
-    def stop_between_delete_and_rename(*_):
-        shutil.rmtree(Path(path, "year=2021"))
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merge, "_publish", stop_between_delete_and_rename)
+def test_a_run_keeps_what_others_wrote_and_none_of_its_own_old_versions(merge_rows, path):
+    original = {file.name for file in Path(path).glob("year=2021/*.parquet")}
+    for _ in range(3):
         merge_rows(CHANGES)
-    assert merge_rows(CHANGES) == MERGED
+    assert {file.name for file in Path(path).glob("_*/**/*.parquet")} == original
 
-    # The old journal is published only once, or it would undo this later change.
-    merge_rows([(3, "C", 2021)])
-    assert (3, "C", 2021) in merge_rows([])
 
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_at_any_rename_hides_no_row(spark, merge_rows, path, monkeypatch, renames):
+    count = itertools.count()
 
-def test_an_unfinished_journal_is_never_published(merge_rows, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+    def move_or_stop(*arguments):
+        if next(count) == renames:
+            raise InterruptedError
+        storage.move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merge, "touch", stop)
+        patch.setattr(merge, "move", move_or_stop)
         merge_rows(CHANGES)
-    assert merge_rows([]) == STORED
+    restarted, expected = MergedTable(path, SCHEMA, "year"), MERGED if renames else STORED
+    assert rows(restarted.read(spark)) == expected
+    assert rows(restarted.read_partition(spark, 2021)) == expected[1:3]
+    assert merge_rows([], restarted) == expected
+    assert merge_rows(CHANGES, restarted) == MERGED

@@ -29,6 +29,11 @@ def test_a_bad_field_or_element_costs_only_itself_and_a_bad_document_everything(
         '{"a": {"b": {"id": 5}}}',
         "",
         None,
+        '{"a": {"b": [{"id": 6}]}},"ttl":60',
+        '{"a": {"b": [{"id": 7}]}},"closed":true} junk',
+        '{"a": {"b": [{"id": 8, "n": "x"}]}}, {}',
+        '{}],"parts":[{},{"a": {"b": [{"id": 9}]}}',
+        '{"ttl": 1, "ttl": 2, "a": {"b": [{"id": 10, "n": "x"}, {"id": 11}]}} ',
     ]
     df = table(enumerate(documents), "document int, text string")
     assert rows(json_files.explode_entries(df, "text", "a.b", "id bigint, n int")) == [
@@ -36,6 +41,8 @@ def test_a_bad_field_or_element_costs_only_itself_and_a_bad_document_everything(
         (0, 1, None, 6),
         (1, 0, None, None),
         (1, 1, 2, None),
+        (11, 0, 10, None),
+        (11, 1, 11, None),
     ]
 
 
@@ -44,6 +51,12 @@ def test_text_lines_are_neither_quoted_nor_trimmed(table, path):
     assert rows(text_files.write_lines(table(values, "line string"), "line", path)) == values
 
 
+def test_a_first_line_may_start_like_a_byte_order_mark(table, path):
+    values = [("\ufeffa 1",), ("\ufeffb 1",)]
+    lines = table(values, "line string").coalesce(1)
+    assert rows(text_files.write_lines(lines, "line", path)) == values
+
+
 @pytest.fixture
 def database(spark):
     """Derby, which comes with Spark, inside this process and without a log file."""
@@ -72,12 +85,17 @@ def test_naming_a_view_again_replaces_it(spark):
     assert views.list_views(spark).count("numbers") == 1
 
 
-def session_without_folder(master: str) -> SimpleNamespace:
+@pytest.mark.parametrize(
+    ("master", "named", "expected"),
+    [
+        ("local[2]", "/named", "/named"),
+        ("local[2]", None, "/local"),
+        ("local-cluster[2,1,1024]", None, "/warehouse/millrace-work"),
+        ("yarn", None, "/warehouse/millrace-work"),
+    ],
+)
+def test_only_a_single_machine_may_use_a_local_folder(monkeypatch, master, named, expected):
+    monkeypatch.setenv(storage.LOCAL_WORK_DIR_VARIABLE, "/local")
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={}, sparkContext=context)
-
-
-def test_only_a_single_machine_may_use_a_temporary_folder():
-    assert Path(storage.shared_root(session_without_folder("local[2]"))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_root(session_without_folder("yarn"))
+    conf = {"spark.checkpoint.dir": named, "spark.sql.warehouse.dir": "/warehouse"}
+    assert storage.shared_root(SimpleNamespace(conf=conf, sparkContext=context)) == expected

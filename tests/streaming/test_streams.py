@@ -1,5 +1,7 @@
 """Each stream is stopped and resumed between deliveries, and made to replay a batch."""
 
+import json
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -13,7 +15,7 @@ from millrace.plans.stations.feeds import DOCUMENTS
 from millrace.plans.taxi import duckdb_sql as taxi_sql
 from millrace.plans.taxi.files import TRIPS
 from millrace.plans.taxi.zones import borough_revenue
-from millrace.streaming import ratings, runner, stations, trips
+from millrace.streaming import batch_log, ratings, stations, trips
 from millrace.streaming.runner import Stream, drain
 from tests import awkward
 from tests.awkward import trip, write_parquet
@@ -134,7 +136,34 @@ def test_an_older_change_in_a_later_batch_never_wins(spark, table, stream):
 
 def test_readers_skip_a_batch_that_is_still_being_written(spark, stream):
     land(stream, [(1,)], "n int")
-    drain(stream.publish(stream.watch(spark, "n int"), "append"))
+    drain(stream.publish_updates(stream.watch(spark, "n int"), ["n"]))
     write_parquet(Path(stream.output, "batch_id=1", "part.parquet"), [(2,)], "n int")
-    assert rows(runner.read_latest_batch(spark, stream.output, "n int")) == [(1,)]
-    assert rows(runner.read_batches(spark, stream.output, "n int")) == [(1, 0)]
+    assert rows(batch_log.read_latest_batch(spark, stream.output, "n int")) == [(1,)]
+    assert rows(batch_log.read_latest_rows(spark, stream.output, "n int", ["n"])) == [(1, 1)]
+
+
+def test_a_long_stream_keeps_and_reads_only_its_last_batches(spark, stream):
+    stream = replace(stream, batches_per_snapshot=2, state_partitions=1)
+    for zones in ([1, 2], [1] * 7):
+        for zone in zones:
+            land(stream, [trip(zone=zone)])
+        drain(trips.start_route_updates(spark, stream))
+        forget_last_commit(stream)
+
+    totals = trips.read_route_totals(spark, stream.output)
+    assert rows(totals) == [(1, 2, 8, 96.0, 8), (2, 2, 1, 12.0, 1)]
+    read = {file.partition("/output/")[2].rpartition("/")[0] for file in totals.inputFiles()}
+    assert read == {"_snapshots/batch_id=7", "batch_id=8"}
+    kept = sorted(int(folder.name[-1]) for folder in Path(stream.output).glob("batch_id=*"))
+    assert kept == [0, 1, 5, 6, 7, 8]
+
+
+def test_a_batch_writes_only_its_own_stations(spark, table, stream):
+    for poll, listed in enumerate([(1, 2, 3), (2,)]):
+        entries = [{"station_id": station, "last_reported": poll} for station in listed]
+        payload = json.dumps({"data": {"stations": entries}})
+        land(stream, [(poll, "station_status", None, payload)], DOCUMENTS)
+        drain(stations.start_availability(spark, stream, table([], DOCUMENTS)))
+    assert rows(spark.read.parquet(f"{stream.output}/batch_id=1").select("station_id")) == [(2,)]
+    current = stations.read_availability(spark, stream.output)
+    assert rows(current.select("station_id", "last_reported")) == [(1, 0), (2, 1), (3, 0)]
