@@ -42,8 +42,8 @@ def write_tokens(
 
     A null or empty text is the end id alone, and a very long one gets a chunk of its own. Bytes
     that are not UTF-8 count as U+FFFD. Every row is written, also a repeated one. Null ids come
-    last, and equal ids are ordered by their text. An empty table gives a readable folder without
-    chunks. Other columns are ignored.
+    last, and equal ids are ordered by a hash of their text. An empty table gives a readable folder
+    without chunks. Other columns are ignored.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
@@ -65,7 +65,7 @@ def write_tokens(
         F.spark_partition_id().alias("origin"),
     )
     (
-        rows.orderBy(F.asc_nulls_last("doc_id"), "text", "origin")
+        rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
         .select("doc_id", "text", F.spark_partition_id().alias("part"))
         .mapInArrow(chunks, CHUNKS)
         .write.option("parquet.block.row.count.limit", _ROW_GROUP_CHUNKS)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
@@ -81,7 +82,8 @@ def test_generated_documents(spark):
 
 
 def test_odd_rows_across_many_files(spark, table, path):
-    ordered = [(-3, None), (1, ""), (2, "a"), (2, "b"), (2, "b"), (3, prose(0, 90_000))]
+    tied = sorted("abb", key=lambda text: xxhash.xxh64_intdigest(text.encode(), 42) ^ 2**63)
+    ordered = [(-3, None), (1, ""), *((2, text) for text in tied), (3, prose(0, 90_000))]
     ordered += [(n, prose(n, 30)) for n in range(10, 60)] + [(None, "no id")]
     docs = table([(*row, "x", 1) for row in reversed(ordered)], f"{DOCS}, part string, origin int")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
