@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,8 @@ TOKEN_ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _MAX_REMEMBERED_WORDS = 1_000_000
-_CALL_BYTES = 2**17
+_CALL_BYTES = 2**15
+_JOINED_WORDS = 100
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -52,15 +54,18 @@ class TextEncoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._ids([text or ""]) for text in texts.to_pylist()]
-        return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
+        strings = texts.cast(pa.string()).fill_null("").to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(lists), TOKEN_ID), bounds_of(list(map(len, lists)))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _MAX_REMEMBERED_WORDS:
             self._forget()
         data, text_bounds = text_bytes(texts)
-        cuts = _word_bounds(data, text_bounds)
-        known = len(self._words)
+        is_cut = _sure_cuts(data, text_bounds)
+        is_cut[text_bounds] = True
+        cuts, known = np.flatnonzero(is_cut), len(self._words)
         numbered = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
         self._learn(numbered.dictionary[known:])
         self._words, words = numbered.dictionary, numbered.indices.to_numpy()[known:]
@@ -70,21 +75,21 @@ class TextEncoder:
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
     def _learn(self, words: pa.Array) -> None:
-        """Encode new words. A word's ids end where the tokens' sizes add up to its bytes."""
-        strings = words.cast(pa.string())
-        parts = [self._ids(strings[part].to_pylist()) for part in text_portions(words, _CALL_BYTES)]
+        """Encode new words. A word's ids end where the tokens' sizes add up to its bytes.
+
+        The library is faster on longer strings, so words stay joined where it will cut anyway.
+        """
+        data, bounds = text_bytes(words)
+        is_parted = ~_sure_cuts(data, bounds)[bounds]
+        is_parted[::_JOINED_WORDS] = True
+        phrases = binary_array(data, bounds[is_parted])
+        parts = [self._whole(phrases[part])[0] for part in text_portions(phrases, _CALL_BYTES)]
         if parts:
             ids = np.concatenate(parts)
-            ends = np.searchsorted(bounds_of(self._token_sizes[ids]), text_bytes(words)[1][1:])
+            ends = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds[1:])
             self._id_bounds = np.concatenate([self._id_bounds, len(self._word_ids) + ends])
             self._word_ids = np.concatenate([self._word_ids, ids])
 
-    def _ids(self, pieces: list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [pieces], is_pretokenized=True, add_special_tokens=False
-        )
-        return np.array(encoding.ids, TOKEN_ID)
-
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._word_ids, self._id_bounds = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
@@ -99,10 +104,10 @@ _ALPHANUMERIC = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalnum
 _STARTS_WORD = ~_byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3<")
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places where the byte-level pattern always splits, and either side splits alike alone.
+def _sure_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Marks where the byte-level pattern always splits, and either side splits alike alone.
 
-    They lie before the last space or line feed ahead of a word, and between a letter or digit and
+    That is before the last space or line feed ahead of a word, and between a letter or digit and
     a full stop or comma.
     """
     cuts = np.zeros(len(data) + 1, bool)
@@ -111,12 +116,11 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cuts[text_bounds - 1] = False  # The word ahead belongs to the next text.
     stops = np.flatnonzero((right == ord(".")) | (right == ord(",")))
     cuts[stops[_ALPHANUMERIC[left[stops]]] + 1] = True
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
+    return cuts
 
 
 def _token_sizes(config: dict) -> np.ndarray | None:
-    """The bytes of text that each id stands for, if `_word_bounds` holds for this tokenizer."""
+    """The bytes of text that each id stands for, if `_sure_cuts` holds for this tokenizer."""
     splitter, model, added = config["pre_tokenizer"] or {}, config["model"], config["added_tokens"]
     is_plain = (
         (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
