@@ -1,142 +1,79 @@
 """Approximate nearest neighbours by cosine, with forests of random-projection trees.
 
-The vectors are dealt by hash into shards of bounded size, and each shard grows a forest. A tree
-halves its vectors again and again at the median of a random direction. A query searches all trees
-of a forest through one priority queue, which always opens the most promising branch of any tree,
-and the vectors in the leaves that it reaches are ranked by their exact cosine.
-
-How many leaves a query opens is measured for each forest against a brute-force search, so clustered
-vectors are searched quickly and unstructured ones still reach the wanted recall. Queries visit the
-shards in blocks: a task holds one shard and one block, whatever the size of either table.
+One tree, grown on a sample, cuts the space into regions. A region's vectors form a shard of bounded
+size, or several if it is crowded, and each shard grows a `Forest`. A query travels to its nearest
+regions, searches all trees of each forest through one priority queue, and ranks the vectors in the
+leaves that it reaches by their exact cosine. A task holds one shard and one block of queries.
+
+How many regions and leaves a query visits is measured against a brute-force search, so clustered
+vectors are searched quickly, and unstructured ones still reach the wanted recall.
 """
 
-import heapq
 import itertools
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.vectors import cosines, has_direction, matrix, unit
+from millrace.llm.projection_forest import FOREST, Forest
+from millrace.llm.vectors import DOUBT, cosines, draw_sample, has_direction, matrix, unit
+from millrace.schemas import from_rows
 from millrace.sources.tables import materialize
 
-_ARRAYS = {"ids": "<i8", "vectors": "<f8", "normals": "<f8", "medians": "<f8", "members": "<i4"}
-_FORESTS = "shard bigint, trees bigint, leaf_budget bigint, recall double, " + ", ".join(
-    f"{name} binary" for name in _ARRAYS
+log = logging.getLogger(__name__)
+
+_SHARDS = (
+    f"region bigint, piece bigint, ids binary, vectors binary, {FOREST}, "
+    "efforts array<struct<trial: bigint, leaves: bigint>>"
 )
+_EFFORTS = pa.list_(pa.struct({"trial": pa.int64(), "leaves": pa.int64()}))
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND_COLUMNS = "query_id bigint, vec_id bigint, score double"
+_MIN_SAMPLE_PER_REGION = 8
 
 
-@dataclass(frozen=True)
-class _Forest:
-    """The trees of one shard. Node n has the children 2n and 2n + 1, and the root is node 1.
-
-    ``members`` lists each tree's vectors so that those below any node are consecutive.
-    """
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    normals: np.ndarray
-    medians: np.ndarray
-    members: np.ndarray
-    leaf_budget: int = 0
-    recall: float = 1.0
+class _Candidates:
+    """Some vectors with their ids, ready to be ranked exactly."""
 
-    @classmethod
-    def grow(cls, ids, vectors, trees: int, leaf_size: int, random: np.random.Generator):
-        size, directions = len(ids), unit(vectors)
-        leaves = 1 << (math.ceil(size / leaf_size) - 1).bit_length()
-        normals = unit(random.standard_normal((trees, leaves, vectors.shape[1])))
-        medians, members = np.zeros((trees, leaves)), np.tile(np.arange(size), (trees, 1))
-        for tree, node in itertools.product(range(trees), range(1, leaves)):
-            below = _span(node, size)
-            heights = directions[members[tree, below]] @ normals[tree, node]
-            order = np.argsort(heights, kind="stable")
-            members[tree, below] = members[tree, below][order]
-            middle = _span(2 * node, size).stop - below.start
-            medians[tree, node] = heights[order[max(middle - 1, 0) : middle + 1]].mean()
-        return cls(ids, vectors, normals, medians, members)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids, self.vectors, self.directions = ids, vectors, unit(vectors)
 
     @classmethod
-    def from_row(cls, row: pa.Table) -> "_Forest":
-        flat = {name: np.frombuffer(row[name][0].as_py(), kind) for name, kind in _ARRAYS.items()}
-        trees, vectors = row["trees"][0].as_py(), flat["vectors"].reshape(len(flat["ids"]), -1)
-        return cls(
-            flat["ids"],
-            vectors,
-            flat["normals"].reshape(trees, -1, vectors.shape[1]),
-            flat["medians"].reshape(trees, -1),
-            flat["members"].reshape(trees, -1),
-            row["leaf_budget"][0].as_py(),
-        )
-
-    def to_row(self, shard: int) -> pa.Table:
-        row = {"shard": shard, "trees": len(self.members)}
-        row |= {"leaf_budget": self.leaf_budget, "recall": self.recall}
-        row |= {name: getattr(self, name).astype(kind).tobytes() for name, kind in _ARRAYS.items()}
-        return pa.Table.from_pylist([row])
-
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of the leaves of all trees, by the squared margins crossed to reach them."""
-        direction, (trees, first_leaf) = unit(query), self.medians.shape
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < first_leaf:
-                margin = float(self.normals[tree, node].dot(direction) - self.medians[tree, node])
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self.members[tree, _span(node, len(self.ids))]
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """`rerank` the budget's worth of leaves, and more for as long as that finds too few."""
-        leaves, seen = self.leaves(query), np.zeros(len(self.ids), bool)
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        while len(best) < k and (opened := list(itertools.islice(leaves, self.leaf_budget))):
-            seen[np.concatenate(opened)] = True
-            best, scores = self.rerank(query_id, query, np.flatnonzero(seen), k)
-        return best, scores
-
-    def rerank(self, query_id, query, candidates: np.ndarray, k: int):
-        """The k nearest candidates that have different ids, other than the query's, and scores."""
-        candidates = candidates[self.ids[candidates] != query_id]
-        scores = cosines(self.vectors[candidates], query)
-        best = {}
-        for place in np.lexsort((self.ids[candidates], -scores)):
-            best.setdefault(self.ids[candidates[place]], place)
+    def of(cls, rows: pa.Table | pa.RecordBatch, width: int) -> "_Candidates":
+        return cls(rows["id"].to_numpy(), matrix(rows["vector"], width))
+
+    def nearest(self, query_id: int, query: np.ndarray, among: np.ndarray, k: int) -> list[dict]:
+        """The k nearest different ids, other than the query's, among the marked vectors."""
+        rows = np.flatnonzero(among & (self.ids != query_id))
+        rough = self.directions[rows] @ unit(query)
+        leaders = np.argpartition(-rough, k)[:k] if len(rows) > k else []
+        if len(set(self.ids[rows[leaders]])) == k:
+            rows = rows[rough >= rough[leaders].min() - DOUBT]
+        ids, scores, best = self.ids[rows], cosines(self.vectors[rows], query), {}
+        for place in np.lexsort((ids, -scores)):
+            best.setdefault(ids[place], scores[place])
             if len(best) == k:
                 break
-        places = np.fromiter(best.values(), np.int64)
-        return candidates[places], scores[places]
-
-    def calibrated(self, trials: np.ndarray, k: int, target_recall: float) -> "_Forest":
-        """With the budget at which these members find that share of their true neighbours."""
-        needed, everyone = [], np.arange(len(self.ids))
-        for trial in trials:
-            nearest, _ = self.rerank(self.ids[trial], self.vectors[trial], everyone, k)
-            missing = set(nearest.tolist())
-            for opened, leaf in enumerate(self.leaves(self.vectors[trial]), 1):
-                found = missing.intersection(leaf.tolist())
-                needed += [opened] * len(found)
-                missing -= found
-                if not missing:
-                    break
-        needed = np.array(needed or [1])
-        budget = max(len(self.members), int(np.quantile(needed, target_recall, method="higher")))
-        return replace(self, leaf_budget=budget, recall=float(np.mean(needed <= budget)))
+        return [dict(zip(_FOUND.names, (query_id, *entry))) for entry in best.items()]
 
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """Stored forests, one row per shard, each with its ``leaf_budget`` and measured ``recall``."""
+    """The stored shards, what leads a query to them, and the ``recall`` that was measured."""
 
-    forests: DataFrame
-    shards: int
+    shards: DataFrame
     k: int
+    router: Forest | None = None
+    region_rows: np.ndarray | None = None
+    region_pieces: np.ndarray | None = None
+    region_budget: int = 1
+    leaf_budget: int = 1
+    recall: float = 1.0
 
     def search(
         self,
@@ -144,7 +81,7 @@ class ForestIndex:
         vec_id: str = "vec_id",
         vector: str = "embedding",
         *,
-        block_rows: int = 1_024,
+        block_rows: int = 2_048,
     ) -> DataFrame:
         """Each query's k nearest vectors found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -152,32 +89,47 @@ class ForestIndex:
         id, and finds all others if there are at most k. Queries are cleaned as in `build_index`,
         and those that share an id share one list. Either table may be empty.
         """
-        k, asked = self.k, materialize(_distinct_vectors(queries, vec_id, vector), "queries")
-        count, width = asked.select(F.count("*"), F.max(F.size("vector"))).first()
-        blocks = max(1, math.ceil(count / block_rows))
-
-        def search_block(stored: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(stored) or not len(block):
-                return _FOUND.empty_table()
-            forest, found = _widened(_Forest.from_row(stored), width), []
-            vectors = matrix(block["vector"], forest.vectors.shape[1])
-            for query_id, query in zip(block["id"].to_pylist(), vectors):
-                best, scores = forest.search(query_id, query, k)
-                found.append((np.full(len(best), query_id), forest.ids[best], scores))
-            return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
-
-        forests = self.forests.withColumn("block", _each_below(blocks))
-        asked = asked.withColumns({"block": _dealt(blocks), "shard": _each_below(self.shards)})
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            forests.groupBy("shard", "block")
-            .cogroup(asked.groupBy("shard", "block"))
-            .applyInArrow(search_block, "query_id bigint, vec_id bigint, score double")
-            .groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+        spark, k, leaf_budget = queries.sparkSession, self.k, self.leaf_budget
+        if self.router is None:
+            return _best(from_rows(spark, [], _FOUND_COLUMNS), k)
+        asked = _distinct_vectors(queries, vec_id, vector).withColumn("region", self._itinerary())
+        visits = materialize(asked, "queries").withColumn("region", F.explode("region"))
+        # There are at most as many regions as the sample has rows.
+        sizes = [
+            (region, int(self.region_pieces[region]), math.ceil(count / block_rows))
+            for region, count in visits.groupBy("region").count().collect()
+        ]
+        sizes = F.broadcast(from_rows(spark, sizes, "region bigint, pieces bigint, blocks bigint"))
+
+        def search_block(shard: pa.Table, block: pa.Table) -> pa.Table:
+            found = _search_shard(shard, block, k, leaf_budget) if len(shard) and len(block) else ()
+            return pa.Table.from_pylist(list(found), _FOUND)
+
+        task = ("region", "piece", "block")
+        shards = self.shards.join(sizes, "region").withColumn("block", _each_below("blocks"))
+        visits = visits.join(sizes, "region").withColumn("block", _dealt(F.col("blocks")))
+        visits = visits.withColumn("piece", _each_below("pieces")).select(*task, "id", "vector")
+        paired = shards.groupBy(*task).cogroup(visits.groupBy(*task))
+        return _best(paired.applyInArrow(search_block, _FOUND_COLUMNS), k)
+
+    def _itinerary(self) -> Column:
+        """The regions that a query visits: the budget, and more while they hold too few rows."""
+        router, region_rows, budget, k = self.router, self.region_rows, self.region_budget, self.k
+
+        def regions(direction: np.ndarray) -> list[int]:
+            chosen = []
+            for place, (_, region) in enumerate(router.leaves(direction)):
+                if place >= budget and region_rows[chosen].sum() > k:
+                    break
+                chosen += [region] * bool(region_rows[region])
+            return chosen
+
+        @F.arrow_udf("array<bigint>")
+        def itinerary(vectors: pa.Array) -> pa.Array:
+            directions = unit(matrix(vectors, router.normals.shape[2]))
+            return pa.array(map(regions, directions), pa.list_(pa.int64()))
+
+        return itinerary("vector")
 
 
 def build_index(
@@ -187,37 +139,60 @@ def build_index(
     vector: str = "embedding",
     *,
     target_recall: float = 0.97,
-    trials: int = 100,
+    trials: int = 256,
     trees: int = 16,
     leaf_size: int = 64,
     shard_components: int = 2**20,
+    sample_components: int = 2**21,
     seed: int = 0,
 ) -> ForestIndex:
     """Index every vector for searches of k neighbours.
 
-    A shard holds about ``shard_components`` numbers. Its leaf budget is set so that ``trials`` of
-    its vectors find ``target_recall`` of the neighbours that brute force gives them.
+    The regions are drawn from as many vectors as have ``sample_components`` numbers in all, and a
+    shard holds about ``shard_components``. The budgets of a search are set so that ``trials``
+    sample vectors find ``target_recall`` of the neighbours that brute force gives them.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite component,
     take no part. Repeated rows count once, and an id with several vectors is as near as its
     nearest. A shorter vector counts as filled up with zeros. Other columns are ignored.
     """
+    spark = vectors.sparkSession
     rows = materialize(_distinct_vectors(vectors, vec_id, vector), "vectors")
-    count, width = rows.select(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-    shards = max(1, math.ceil(count * width / shard_components))
+    count, width = rows.select(F.count("*"), F.max(F.size("vector"))).first()
+    if not count:
+        return ForestIndex(from_rows(spark, [], _SHARDS), k)
+    drawn = draw_sample(rows, count, math.ceil(sample_components / width), seed)
+    shard_rows = math.ceil(shard_components / width)
+    per_region = max(_MIN_SAMPLE_PER_REGION, math.ceil(len(drawn) * shard_rows / count))
+    sample, testers = _Candidates.of(drawn, width), _Candidates.of(drawn[:trials], width)
+    router = Forest.grow(sample.directions, 1, per_region, np.random.default_rng(seed))
+    truth = _brute_force(rows, testers, k)
+
+    @F.arrow_udf("bigint")
+    def region_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(router.own_leaves(unit(matrix(vectors, width))))
 
     def grow(members: pa.Table) -> pa.Table:
-        shard = members["shard"][0].as_py()
-        ids, points = members["id"].to_numpy(), matrix(members["vector"], width)
-        order = np.lexsort((members["hash"].to_numpy(), ids))
-        random = np.random.default_rng([seed, shard])
-        forest = _Forest.grow(ids[order], points[order], trees, leaf_size, random)
-        sample = random.permutation(len(ids))[:trials]
-        return forest.calibrated(sample, k, target_recall).to_row(shard)
-
-    dealt = rows.withColumns({"shard": _dealt(shards), "hash": F.xxhash64("vector")})
-    forests = dealt.groupBy("shard").applyInArrow(grow, _FORESTS)
-    return ForestIndex(materialize(forests, "forests"), shards, k)
+        key = {name: members[name][0].as_py() for name in ("region", "piece")}
+        held = _Candidates.of(members.sort_by([("id", "ascending"), ("hash", "ascending")]), width)
+        random = np.random.default_rng([seed, *key.values()])
+        forest = Forest.grow(held.directions, trees, leaf_size, random)
+        row = key | {"ids": held.ids.tobytes(), "vectors": held.vectors.tobytes()} | forest.to_row()
+        efforts = pa.array([list(_efforts(forest, held.ids, testers, truth))], _EFFORTS)
+        return pa.Table.from_pylist([row]).append_column("efforts", efforts)
+
+    placed = rows.withColumns({"region": region_of("vector"), "hash": F.xxhash64("vector")})
+    region_rows = np.zeros(router.medians.shape[1], np.int64)
+    for region, size in placed.groupBy("region").count().collect():
+        region_rows[region] = size
+    pieces = np.rint(region_rows / shard_rows).clip(1).astype(np.int64)
+    listed = F.broadcast(from_rows(spark, enumerate(pieces), "region bigint, pieces bigint"))
+    dealt = placed.join(listed, "region").withColumn("piece", _dealt(F.col("pieces")))
+    shards = materialize(dealt.groupBy("region", "piece").applyInArrow(grow, _SHARDS), "forests")
+
+    budgets = _budgets(shards, router, testers, target_recall, min_leaves=trees)
+    log.info("a query visits %d regions and %d leaves a shard, for a recall of %.3f", *budgets)
+    return ForestIndex(shards.drop("efforts"), k, router, region_rows, pieces, *budgets)
 
 
 def _distinct_vectors(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -225,22 +200,77 @@ def _distinct_vectors(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & has_direction("vector")).distinct()
 
 
-def _dealt(groups: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), F.lit(groups))
-
-
-def _each_below(end: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(end - 1)))
-
-
-def _span(node: int, size: int) -> slice:
-    """Where the members below a node stand in their tree's list."""
-    level = 1 << node.bit_length() - 1
-    return slice((node - level) * size // level, (node - level + 1) * size // level)
-
-
-def _widened(forest: _Forest, width: int) -> _Forest:
-    """The forest with zeros for the components that only the queries have."""
-    more = (0, max(0, width - forest.vectors.shape[1]))
-    normals = np.pad(forest.normals, [(0, 0), (0, 0), more])
-    return replace(forest, vectors=np.pad(forest.vectors, [(0, 0), more]), normals=normals)
+def _dealt(groups: Column) -> Column:
+    return F.pmod(F.hash("id", "vector"), groups)
+
+
+def _each_below(end: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(end) - 1))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
+
+
+def _brute_force(rows: DataFrame, testers: _Candidates, k: int) -> list[list[int]]:
+    """The ids of each tester's true neighbours, from one pass over all rows."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = _Candidates.of(batch, testers.vectors.shape[1])
+            everyone = np.ones(len(batch), bool)
+            lists = (held.nearest(*each, everyone, k) for each in zip(testers.ids, testers.vectors))
+            yield pa.RecordBatch.from_pylist(list(itertools.chain(*lists)), _FOUND)
+
+    best = _best(rows.mapInArrow(nearest, _FOUND_COLUMNS), k)
+    lists = dict(best.groupBy("query_id").agg(F.collect_list("vec_id")).collect())
+    return [lists.get(query_id, []) for query_id in testers.ids.tolist()]
+
+
+def _efforts(
+    forest: Forest, ids: np.ndarray, testers: _Candidates, truth: list[list[int]]
+) -> Iterator[tuple[int, int]]:
+    """For each true neighbour in a shard, its tester and the leaves that it takes to find it."""
+    present = set(ids.tolist())
+    for trial, neighbours in enumerate(truth):
+        missing = present.intersection(neighbours)
+        leaves = enumerate(forest.leaves(testers.directions[trial]), 1)
+        while missing:
+            opened, leaf = next(leaves)
+            found = missing.intersection(ids[forest.members_of(*leaf)].tolist())
+            yield from [(trial, opened)] * len(found)
+            missing -= found
+
+
+def _budgets(
+    shards: DataFrame, router: Forest, testers: _Candidates, target_recall: float, min_leaves: int
+) -> tuple[int, int, float]:
+    """The regions and leaves that each lose at most half of what may be lost, and the recall."""
+    needs = []
+    for region, trial, leaves in shards.select("region", F.inline("efforts")).collect():
+        visited = enumerate(router.leaves(testers.directions[trial]), 1)
+        needs.append((next(place for place, leaf in visited if leaf == (0, region)), leaves))
+    needs = np.array(needs or [(1, 1)])
+    enough = np.quantile(needs, (1 + target_recall) / 2, axis=0, method="higher")
+    enough = enough.clip([1, min_leaves])
+    return *enough.tolist(), float((needs <= enough).all(axis=1).mean())
+
+
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, leaf_budget: int) -> Iterator[dict]:
+    """Each query opens the budget's worth of leaves, and more for as long as it finds too few."""
+    forest, ids = Forest.from_row(shard), np.frombuffer(shard["ids"][0].as_py(), np.int64)
+    stored = np.frombuffer(shard["vectors"][0].as_py()).reshape(len(ids), -1)
+    queries = matrix(block["vector"], stored.shape[1])
+    held = _Candidates(ids, np.pad(stored, [(0, 0), (0, queries.shape[1] - stored.shape[1])]))
+    for query_id, query in zip(block["id"].to_pylist(), queries):
+        leaves, seen, best = forest.leaves(unit(query)), np.zeros(len(ids), bool), []
+        while len(best) < k and (opened := list(itertools.islice(leaves, leaf_budget))):
+            seen[np.concatenate([forest.members_of(*leaf) for leaf in opened])] = True
+            best = held.nearest(query_id, query, seen, k)
+        yield from best

@@ -2,9 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Cosines closer together than this could be put in the wrong order by a matrix product's rounding.
+DOUBT = 1e-9
+
 
 def has_direction(vector: str) -> Column:
     """Whether a vector has a cosine: it is not null or zero, and all its components are finite."""
@@ -12,26 +15,29 @@ def has_direction(vector: str) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def draw_sample(rows: DataFrame, count: int, size: int, seed: int) -> pa.Table:
+    """Of ``count`` distinct rows, the ``size`` with the lowest hash, in its order."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**53)) / 2**53
+    # Without the filter, every task would send a whole sample of its own.
+    return rows.where(lot < (2 * size + 100) / count).orderBy(lot).limit(size).toArrow()
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors with a direction as rows of doubles, short ones filled up with zeros.
+    """Vectors with a direction as rows of at least ``width`` doubles, filled up with zeros.
 
     Each row is scaled by a power of two. That changes no cosine, and its squares cannot overflow.
     """
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    rows = np.zeros((len(vectors), width))
-    rows[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
+    lengths = vectors.value_lengths().to_numpy()
+    rows = np.zeros((len(vectors), lengths.max(initial=width)))
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten()
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, initial=0))[1][:, None])
 
 
-def norms(rows: np.ndarray) -> np.ndarray:
-    """The length of each row."""
-    return np.sqrt((rows * rows).sum(axis=-1))
-
-
 def unit(rows: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1."""
-    return rows / norms(rows)[..., None]
+    return rows / np.sqrt((rows * rows).sum(axis=-1, keepdims=True))
 
 
 def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:

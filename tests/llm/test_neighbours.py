@@ -27,14 +27,14 @@ def test_clustered_vectors_in_several_shards_need_few_leaves(table):
     draw = np.random.default_rng(0)
     points = draw.standard_normal((40, 16)).repeat(100, axis=0) + draw.normal(0, 0.1, (4_000, 16))
     vectors = table([(n, point.tolist(), 0) for n, point in enumerate(points)], VECTORS)
-    index = build_index(vectors, 5, trees=8, leaf_size=16, shard_components=25_000)
+    index = build_index(vectors, 5, trees=8, leaf_size=16, shard_components=2_000)
     found = index.search(vectors.where("vec_id % 40 = 0"), block_rows=30).collect()
 
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     true = {(q, n) for q in range(0, 4_000, 40) for n in np.argsort(-points @ points[q])[1:6]}
     assert len(found) == 500 and len(true & {(row.query_id, row.vec_id) for row in found}) >= 475
-    budgets = rows(index.forests.select("leaf_budget", "recall"))
-    assert len(budgets) == 3 and all(leaves < 30 and recall >= 0.97 for leaves, recall in budgets)
+    assert index.shards.count() == 32 and index.recall >= 0.97
+    assert index.region_budget <= 12 and index.leaf_budget < 30
 
 
 def test_odd_rows(table):
@@ -49,7 +49,9 @@ def test_odd_rows(table):
 
 def test_many_copies_go_to_the_smallest_ids(table):
     vectors = table([(n, [1.0, 2.0, 3.0], 0) for n in range(1_000)], VECTORS)
-    found = build_index(vectors, 3).search(vectors.where("vec_id IN (1, 700)"))
+    index = build_index(vectors, 3, shard_components=600)
+    assert index.shards.count() == 5
+    found = index.search(vectors.where("vec_id IN (1, 700)"))
     assert [row[2] for row in rows(found)] == [0, 2, 3, 0, 1, 2]
 
 
