@@ -7,7 +7,7 @@ enter once with their number, and a task passes on a count and one link per vect
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import run_bounds
 from millrace.llm.components import local_roots, with_component_ids
 from millrace.llm.multi_index import ProductGrid
-from millrace.llm.vectors import cosines, has_direction, matrix, unit
+from millrace.llm.vectors import DOUBT, cosines, draw_sample, has_direction, matrix, unit
 from millrace.operators.joins import join_splittable
 from millrace.schemas import from_rows
 from millrace.sources.tables import materialize
@@ -25,8 +25,7 @@ from millrace.sources.tables import materialize
 _FOUND = "node bigint, other bigint, links bigint"
 _CELL_ROWS = 8
 _SAMPLE_ROWS_PER_CODE = 16
-# Closer to the threshold than this, a matrix product's rounding could decide.
-_DOUBT = 1e-9
+_PAIRS_PER_PRODUCT = 2**20
 
 
 def near_duplicates(
@@ -37,8 +36,8 @@ def near_duplicates(
     vector: str = "embedding",
     label: str | None = None,
     target_recall: float = 0.995,
-    sample_components: int = 2**22,
-    block_rows: int = 2_048,
+    sample_components: int = 2**21,
+    block_rows: int = 8_192,
     seed: int = 0,
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, its group's ``component_id``, and whether it is ``kept``.
@@ -68,14 +67,15 @@ def near_duplicates(
     labels = points.groupBy("label").agg(
         F.count("*").alias("n"), F.max(F.size("vector")).alias("d")
     )
-    largest, width = labels.select(F.max("n"), F.greatest(F.max("d"), F.lit(2))).first()
-    if largest:
-        drawn = points.select("vector").orderBy(F.xxhash64(F.lit(seed), "vector"))
-        sample = matrix(drawn.limit(max(1, sample_components // width)).toArrow()["vector"], width)
+    count, largest, width = labels.selectExpr("sum(n)", "max(n)", "greatest(max(d), 2)").first()
+    if count:
+        wanted = math.ceil(sample_components / width)
+        drawn = draw_sample(points.select("label", "vector"), count, wanted, seed)
+        sample = matrix(drawn["vector"], width)
         codes = min(math.isqrt(largest // _CELL_ROWS), len(sample) // _SAMPLE_ROWS_PER_CODE)
         grid = ProductGrid.fit(sample, max(2, codes), min_cosine, target_recall, seed)
         cell_rows = math.ceil(largest / len(grid.back) ** 2)
-        tile_cells = max(1, min(len(grid.back), block_rows // cell_rows))
+        tile_cells = max(1, block_rows // cell_rows)
         found = _search(_located(points, grid, width), tile_cells, block_rows, width, min_cosine)
     else:
         found = from_rows(vectors.sparkSession, [], _FOUND)
@@ -146,24 +146,22 @@ def _verify(block: pa.Table, width: int, min_cosine: float) -> pa.Table:
     """Compare each cell's residents with its visitors: per linked row, its root and its links."""
     nodes, copies, homes = (block[name].to_numpy() for name in ("node", "copies", "home"))
     is_resident, vectors = block["is_resident"].to_numpy(), matrix(block["vector"], width)
-    cells = block["cells"].combine_chunks()
-    visited = cells.flatten().to_numpy()
+    cells, directions = block["cells"].combine_chunks(), unit(vectors)
     visiting = np.repeat(np.arange(len(block)), cells.value_lengths().to_numpy())
-    visits = np.sort(visited.astype(np.int64) << 32 | visiting)
-    calls = visits[~is_resident[visits & 2**32 - 1]]
+    visits = np.sort(_visit(cells.flatten().to_numpy(), visiting))
 
-    residents = np.flatnonzero(is_resident)
-    residents = residents[np.argsort(homes[residents])]
-    close_pairs = partial(_close_pairs, vectors, unit(vectors), min_cosine)
     roots, links = np.arange(len(block)), np.zeros(len(block), np.int64)
-    for hosts in filter(len, np.split(residents, run_bounds(homes[residents]))):
-        cell = int(homes[hosts[0]])
-        guests = calls[slice(*np.searchsorted(calls, [cell << 32, cell + 1 << 32]))] & 2**32 - 1
-        guest, host = close_pairs(guests, hosts)
+    for guests, hosts in _meetings(visits, homes, is_resident):
+        scores = directions[guests] @ directions[hosts].T
+        rows, columns = np.nonzero(scores >= min_cosine - DOUBT)
+        guest, host = guests[rows], hosts[columns]
         # Two vectors that visit each other meet twice. The visit of the smaller node counts.
-        returned = homes[guest].astype(np.int64) << 32 | host
+        returned = _visit(homes[guest], host)
         is_mutual = visits.take(np.searchsorted(visits, returned), mode="clip") == returned
         counts = (nodes[guest] < nodes[host]) | ~is_mutual
+        unsure = np.flatnonzero(counts & (scores[rows, columns] < min_cosine + DOUBT))
+        for some in np.array_split(unsure, len(unsure) // len(block) + 1):
+            counts[some] = cosines(vectors[guest[some]], vectors[host[some]]) >= min_cosine
         guest, host = guest[counts], host[counts]
         if len(guest):
             np.add.at(links, guest, copies[host])
@@ -173,13 +171,20 @@ def _verify(block: pa.Table, width: int, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes[linked], "other": nodes[roots[linked]], "links": links[linked]})
 
 
-def _close_pairs(
-    vectors: np.ndarray, directions: np.ndarray, min_cosine: float, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    scores = directions[left] @ directions[right].T
-    rows, columns = np.nonzero(scores >= min_cosine - _DOUBT)
-    left, right, is_close = left[rows], right[columns], scores[rows, columns] > min_cosine + _DOUBT
-    unsure = np.flatnonzero(~is_close)
-    for some in np.array_split(unsure, len(unsure) // len(vectors) + 1):
-        is_close[some] = cosines(vectors[left[some]], vectors[right[some]]) >= min_cosine
-    return left[is_close], right[is_close]
+def _visit(cells: np.ndarray, rows: np.ndarray | int) -> np.ndarray:
+    """A visit as one number, which sorts by its cell."""
+    return cells.astype(np.int64) << 32 | rows
+
+
+def _meetings(
+    visits: np.ndarray, homes: np.ndarray, is_resident: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows that visit a cell and those that live there, in portions of bounded product."""
+    calls = visits[~is_resident[visits & 2**32 - 1]]
+    residents = np.flatnonzero(is_resident)
+    residents = residents[np.argsort(homes[residents])]
+    for hosts in filter(len, np.split(residents, run_bounds(homes[residents]))):
+        first, end = np.searchsorted(calls, _visit(homes[hosts[0]] + np.arange(2), 0))
+        step = math.ceil(_PAIRS_PER_PRODUCT / len(hosts))
+        for start in range(first, end, step):
+            yield calls[start : min(start + step, end)] & 2**32 - 1, hosts
