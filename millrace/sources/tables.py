@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.schemas import Schema, as_schema, from_rows
-from millrace.sources.storage import exists, hadoop_path, join_path, work_folder
+from millrace.sources.storage import exists, hadoop_path, join_path, temporary_work, work_folder
 
 WriteMode = Literal["error", "append", "ignore", "overwrite"]
 FileFormat = Literal["parquet", "orc"]
@@ -150,6 +150,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, work_folder(df.sparkSession, label))
 
 
+def materialize_alone(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what ``build`` returns, and remove the work folders that it made on the way."""
+    path = work_folder(spark, label)
+    with temporary_work(spark):
+        return write_table(build(), path)
+
+
 def _footer_schema(spark: SparkSession, file: str) -> str:
     """Spark can only merge the schemas of many files, and fails to where their types differ."""
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
