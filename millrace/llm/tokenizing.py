@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -11,13 +12,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from millrace.llm.batches import binary_array, bounds_of, ranges, text_bytes, text_portions
+from millrace.llm.batches import binary_array, bounds_of, text_bytes, text_portions
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_WORDS = 1_000_000
-_CALL_BYTES = 2**15
+_MAX_REMEMBERED_WORDS = 750_000
+_CALL_BYTES = 2**18
 _JOINED_WORDS = 100
 
 
@@ -62,37 +63,37 @@ class TextEncoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _MAX_REMEMBERED_WORDS:
             self._forget()
-        data, text_bounds = text_bytes(texts)
-        is_cut = _sure_cuts(data, text_bounds)
-        is_cut[text_bounds] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._words)
-        numbered = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        self._learn(numbered.dictionary[known:])
-        self._words, words = numbered.dictionary, numbered.indices.to_numpy()[known:]
-        starts = self._id_bounds[words]
-        lengths = self._id_bounds[1:][words] - starts
-        ids = self._word_ids[ranges(starts, lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-
-    def _learn(self, words: pa.Array) -> None:
-        """Encode new words. A word's ids end where the tokens' sizes add up to its bytes.
+        words, first_words = _cut_into_words(texts)
+        remembered, numbered = len(self._words), pa.chunked_array([self._words, words])
+        numbered = numbered.dictionary_encode().combine_chunks()
+        self._words, new_ids = numbered.dictionary, self._learn(numbered.dictionary[remembered:])
+        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        data, bounds = text_bytes(self._word_ids.take(numbered.indices[remembered:]))
+        return data.view(TOKEN_ID), bounds[first_words] // TOKEN_ID.itemsize
+
+    def _learn(self, words: pa.Array) -> Iterator[pa.Array]:
+        """The ids of new words. A word's ids end where the tokens' sizes add up to its bytes.
 
         The library is faster on longer strings, so words stay joined where it will cut anyway.
         """
-        data, bounds = text_bytes(words)
-        is_parted = ~_sure_cuts(data, bounds)[bounds]
-        is_parted[::_JOINED_WORDS] = True
-        phrases = binary_array(data, bounds[is_parted])
-        parts = [self._whole(phrases[part])[0] for part in text_portions(phrases, _CALL_BYTES)]
-        if parts:
-            ids = np.concatenate(parts)
-            ends = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds[1:])
-            self._id_bounds = np.concatenate([self._id_bounds, len(self._word_ids) + ends])
-            self._word_ids = np.concatenate([self._word_ids, ids])
+        for portion in text_portions(words, _CALL_BYTES):
+            data, bounds = text_bytes(words[portion])
+            is_parted = ~_sure_cuts(data, bounds)[bounds]
+            is_parted[::_JOINED_WORDS] = True
+            ids, _ = self._whole(binary_array(data, bounds[is_parted]))
+            yield binary_array(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds))
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._word_ids, self._id_bounds = np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
+        self._words = self._word_ids = pa.array([], pa.binary())
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the bounds between the texts among them."""
+    data, text_bounds = text_bytes(texts)
+    is_cut = _sure_cuts(data, text_bounds)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts), np.searchsorted(cuts, text_bounds)
 
 
 def _byte_set(members: bytes) -> np.ndarray:
