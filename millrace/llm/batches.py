@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # What a row is charged besides its text, so that empty texts fill a portion too.
-_ROW_BYTES = 64
+ROW_BYTES = 64
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +57,7 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_portions(texts: pa.Array, limit: int) -> Iterator[slice]:
     """`portions` of texts by their bytes."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
-    return portions(sizes + _ROW_BYTES, limit)
+    return portions(sizes + ROW_BYTES, limit)
 
 
 def rebatched(

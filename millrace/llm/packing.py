@@ -1,26 +1,27 @@
 """Packing documents into training windows together with their lexical neighbours.
 
 A model learns more from a window whose documents have to do with each other. The corpus is cut into
-shards of bounded size, and each shard gets a BM25 inverted index. A seed document opens a window,
-and the unused documents that the index ranks highest for it fill the rest. The document that
-overflows is cut there and seeds the next window, so only the last window of a task is not full.
+shards of bounded size, and each shard gets a BM25 inverted index that weighs terms by the whole
+corpus. A seed document opens a window, and the unused documents that the index ranks highest for it
+fill the rest. The document that overflows is cut there and seeds the next window, so only the last
+window of a task is not full.
 
 A shard is a run of consecutive rows of one input partition. No text is shuffled and no key can be
 hot, and a mixed corpus keeps its order from shard to shard. For shards of one topic or language,
 sort the input by it first.
 """
 
-import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import binary_array, bounds_of, ranges, rebatched, text_bytes
+from millrace.llm.batches import binary_array, bounds_of, rebatched
+from millrace.llm.bm25 import MAX_SHARD_BYTES, CorpusStatistics, ShardIndex
 from millrace.llm.tokenizing import TextEncoder, share_tokenizer
 
 PIECES = (
@@ -28,44 +29,10 @@ PIECES = (
     "offset bigint, doc_no bigint, token_ids binary"
 )
 
-# The customary BM25 parameters: how soon repeats of a term stop counting, and how much length does.
-_K1, _B = 1.2, 0.75
 # A task's number makes the high bits of its sequence and document numbers.
 _TASK_SHIFT = 33
 
 
-class Bm25Index:
-    """An inverted index of one shard. Terms are lower-cased words without outer punctuation."""
-
-    def __init__(self, texts: pa.Array, query_terms: int):
-        self._size, self._query_terms = len(texts), query_terms
-        owners, terms = _terms(texts)
-        pairs, repeats = np.unique(terms << 32 | owners, return_counts=True)
-        terms, self._docs = pairs >> 32, pairs & 2**32 - 1
-        self._doc_counts = np.bincount(terms)
-        self._postings = bounds_of(self._doc_counts)
-
-        rarity = np.log1p((self._size - self._doc_counts + 0.5) / (self._doc_counts + 0.5))
-        lengths = np.bincount(owners, minlength=self._size)
-        damping = _K1 * (1 - _B + _B * lengths / (lengths.mean() or 1))
-        self._weights = rarity[terms] * repeats * (_K1 + 1) / (repeats + damping[self._docs])
-
-        # A document's own postings, for the terms that can lead to another document.
-        shared = np.flatnonzero(self._doc_counts[terms] > 1)
-        by_doc = np.sort(self._docs[shared] << 32 | shared)
-        self._own_bounds = np.searchsorted(by_doc, np.arange(self._size + 1) << 32)
-        self._own, self._terms = by_doc & 2**32 - 1, terms
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the query made of the seed's weightiest terms."""
-        own = self._own[self._own_bounds[seed] : self._own_bounds[seed + 1]]
-        if len(own) > self._query_terms:
-            own = own[self._weights[own].argpartition(-self._query_terms)[-self._query_terms :]]
-        query = self._terms[own]
-        hits = ranges(self._postings[query], self._doc_counts[query])
-        return np.bincount(self._docs[hits], self._weights[hits], self._size).astype(float)
-
-
 def pack(
     docs: DataFrame,
     *,
@@ -88,7 +55,20 @@ def pack(
     seed does not attract rows with its own id. Equal scores go to the earlier row, as does a place
     for which there is no neighbour. An empty table gives no pieces. Other columns are ignored.
     """
+    if shard_bytes > MAX_SHARD_BYTES:
+        raise ValueError(f"a shard may have at most {MAX_SHARD_BYTES} bytes")
+    rows = docs.select(
+        F.col(doc_id).cast("bigint").alias("doc_id"),
+        F.make_valid_utf8(F.col(text).cast("string")).alias("text"),
+    )
     shared = share_tokenizer(docs.sparkSession, tokenizer)
+    statistics = docs.sparkSession.sparkContext.broadcast(vars(CorpusStatistics.of(docs, text)))
+
+    def arrange(shard: pa.RecordBatch, lengths: np.ndarray, filled: int) -> np.ndarray:
+        index = ShardIndex(shard["text"], CorpusStatistics(**statistics.value))
+        names = shard["doc_id"].dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        scores = partial(index.scores, query_terms=query_terms)
+        return _fill_windows(scores, lengths, names, window, filled)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_number = TaskContext.get().partitionId() << _TASK_SHIFT
@@ -97,9 +77,7 @@ def pack(
             encoder = encoder or TextEncoder(*shared.value)
             ids, bounds = encoder.encode(shard["text"], end_id)
             lengths = np.diff(bounds)
-            names = shard["doc_id"].dictionary_encode().indices.to_numpy(zero_copy_only=False)
-            index = Bm25Index(shard["text"], query_terms)
-            order = _fill_windows(index, lengths, names, window, ids_before % window)
+            order = arrange(shard, lengths, ids_before % window)
             stream = np.concatenate([ids[bounds[doc] : bounds[doc + 1]] for doc in order])
 
             doc_bounds = bounds_of(lengths[order])
@@ -120,30 +98,15 @@ def pack(
             )
             ids_before, docs_before = ids_before + len(stream), docs_before + len(shard)
 
-    rows = docs.select(
-        F.col(doc_id).cast("bigint").alias("doc_id"),
-        F.make_valid_utf8(F.col(text).cast("string")).alias("text"),
-    )
     return rows.mapInArrow(pack_task, PIECES)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every word of the texts, the number of its text and the number of its term."""
-    data, bounds = text_bytes(texts)
-    is_cut = np.append(data <= ord(" "), True)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = binary_array(data, cuts).dictionary_encode()
-    spellings = pc.utf8_lower(words.dictionary.cast(pa.string()))
-    spellings = pc.ascii_trim(spellings, string.punctuation + string.whitespace).dictionary_encode()
-    terms = spellings.indices.to_numpy().astype(np.int64)[words.indices.to_numpy()]
-    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, bounds)))
-    is_word = terms != spellings.dictionary.index("").as_py()
-    return owners[is_word], terms[is_word]
-
-
 def _fill_windows(
-    index: Bm25Index, lengths: np.ndarray, names: np.ndarray, window: int, filled: int
+    scores_for: Callable[[int], np.ndarray],
+    lengths: np.ndarray,
+    names: np.ndarray,
+    window: int,
+    filled: int,
 ) -> np.ndarray:
     """The order in which a shard's documents go into windows, the first one already ``filled``."""
     order, used = [], np.zeros(len(lengths), bool)
@@ -158,7 +121,7 @@ def _fill_windows(
             filled = (filled + take(used.argmin())) % window
             continue
         seed = order[-1]
-        scores = index.scores(seed)
+        scores = scores_for(seed)
         scores[names == names[seed]] = -1
         scores[used] = -np.inf
         while filled < window and len(order) < len(lengths):

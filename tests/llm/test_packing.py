@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,7 +10,8 @@ import pyarrow as pa
 import pytest
 
 from millrace.llm import queries
-from millrace.llm.packing import Bm25Index, pack
+from millrace.llm.bm25 import CorpusStatistics, ShardIndex
+from millrace.llm.packing import pack
 from tests.helpers import data_folder, final_plan, rows
 from tests.llm.corpus import DOCS, plain_ids, prose, stored_rows, unpacked
 
@@ -31,19 +33,20 @@ def sequence_sizes(pieces: list) -> Counter:
     )
 
 
-def test_scores_are_bm25():
-    texts = ["The cat, the hat.", "a cat", "THE dog\nand the hat and more", None, "..."]
-    terms = [
-        ["the", "cat", "the", "hat"], ["a", "cat"], "the dog and the hat and more".split(), [], []
-    ]
+def test_scores_are_bm25_with_the_statistics_of_all_shards(table):
+    texts = ["The cat, the chesterfield.", "a cat", "THE dog\nand the chesterfields", None, "..."]
+    texts += ["Chesterfield!", "the cat of another shard"]
+    terms = [re.findall("[a-z]+", (text or "").lower()) for text in texts]
 
     def score(term: str, doc: list[str]) -> float:
         holders, repeats = sum(term in other for other in terms), doc.count(term)
-        rarity = math.log(1 + (5 - holders + 0.5) / (holders + 0.5))
-        return rarity * repeats * 2.2 / (repeats + 1.2 * (0.25 + 0.75 * len(doc) / (13 / 5)))
+        rarity = math.log(1 + (7 - holders + 0.5) / (holders + 0.5))
+        return rarity * repeats * 2.2 / (repeats + 1.2 * (0.25 + 0.75 * len(doc) / (17 / 7)))
 
-    expected = [sum(score(term, doc) for term in ("the", "cat", "hat")) for doc in terms]
-    assert Bm25Index(pa.array(texts), query_terms=8).scores(0).tolist() == pytest.approx(expected)
+    corpus = CorpusStatistics.of(table(list(enumerate(texts)), DOCS), "text")
+    found = ShardIndex(pa.array(texts[:6]), corpus).scores(0, query_terms=8)
+    expected = [sum(score(term, doc) for term in set(terms[0])) for doc in terms[:6]]
+    assert found.tolist() == pytest.approx(expected)
 
 
 def test_generated_documents(spark):
