@@ -4,6 +4,9 @@ Every vector lives in one cell of a `ProductGrid`, and visits the nearest cells
 the vectors that live there. Neighbouring cells form a tile, to which a visitor travels once. A tile
 with many residents or visitors is cut into blocks, so a task's memory is bounded. Equal vectors
 enter once with their number, and a task passes on a count and one link per vector, never pairs.
+
+A crowd of near copies would still cost the square of its size. But vectors within half the allowed
+angle of one centre are all linked with each other, so they are counted and not compared.
 """
 
 import math
@@ -18,7 +21,7 @@ from millrace.llm.batches import run_bounds
 from millrace.llm.components import local_roots, with_component_ids
 from millrace.llm.multi_index import ProductGrid
 from millrace.llm.vectors import DOUBT, cosines, draw_sample, has_direction, matrix, unit
-from millrace.operators.joins import join_splittable
+from millrace.operators.joins import broadcast_if_small, join_splittable
 from millrace.schemas import from_rows
 from millrace.sources.tables import materialize
 
@@ -26,6 +29,8 @@ _FOUND = "node bigint, other bigint, links bigint"
 _CELL_ROWS = 8
 _SAMPLE_ROWS_PER_CODE = 16
 _PAIRS_PER_PRODUCT = 2**20
+# A crowd shows as this many near copies among so many sample vectors.
+_MIN_CROWD, _CROWD_SAMPLE = 32, 4_096
 
 
 def near_duplicates(
@@ -71,12 +76,17 @@ def near_duplicates(
     if count:
         wanted = math.ceil(sample_components / width)
         drawn = draw_sample(points.select("label", "vector"), count, wanted, seed)
-        sample = matrix(drawn["vector"], width)
+        sample = unit(matrix(drawn["vector"], width))
+        centres = _crowd_centres(sample, min_cosine)
+        # A crowd would draw most of the codes to itself, so it counts as one vector.
+        sample = np.concatenate([centres, sample[_crowds(sample, centres, min_cosine) == 0]])
         codes = min(math.isqrt(largest // _CELL_ROWS), len(sample) // _SAMPLE_ROWS_PER_CODE)
         grid = ProductGrid.fit(sample, max(2, codes), min_cosine, target_recall, seed)
         cell_rows = math.ceil(largest / len(grid.back) ** 2)
         tile_cells = max(1, block_rows // cell_rows)
-        found = _search(_located(points, grid, width), tile_cells, block_rows, width, min_cosine)
+        located = _located(points, grid, centres, min_cosine)
+        compared = _search(located, tile_cells, block_rows, width, min_cosine)
+        found = materialize(compared.union(_crowd_links(located)), "vector-links")
     else:
         found = from_rows(vectors.sparkSession, [], _FOUND)
 
@@ -90,56 +100,98 @@ def near_duplicates(
     return linked.select("vec_id", n_links, "component_id").union(alone).withColumn("kept", kept)
 
 
-def _located(points: DataFrame, grid: ProductGrid, width: int) -> DataFrame:
-    """The points with the ``cells`` that they visit, of which the first is their ``home``."""
-    shared = points.sparkSession.sparkContext.broadcast(vars(grid))
+def _crowd_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The mean directions of the large groups of near copies that a sample shows."""
+    directions, centres = sample[:_CROWD_SAMPLE], []
+    is_close = np.array([directions @ direction >= min_cosine for direction in directions])
+    while (members := is_close[is_close.sum(axis=1).argmax()].copy()).sum() >= _MIN_CROWD:
+        centres.append(unit(directions[members].sum(axis=0)))
+        is_close[members] = is_close[:, members] = False
+    return np.reshape(centres, (-1, sample.shape[1]))
+
+
+def _crowds(directions: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The number, from 1, of the centre that each vector is within half the angle of; else 0."""
+    half_angle = math.sqrt((1 + min_cosine) / 2) + DOUBT
+    return np.insert(directions @ centres.T, 0, half_angle, axis=1).argmax(axis=1)
 
-    @F.arrow_udf("array<int>")
-    def visits(vectors: pa.Array) -> pa.Array:
-        cells = ProductGrid(**shared.value).nearest_cells(matrix(vectors, width))
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
 
-    located = materialize(points.drop("first_id").withColumn("cells", visits("vector")), "cells")
-    return located.withColumn("home", F.col("cells")[0])
+def _located(
+    points: DataFrame, grid: ProductGrid, centres: np.ndarray, min_cosine: float
+) -> DataFrame:
+    """Each point's ``cells``, of which the first is its ``home``, and its ``crowd`` or 0."""
+    shared, width = points.sparkSession.sparkContext.broadcast(vars(grid)), centres.shape[1]
+
+    @F.arrow_udf("cells array<int>, crowd bigint")
+    def locate(vectors: pa.Array) -> pa.Array:
+        directions = unit(matrix(vectors, width))
+        cells = ProductGrid(**shared.value).nearest_cells(directions)
+        cells = pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
+        crowds = _crowds(directions, centres, min_cosine)
+        return pa.StructArray.from_arrays([cells, crowds], ["cells", "crowd"])
+
+    located = points.withColumn("at", locate("vector"))
+    columns = ["node", "label", "copies", "vector", "at.*", "at.cells[0] AS home"]
+    return materialize(located.selectExpr(*columns), "cells")
+
+
+def _crowd_links(located: DataFrame) -> DataFrame:
+    """Every member of a crowd is linked with all its other members of the same label."""
+    members, crowd = located.where("crowd > 0"), ["label", "crowd"]
+    crowds = members.groupBy(*crowd).agg(
+        F.min("node").alias("other"), F.sum("copies").alias("size")
+    )
+    return join_splittable(members, crowds, crowd).selectExpr("node", "other", "size - copies")
 
 
 def _search(
     located: DataFrame, tile_cells: int, block_rows: int, width: int, min_cosine: float
 ) -> DataFrame:
-    """Bring each block of a tile's residents together with each block of its visitors."""
+    """Bring each block of a tile's residents together with each block of its visitors.
+
+    A crowd has blocks of its own, which never meet each other.
+    """
 
     def tile_of(cell: Column) -> Column:
         return F.floor(cell / tile_cells)
 
     residents = located.withColumn("tile", tile_of(F.col("home")))
-    visitors = located.withColumn(
-        "tile", F.explode(F.array_distinct(F.transform("cells", tile_of)))
-    )
-    sizes = visitors.groupBy("label", "tile").agg(
-        F.ceil(F.count_if(tile_of(F.col("home")) == F.col("tile")) / block_rows).alias("residents"),
-        F.ceil(F.count("*") / block_rows).alias("visitors"),
+    tiles = F.array_distinct(F.transform("cells", tile_of))
+    visitors = located.withColumn("tile", F.explode(tiles))
+    counts = visitors.groupBy("label", "tile", "crowd").agg(
+        F.ceil(F.count_if(tile_of(F.col("home")) == F.col("tile")) / block_rows).alias("resident"),
+        F.ceil(F.count("*") / block_rows).alias("visitor"),
     )
-    sizes = materialize(sizes.where("residents > 0"), "tiles")
-    visitors = visitors.withColumn(
-        "cells", F.filter("cells", lambda c: tile_of(c) == F.col("tile"))
-    )
-
-    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+    blocks_by_crowd = [
+        F.map_from_entries(F.collect_list(F.struct("crowd", role))).alias(f"{role}_blocks")
+        for role in ("resident", "visitor")
+    ]
+    sizes = materialize(counts.groupBy("label", "tile").agg(*blocks_by_crowd), "tiles")
+    sizes = broadcast_if_small(sizes)
+
+    def in_blocks(side: DataFrame, role: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("node"), F.col(f"{role}_blocks")[F.col("crowd")])
         return (
             join_splittable(side, sizes, ["label", "tile"])
-            .withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .withColumn("is_resident", F.lit(own == "residents"))
+            .withColumns({f"{role}_crowd": F.col("crowd"), f"{role}_block": own_block})
+            .select("*", F.explode(f"{other}_blocks").alias(f"{other}_crowd", "blocks"))
+            .where(f"blocks > 0 AND (crowd = 0 OR crowd != {other}_crowd)")
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("is_resident", F.lit(role == "resident"))
+            .drop("crowd", "blocks", "resident_blocks", "visitor_blocks")
         )
 
     def verify(block: pa.Table) -> pa.Table:
         return _verify(block.combine_chunks(), width, min_cosine)
 
-    both = in_blocks(residents, "residents", "visitors").unionByName(
-        in_blocks(visitors, "visitors", "residents")
+    in_tile = F.filter("cells", lambda cell: tile_of(cell) == F.col("tile"))
+    both = in_blocks(residents, "resident", "visitor").unionByName(
+        in_blocks(visitors.withColumn("cells", in_tile), "visitor", "resident")
     )
-    blocks = both.groupBy("label", "tile", "residents", "visitors")
-    return materialize(blocks.applyInArrow(verify, _FOUND), "vector-links")
+    meeting = [
+        "label", "tile", "resident_crowd", "resident_block", "visitor_crowd", "visitor_block"
+    ]
+    return both.groupBy(*meeting).applyInArrow(verify, _FOUND)
 
 
 def _verify(block: pa.Table, width: int, min_cosine: float) -> pa.Table:

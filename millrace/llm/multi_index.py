@@ -12,6 +12,7 @@ from millrace.llm.vectors import unit
 
 _LLOYD_STEPS = 10
 _TRIALS = 4_000
+_MAX_VISITS = 512
 _PORTION_ROWS = 2_048
 
 
@@ -30,7 +31,8 @@ class ProductGrid:
         """Learn the codebooks, and the visits that reach ``target_recall`` for the hardest pairs.
 
         Those are pairs at exactly ``min_cosine``. They are made by turning sample vectors by that
-        angle, so the sample need not hold any duplicates.
+        angle, so the sample need not hold any duplicates. A grid so fine that they lie very many
+        cells apart is given up for a coarser one.
         """
         random, sample = np.random.default_rng(seed), unit(sample)
         halves = np.array_split(sample, 2, axis=1)
@@ -40,11 +42,12 @@ class ProductGrid:
         aside = random.standard_normal(origins.shape)
         aside = unit(aside - (aside * origins).sum(axis=1, keepdims=True) * origins)
         homes = grid.nearest_cells(min_cosine * origins + np.sqrt(1 - min_cosine**2) * aside)
-        while True:
+        while grid.visits <= _MAX_VISITS:
             recall = (grid.nearest_cells(origins) == homes).sum(axis=0).cumsum() / _TRIALS
             if recall[-1] >= min(target_recall, 1):
                 return replace(grid, visits=int(np.argmax(recall >= min(target_recall, 1))) + 1)
             grid = replace(grid, visits=min(2 * grid.visits, len(grid.front) ** 2))
+        return cls.fit(sample, len(grid.front) // 2, min_cosine, target_recall, seed)
 
     def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, the cells that it visits, nearest first. The first is its own."""

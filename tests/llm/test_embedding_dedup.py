@@ -31,6 +31,12 @@ def test_cells_are_visited_in_order_of_distance():
     assert np.array_equal(grid.nearest_cells(points), np.argsort(distances, axis=1)[:, :20])
 
 
+def test_a_grid_much_finer_than_the_threshold_is_coarsened():
+    narrow_cone = 1 + np.random.default_rng(0).normal(0, 0.05, (2_000, 16))
+    grid = ProductGrid.fit(narrow_cone, 64, 0.93, 0.99, seed=0)
+    assert len(grid.front) < 64 and grid.visits <= 512
+
+
 def test_generated_vectors(spark):
     stored = sorted(stored_rows("embeddings"), key=lambda row: row["vec_id"])
     points, labels = (np.array([row[name] for row in stored]) for name in ("embedding", "label"))
@@ -53,7 +59,7 @@ def test_recall_of_pairs_at_the_threshold(table):
 def test_a_hot_group_copies_and_a_chain(table, block_rows):
     draw = np.random.default_rng(2)
     loose = draw.standard_normal((400, 32))
-    hot = loose[0] + draw.normal(0, 0.08, (300, 32))
+    hot = loose[:2].repeat(150, axis=0) + draw.normal(0, 0.17, (300, 32))
     turns = np.arange(8)[:, None] * 0.25
     chain = np.cos(turns) * np.eye(32)[0] + np.sin(turns) * np.eye(32)[20]
     points = np.concatenate([loose, hot, hot[:40], loose[5:15], chain])
@@ -64,6 +70,14 @@ def test_a_hot_group_copies_and_a_chain(table, block_rows):
     assert rows(found) == brute_force(points, labels)
 
 
+def test_a_large_crowd_is_counted(table):
+    draw = np.random.default_rng(3)
+    points = np.concatenate([1 + draw.normal(0, 0.05, (60_000, 16)), -np.eye(16)])
+    found = near_duplicates(as_table(table, points, np.zeros(len(points), int)), 0.93)
+    summary = found.groupBy("n_links", "kept").count()
+    assert rows(summary) == [(0, True, 16), (59_999, False, 59_999), (59_999, True, 1)]
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     data = [(n, vector, 1) for n, vector in enumerate(unusable, 10)]
