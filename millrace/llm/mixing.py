@@ -43,7 +43,13 @@ class Mixture:
 
     def documents(self) -> DataFrame:
         """The mixed corpus: the input's rows, as often as they are taken, in the mix's order."""
-        once = self.keyed_rows.select("key", "row").dropDuplicates(["key"])
+        # Only the rare rows that have an equal go through a shuffle to be made distinct.
+        repeated = self.queued.groupBy("key").count().where("count > 1").select("key")
+        repeated = broadcast_if_small(materialize(repeated, "mix-repeats"))
+        rows = self.keyed_rows.select("key", "row")
+        once = rows.join(repeated, "key", "left_anti").union(
+            join_splittable(rows, repeated, ["key"]).dropDuplicates(["key"])
+        )
         taken = join_splittable(self.schedule.select("key", "position"), once, ["key"])
         return unboxed(taken.orderBy("position"))
 
