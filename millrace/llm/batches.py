@@ -56,22 +56,27 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_portions(texts: pa.Array, limit: int) -> Iterator[slice]:
     """`portions` of texts by their bytes."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
-    return portions(sizes + ROW_BYTES, limit)
+    return portions(_charges(texts), limit)
 
 
-def rebatched(
-    batches: Iterable[pa.RecordBatch], text: str, limit: int
-) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of up to ``limit`` bytes of text, however they arrived."""
-    rest = None
-    for batch in filter(len, batches):
-        rest = batch if rest is None else pa.concat_batches([rest, batch])
-        *full, last = text_portions(rest[text], limit)
-        yield from (rest[portion] for portion in full)
-        rest = rest[last]
-    if rest is not None:
-        yield rest
+def rebatched(batches: Iterable[pa.RecordBatch], text: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``limit`` bytes of text, however they arrived.
+
+    They are copies, so none of them keeps a large batch of the input alive.
+    """
+    parts, room = [], limit
+    for batch in batches:
+        while len(batch):
+            bounds = bounds_of(_charges(batch[text]))
+            fitting = max(int(np.searchsorted(bounds, room, "right")) - 1, 0 if parts else 1)
+            parts.append(batch.take(np.arange(fitting)))
+            batch, room = batch[fitting:], room - bounds[fitting]
+            if len(batch):
+                parts, room = [pa.concat_batches(parts)], limit
+                yield parts.pop()
+    if parts:
+        parts = [pa.concat_batches(parts)]
+        yield parts.pop()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
@@ -85,3 +90,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
         rest = rest[last_group:]
     if rest is not None:
         yield rest
+
+
+def _charges(texts: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + ROW_BYTES

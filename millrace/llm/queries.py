@@ -1,5 +1,7 @@
 """Each corpus operator with its production settings, on the whole tables of a data folder."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from millrace.schemas import from_rows
 from millrace.sources.storage import work_folder
 from millrace.sources.tables import RawTable
 
+log = logging.getLogger(__name__)
+
 DOCUMENTS = RawTable("documents")
 EMBEDDINGS = RawTable("embeddings")
 PAGES = RawTable("pages")
@@ -42,6 +46,23 @@ PSEUDONYM_KEY_SETTING = "spark.millrace.pseudonym.secret"
 # This key is public, so it protects nothing. Set your own for real data.
 _DEMONSTRATION_KEY = "millrace demonstration key"
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4MB"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let texts reach Python in small batches, unless the session has chosen their size.
+
+    Spark's default suits short rows. With documents, its buffers take some 200 MB a task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents, in a session that is made ready for them."""
+    use_small_batches(spark)
+    return DOCUMENTS.load(spark, data_dir)
+
 
 def is_held_out() -> Column:
     """The third of the documents whose labels are kept back, to measure the language model."""
@@ -50,7 +71,10 @@ def is_held_out() -> Column:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's key for pseudonyms."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, _DEMONSTRATION_KEY)
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if key is None:
+        log.warning("%s is not set, so anyone can undo the pseudonyms", PSEUDONYM_KEY_SETTING)
+    return key or _DEMONSTRATION_KEY
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mixture:
@@ -67,7 +91,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, from a model that has not seen the held-out third."""
-    docs = DOCUMENTS.load(spark, data_dir)
+    docs = documents(spark, data_dir)
     model = language_id.fit(docs.where(~is_held_out()))
     judged = language_id.identify(docs.select("doc_id", "text"), model)
     return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
@@ -75,32 +99,32 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words `standard_mix` takes of each document, beside its source's size and target."""
-    return standard_mix(DOCUMENTS.load(spark, data_dir).select("doc_id", "text", "source")).usage()
+    return standard_mix(documents(spark, data_dir).select("doc_id", "text", "source")).usage()
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data, and how many it got."""
-    docs = DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
+    docs = documents(spark, data_dir).select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, pseudonym_key(spark))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum as read back."""
     path = work_folder(spark, "tokens")
-    token_files.write_tokens(DOCUMENTS.load(spark, data_dir), path, end_id=STREAM_END_ID)
+    token_files.write_tokens(documents(spark, data_dir), path, end_id=STREAM_END_ID)
     stored = token_files.read_documents(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
-    docs = DOCUMENTS.load(spark, data_dir)
+    docs = documents(spark, data_dir)
     return simhash.near_duplicates(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
 
 
 def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated passages, and a digest of what remains."""
-    docs = DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
+    docs = documents(spark, data_dir).select("doc_id", "text")
     size = F.octet_length(utf8("text")).cast("bigint")
     return repeated_passages.remove_repeats(docs, MIN_PASSAGE_BYTES).select(
         "doc_id",
@@ -126,7 +150,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed windows, with its checksum."""
-    return packed_pieces(DOCUMENTS.load(spark, data_dir)).drop("token_ids")
+    return packed_pieces(documents(spark, data_dir)).drop("token_ids")
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ CHUNKS = (
 )
 
 _ENCODING_BYTES = 8 * 2**20
-_CHUNK_TOKENS = 2**18
-_ROW_GROUP_CHUNKS = 16
+_CHUNK_TOKENS = 2**16
+_ROW_GROUP_CHUNKS = 64
 
 
 def write_tokens(

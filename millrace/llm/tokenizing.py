@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ TOKEN_ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _MAX_REMEMBERED_WORDS = 750_000
-_CALL_BYTES = 2**18
+_PORTION_BYTES = 2**18
 _JOINED_WORDS = 100
 
 
@@ -43,6 +44,8 @@ class TextEncoder:
     def __init__(self, definition: str, token_sizes: np.ndarray | None):
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # Arrow's own allocator would hold on to freed memory that NumPy then cannot use.
+        pa.set_memory_pool(pa.system_memory_pool())
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -61,22 +64,37 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(lists), TOKEN_ID), bounds_of(list(map(len, lists)))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = [_cut_into_words(texts[part]) for part in text_portions(texts, _PORTION_BYTES)]
+        numbered = pa.chunked_array([words for words, _ in parts]).dictionary_encode()
+        numbered = numbered.combine_chunks()
+        word_ids, ids, lengths, done = self._look_up(numbered.dictionary), [], [], 0
+        for words, first_words in parts:
+            data, bounds = text_bytes(word_ids.take(numbered.indices[done : done + len(words)]))
+            ids.append(data.view(TOKEN_ID))
+            lengths.append(np.diff(bounds[first_words]) // TOKEN_ID.itemsize)
+            done += len(words)
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. Those not yet remembered are learned."""
         if len(self._words) > _MAX_REMEMBERED_WORDS:
             self._forget()
-        words, first_words = _cut_into_words(texts)
-        remembered, numbered = len(self._words), pa.chunked_array([self._words, words])
-        numbered = numbered.dictionary_encode().combine_chunks()
-        self._words, new_ids = numbered.dictionary, self._learn(numbered.dictionary[remembered:])
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        data, bounds = text_bytes(self._word_ids.take(numbered.indices[remembered:]))
-        return data.view(TOKEN_ID), bounds[first_words] // TOKEN_ID.itemsize
+        # Searching the few words for the remembered ones needs the smaller hash table.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, *self._learn(new)])
+        return self._word_ids.take(places)
 
     def _learn(self, words: pa.Array) -> Iterator[pa.Array]:
         """The ids of new words. A word's ids end where the tokens' sizes add up to its bytes.
 
         The library is faster on longer strings, so words stay joined where it will cut anyway.
         """
-        for portion in text_portions(words, _CALL_BYTES):
+        for portion in text_portions(words, _PORTION_BYTES):
             data, bounds = text_bytes(words[portion])
             is_parted = ~_sure_cuts(data, bounds)[bounds]
             is_parted[::_JOINED_WORDS] = True
