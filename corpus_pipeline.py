@@ -17,12 +17,14 @@ MIN_LANGUAGE_SCORE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter, or that resemble none of the labelled languages."""
+    queries.use_small_batches(spark)
     model = language_id.fit(docs.where(~queries.is_held_out()))
     return language_id.keep_identified(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    queries.use_small_batches(spark)
     return simhash.drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
@@ -43,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into the pieces of training windows."""
+    queries.use_small_batches(spark)
     return queries.packed_pieces(docs)
 
 
@@ -57,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared work folder."""
-    docs = queries.DOCUMENTS.load(spark, sf_dir)
+    docs = queries.documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
