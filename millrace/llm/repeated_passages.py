@@ -14,12 +14,12 @@ segments go through the same steps with longer anchors, in the end as long as th
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import batches as arrays
@@ -27,7 +27,8 @@ from millrace.llm.bloom import BloomFilter
 from millrace.llm.columns import boxed, digest, unboxed, utf8
 from millrace.llm.run_length_index import longest_matches
 from millrace.operators.joins import join_splittable
-from millrace.sources.tables import materialize
+from millrace.operators.layout import shuffle_width
+from millrace.sources.tables import materialize, materialize_alone
 
 MAX_ANCHOR_SEGMENTS = 2_000
 
@@ -60,18 +61,15 @@ def remove_repeats(
     data = F.coalesce(F.col("row")[text].cast("binary"), F.lit(b""))
     anchor_sizes = sorted({max(1, min_bytes // 4), max(1, min_bytes * 24 // 25), min_bytes})
     texts = keyed.select("text_key", data.alias("data"))
-    matches = _long_matches(texts, min_bytes, anchor_sizes, max_anchor_segments)
-    # Copies of a text have the same matches, so its length bounds the set.
-    found = matches.groupBy("text_key").agg(
-        F.collect_set(F.struct("start", "end")).alias("matches")
-    )
-    found = materialize(found, "matches")
+    search = partial(_repeated_spans, texts, min_bytes, anchor_sizes, max_anchor_segments)
+    found = materialize_alone(docs.sparkSession, "repeated-spans", search)
 
     is_suspect = BloomFilter.of(found, "text_key").might_contain("text_key")
-    cut_out = F.arrow_udf(_cut_out, f"kept binary, spans {_SPANS}")
-    cut = join_splittable(keyed.where(is_suspect), found, ["text_key"], "left")
-    cut = cut.select("row", cut_out(data, "matches").alias("cut")).select("row", "cut.*")
-    whole = keyed.where(~is_suspect).select("row", data, F.array().cast(_SPANS))
+    no_spans, cut_out = F.array().cast(_SPANS), F.arrow_udf(_cut_out, "binary")
+    suspects = join_splittable(keyed.where(is_suspect), found, ["text_key"], "left")
+    spans = F.coalesce("spans", no_spans)
+    cut = suspects.select("row", cut_out(data, spans).alias("kept"), spans.alias("spans"))
+    whole = keyed.where(~is_suspect).select("row", data, no_spans)
     return unboxed(
         cut.union(whole),
         removed_spans=F.col("spans"),
@@ -80,10 +78,10 @@ def remove_repeats(
     )
 
 
-def _long_matches(
+def _repeated_spans(
     texts: DataFrame, width: int, anchor_sizes: Sequence[int], max_segments: int
 ) -> DataFrame:
-    """Spans (text_key, start, end) that cover the repeated windows of texts (text_key, data)."""
+    """Of texts (text_key, data), those with repeated windows, and the ``spans`` these cover."""
     anchor_size, *longer = anchor_sizes
     segments = texts.mapInArrow(partial(_list_segments, width, anchor_size), _SEGMENTS)
     segments = materialize(segments, "segments")
@@ -93,9 +91,10 @@ def _long_matches(
     distinct = materialize(_distinct_segments(candidates, texts), "segment-texts")
 
     is_crowded = F.col("siblings") > max_segments if longer else F.lit(False)
+    # The work per shuffled byte is high, so Spark must not merge these partitions by their size.
     matches = (
         distinct.where(~is_crowded)
-        .repartition("anchor")
+        .repartition(shuffle_width(texts.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_match_shards, width), "segment binary, first bigint, last bigint")
     )
@@ -103,11 +102,26 @@ def _long_matches(
     if not crowded.isEmpty():
         twice = F.explode(F.array_repeat("data", 1 + F.col("has_copy").cast("int")))
         crowded = crowded.select(F.col("segment").alias("text_key"), twice.alias("data"))
-        matches = matches.union(_long_matches(crowded, width, longer, max_segments))
-    start = F.col("start")
-    return join_splittable(candidates, matches, ["segment"]).select(
-        "text_key", (start + F.col("first")).alias("start"), (start + F.col("last")).alias("end")
+        finer = _repeated_spans(crowded, width, longer, max_segments)
+        matches = matches.union(finer.select("text_key", F.inline("spans")))
+    placed = join_splittable(candidates, matches, ["segment"]).selectExpr(
+        "text_key", "struct(start + first AS start, start + last AS end) AS span"
     )
+    # Copies of a text have the same spans, so its length bounds the set.
+    gathered = placed.groupBy("text_key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    return gathered.withColumn("spans", _merged(F.col("spans")).cast(_SPANS))
+
+
+def _merged(spans: Column) -> Column:
+    """The maximal runs of spans whose starts and ends both ascend."""
+
+    def gap_before(place: Column) -> Column:
+        apart = F.get(spans, place)["start"] > F.get(spans, place - 1)["end"]
+        return F.coalesce(apart, F.lit(True))
+
+    opening = F.filter(spans, lambda _, place: gap_before(place))
+    closing = F.filter(spans, lambda _, place: gap_before(place + 1))
+    return F.arrays_zip(opening["start"], closing["end"])
 
 
 def _distinct_segments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -136,16 +150,14 @@ def _list_segments(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for portion in arrays.text_portions(batch["data"], _SCAN_BYTES):
-            data, bounds = arrays.text_bytes(batch["data"][portion])
-            if np.diff(bounds).max() < width:
-                continue
+        for rows, offsets, data, bounds in _stretches(batch["data"], width):
             owners, starts, ends, anchors, occurrences = _segments(data, bounds, width, anchor_size)
             view, spans = memoryview(data), zip(starts.tolist(), ends.tolist())
+            shift = offsets[owners] - bounds[owners]
             columns = {
-                "text_key": batch["text_key"][portion].take(owners),
-                "start": (starts - bounds[owners]).astype(np.int32),
-                "end": (ends - bounds[owners]).astype(np.int32),
+                "text_key": batch["text_key"].take(rows[owners]),
+                "start": (starts + shift).astype(np.int32),
+                "end": (ends + shift).astype(np.int32),
                 "anchor": anchors.view(np.int64),
                 "occurrences": occurrences.astype(np.int32),
                 "segment": [hashlib.sha256(view[start:end]).digest()[:16] for start, end in spans],
@@ -155,6 +167,22 @@ def _list_segments(
             yield pa.concat_batches(found)
 
 
+def _stretches(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Overlapping stretches that hold each window once, in portions of bounded size.
+
+    A portion is each stretch's row and offset in its text, their bytes, and their bounds.
+    """
+    data, bounds = arrays.text_bytes(texts)
+    counts = ((np.diff(bounds) - width) // _SCAN_BYTES + 1).clip(0)
+    rows = np.repeat(np.arange(len(texts)), counts)
+    offsets = arrays.ranges(np.zeros_like(counts), counts) * _SCAN_BYTES
+    starts = bounds[rows] + offsets
+    ends = np.minimum(starts + _SCAN_BYTES + width - 1, bounds[rows + 1])
+    for part in arrays.portions(ends - starts, _SCAN_BYTES):
+        joined = np.concatenate([data[start:end] for start, end in zip(starts[part], ends[part])])
+        yield rows[part], offsets[part], joined, arrays.bounds_of(ends[part] - starts[part])
+
+
 def _segments(
     data: np.ndarray, bounds: np.ndarray, width: int, anchor_size: int
 ) -> tuple[np.ndarray, ...]:
@@ -178,7 +206,7 @@ def _segments(
     return owners[first], starts[first], ends[last], anchors[first], np.diff(runs)
 
 
-def _slide(values: np.ndarray, size: int, combine) -> np.ndarray:
+def _slide(values: np.ndarray, size: int, combine: Callable) -> np.ndarray:
     """Combine every ``size`` consecutive values, by doubling stretches that may overlap."""
     covered = 1
     while covered < size:
@@ -224,18 +252,10 @@ def _match_shards(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             yield pa.record_batch({"segment": shard["segment"].take(owners)} | spans)
 
 
-def _cut_out(texts: pa.Array, matches: pa.Array) -> pa.Array:
-    """Per text, the bytes outside its matches, and the matches merged into maximal runs."""
-    results = []
-    for text, found in zip(texts, matches):
-        data, runs = text.as_py(), []
-        edges = [edge.to_pylist() for edge in found.values.flatten()] if found.is_valid else []
-        for start, end in sorted(zip(*edges)):
-            if runs and start <= runs[-1][1]:
-                runs[-1] = (runs[-1][0], max(runs[-1][1], end))
-            else:
-                runs.append((start, end))
-        gaps = zip([0, *(end for _, end in runs)], [*(start for start, _ in runs), len(data)])
-        results.append((b"".join(data[start:end] for start, end in gaps), runs))
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    return pa.array(results, pa.struct({"kept": pa.binary(), "spans": pa.list_(span)}))
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Per text, the bytes outside its spans."""
+    kept = []
+    for data, removed in zip(texts.to_pylist(), spans):
+        starts, ends = (edge.to_pylist() for edge in removed.values.flatten())
+        kept.append(b"".join(data[first:end] for first, end in zip([0, *ends], [*starts, None])))
+    return pa.array(kept, pa.binary())

@@ -84,6 +84,7 @@ def test_odd_rows(table):
     texts = [None, "", "short", "short", "x" * 40, "y" * 41, "ab" * 3_000, f"{twice}|{twice}"]
     texts += [f"é{shared}é", f"©{shared}è", f"1{nearly}2", f"3{nearly}4", shared[:20], shared[20:]]
     texts += [prose(4, 50)] * 3 + [f"{prose(5, 30_000)} {shared}"]
+    texts += [texts[-1].encode()[2**16 - 25 : 2**16 + 25].decode(errors="ignore")]
     docs = table([(None, text, 1, "x") for text in texts], f"{DOCS}, data int, kept_bytes string")
     result = remove_repeats(docs, 40)
     assert result.columns == [*docs.columns, "removed_spans", "kept_text"]
