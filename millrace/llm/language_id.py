@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import bounds_of, ranges, rebatched, text_portions
 from millrace.llm.columns import boxed, unboxed, utf8
 from millrace.schemas import from_rows
+from millrace.sources.storage import temporary_work
 from millrace.sources.tables import materialize
 
 UNDETERMINED = "und"
@@ -26,7 +27,7 @@ MAX_LANGUAGES = 256
 
 _ORDERS = (2, 4)
 _PORTION_BYTES = 2**18
-_TRAINING_BYTES = 2**21
+_MAX_SYMBOLS = 2**21
 _STIR = np.uint64(0x9E3779B97F4A7C15)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -99,9 +100,9 @@ def fit(
     rates = from_rows(spark, rates, "label string, language int, rate double")
     drawn = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40 < F.col("rate")
     sample = labelled.join(F.broadcast(rates), "label").where(drawn).select("language", "text")
-    known = _characteristic_ngrams(sample.distinct(), min_relative_frequency)
-
-    masks = _fill_filters(known, len(sizes), slot_bits)
+    with temporary_work(spark):
+        known = _characteristic_ngrams(sample.distinct(), min_relative_frequency)
+        masks = _fill_filters(known, len(sizes), slot_bits)
     fill = [np.mean(masks[number // 8] >> number % 8 & 1) for number in range(len(sizes))]
     return LanguageModel(tuple(name for name, _ in sizes), masks, np.square(fill))
 
@@ -140,7 +141,7 @@ def _shifts(slot_bits: int) -> tuple[int, int]:
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hashes of all texts' n-grams, and how many belong to each text.
+    """In bounded parts, the hashes of all the texts' n-grams, and how many belong to each text.
 
     Letters are lower-cased. Whatever stands between or around words becomes one boundary mark.
     """
@@ -151,19 +152,21 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     is_letter = np.char.isalpha(characters).take(points)
     kept = is_letter | np.roll(is_letter, 1)
     kept[starts] = True
-    symbols = (points * is_letter)[kept].astype(np.uint64)
-    lengths = np.add.reduceat(kept, starts, dtype=np.int64)
-    hashes = np.ones(len(symbols), np.uint64)
-    for order in range(1, max(_ORDERS) + 1):
-        following = symbols[order - 1 :]
-        hashes = (hashes[: len(following)] + following) * _STIR
-        if order in _ORDERS:
-            counts = (lengths - order + 1).clip(0)
-            yield hashes.take(ranges(bounds_of(lengths)[:-1], counts)).view(np.int64), counts
+    symbols = (points * is_letter)[kept]
+    bounds = bounds_of(np.add.reduceat(kept, starts, dtype=np.int64))
+    for first in range(0, len(symbols), _MAX_SYMBOLS):
+        stretch = symbols[first : first + _MAX_SYMBOLS + max(_ORDERS) - 1].astype(np.uint64)
+        hashes, starts = np.ones(len(stretch), np.uint64), (bounds[:-1] - first).clip(0)
+        for order in range(1, max(_ORDERS) + 1):
+            following = stretch[order - 1 :]
+            hashes = (hashes[: len(following)] + following) * _STIR
+            if order in _ORDERS:
+                counts = ((bounds[1:] - first - order + 1).clip(max=_MAX_SYMBOLS) - starts).clip(0)
+                yield hashes.take(ranges(starts, counts)).view(np.int64), counts
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rebatched(batches, "text", _TRAINING_BYTES):
+    for batch in rebatched(batches, "text", _MAX_SYMBOLS):
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             for hashes, _ in _ngrams(texts):

@@ -36,7 +36,7 @@ def test_every_language_is_recognised_in_any_case(model):
 
 
 def test_odd_rows(table, model):
-    late_majority = f"{prose(1, 30_000, LETTERS['l1'])} {prose(2, 40_000, LETTERS['l9'])}"
+    late_majority = prose(1, 4_000, LETTERS["l1"]) * 100 + prose(2, 4_500, LETTERS["l9"]) * 100
     texts = [None, "", " \n", "12 + ½ = ²", "a", "a", "ж", late_majority]
     docs = table([(None, text, "x", 7) for text in texts], f"{DOCS}, score string, best int")
     result = language_id.identify(docs, model)
