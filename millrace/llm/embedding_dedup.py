@@ -69,21 +69,15 @@ def near_duplicates(
     # Once written, the node numbers are fixed. No result depends on their order.
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
-    labels = points.groupBy("label").agg(
-        F.count("*").alias("n"), F.max(F.size("vector")).alias("d")
-    )
+    labels = points.groupBy("label").agg(F.expr("count(*) AS n"), F.expr("max(size(vector)) AS d"))
     count, largest, width = labels.selectExpr("sum(n)", "max(n)", "greatest(max(d), 2)").first()
     if count:
         wanted = math.ceil(sample_components / width)
         drawn = draw_sample(points.select("label", "vector"), count, wanted, seed)
-        sample = unit(matrix(drawn["vector"], width))
-        centres = _crowd_centres(sample, min_cosine)
-        # A crowd would draw most of the codes to itself, so it counts as one vector.
-        sample = np.concatenate([centres, sample[_crowds(sample, centres, min_cosine) == 0]])
+        centres, sample = _without_crowds(unit(matrix(drawn["vector"], width)), min_cosine)
         codes = min(math.isqrt(largest // _CELL_ROWS), len(sample) // _SAMPLE_ROWS_PER_CODE)
         grid = ProductGrid.fit(sample, max(2, codes), min_cosine, target_recall, seed)
-        cell_rows = math.ceil(largest / len(grid.back) ** 2)
-        tile_cells = max(1, block_rows // cell_rows)
+        tile_cells = max(1, block_rows // math.ceil(largest / len(grid.back) ** 2))
         located = _located(points, grid, centres, min_cosine)
         compared = _search(located, tile_cells, block_rows, width, min_cosine)
         found = materialize(compared.union(_crowd_links(located)), "vector-links")
@@ -100,14 +94,18 @@ def near_duplicates(
     return linked.select("vec_id", n_links, "component_id").union(alone).withColumn("kept", kept)
 
 
-def _crowd_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
-    """The mean directions of the large groups of near copies that a sample shows."""
+def _without_crowds(sample: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of the crowds in a sample, and the sample with those in their place.
+
+    A crowd would otherwise draw most of the grid's codes to itself.
+    """
     directions, centres = sample[:_CROWD_SAMPLE], []
     is_close = np.array([directions @ direction >= min_cosine for direction in directions])
     while (members := is_close[is_close.sum(axis=1).argmax()].copy()).sum() >= _MIN_CROWD:
         centres.append(unit(directions[members].sum(axis=0)))
         is_close[members] = is_close[:, members] = False
-    return np.reshape(centres, (-1, sample.shape[1]))
+    centres = np.reshape(centres, (-1, sample.shape[1]))
+    return centres, np.concatenate([centres, sample[_crowds(sample, centres, min_cosine) == 0]])
 
 
 def _crowds(directions: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.ndarray:
