@@ -11,18 +11,18 @@ hot, and a mixed corpus keeps its order from shard to shard. For shards of one t
 sort the input by it first.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+import itertools
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.llm.batches import binary_array, bounds_of, rebatched
 from millrace.llm.bm25 import MAX_SHARD_BYTES, CorpusStatistics, ShardIndex
-from millrace.llm.tokenizing import TextEncoder, share_tokenizer
+from millrace.llm.tokenizing import encoded, id_and_text, share_tokenizer
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
@@ -57,76 +57,75 @@ def pack(
     """
     if shard_bytes > MAX_SHARD_BYTES:
         raise ValueError(f"a shard may have at most {MAX_SHARD_BYTES} bytes")
-    rows = docs.select(
-        F.col(doc_id).cast("bigint").alias("doc_id"),
-        F.make_valid_utf8(F.col(text).cast("string")).alias("text"),
-    )
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     statistics = docs.sparkSession.sparkContext.broadcast(vars(CorpusStatistics.of(docs, text)))
 
-    def arrange(shard: pa.RecordBatch, lengths: np.ndarray, filled: int) -> np.ndarray:
-        index = ShardIndex(shard["text"], CorpusStatistics(**statistics.value))
-        names = shard["doc_id"].dictionary_encode().indices.to_numpy(zero_copy_only=False)
-        scores = partial(index.scores, query_terms=query_terms)
-        return _fill_windows(scores, lengths, names, window, filled)
-
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_number = TaskContext.get().partitionId() << _TASK_SHIFT
-        encoder, ids_before, docs_before = None, 0, 0
-        for shard in rebatched(batches, "text", shard_bytes):
-            encoder = encoder or TextEncoder(*shared.value)
-            ids, bounds = encoder.encode(shard["text"], end_id)
-            lengths = np.diff(bounds)
-            order = arrange(shard, lengths, ids_before % window)
-            stream = np.concatenate([ids[bounds[doc] : bounds[doc + 1]] for doc in order])
-
-            doc_bounds = bounds_of(lengths[order])
-            cuts = np.union1d(doc_bounds, np.arange(-ids_before % window, len(stream), window))
-            places = np.searchsorted(doc_bounds, cuts[:-1], "right") - 1
-            sequences, offsets = np.divmod(ids_before + cuts[:-1], window)
-            yield pa.record_batch(
-                {
-                    "doc_id": shard["doc_id"].take(order[places]),
-                    "start": cuts[:-1] - doc_bounds[places],
-                    "length": np.diff(cuts),
-                    "doc_tokens": lengths[order[places]],
-                    "sequence_id": first_number + sequences,
-                    "offset": offsets,
-                    "doc_no": first_number + docs_before + order[places],
-                    "token_ids": binary_array(stream, cuts),
-                }
-            )
-            ids_before, docs_before = ids_before + len(stream), docs_before + len(shard)
-
-    return rows.mapInArrow(pack_task, PIECES)
-
-
-def _fill_windows(
-    scores_for: Callable[[int], np.ndarray],
-    lengths: np.ndarray,
-    names: np.ndarray,
-    window: int,
-    filled: int,
-) -> np.ndarray:
-    """The order in which a shard's documents go into windows, the first one already ``filled``."""
-    order, used = [], np.zeros(len(lengths), bool)
-
-    def take(doc: int) -> int:
-        order.append(doc)
-        used[doc] = True
-        return int(lengths[doc])
-
-    while len(order) < len(lengths):
-        if not order or filled == 0:
-            filled = (filled + take(used.argmin())) % window
-            continue
-        seed = order[-1]
-        scores = scores_for(seed)
-        scores[names == names[seed]] = -1
-        scores[used] = -np.inf
-        while filled < window and len(order) < len(lengths):
-            neighbour = scores.argmax()
-            scores[neighbour] = -np.inf
-            filled += take(neighbour)
-        filled %= window
-    return np.array(order)
+        packer = _Packer(CorpusStatistics(**statistics.value), window, query_terms, first_number)
+        shards = rebatched(batches, "text", shard_bytes)
+        return itertools.starmap(packer.pieces, encoded(shards, shared, end_id))
+
+    return id_and_text(docs, doc_id, text).mapInArrow(pack_task, PIECES)
+
+
+@dataclass
+class _Packer:
+    """The windows of one task. A shard goes on in the window that the one before it left open."""
+
+    corpus: CorpusStatistics
+    window: int
+    query_terms: int
+    first_number: int
+    ids_packed: int = 0
+    docs_packed: int = 0
+
+    def pieces(self, shard: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+        """Lay the shard's documents end to end, and cut them wherever a window ends."""
+        lengths = np.diff(bounds)
+        order = self._order(shard, lengths)
+        stream = np.concatenate([ids[bounds[doc] : bounds[doc + 1]] for doc in order])
+        doc_bounds = bounds_of(lengths[order])
+        window_ends = np.arange(-self.ids_packed % self.window, len(stream), self.window)
+        cuts = np.union1d(doc_bounds, window_ends)
+        places = np.searchsorted(doc_bounds, cuts[:-1], "right") - 1
+        sequences, offsets = np.divmod(self.ids_packed + cuts[:-1], self.window)
+        columns = {
+            "doc_id": shard["doc_id"].take(order[places]),
+            "start": cuts[:-1] - doc_bounds[places],
+            "length": np.diff(cuts),
+            "doc_tokens": lengths[order[places]],
+            "sequence_id": self.first_number + sequences,
+            "offset": offsets,
+            "doc_no": self.first_number + self.docs_packed + order[places],
+            "token_ids": binary_array(stream, cuts),
+        }
+        self.ids_packed += len(stream)
+        self.docs_packed += len(shard)
+        return pa.record_batch(columns)
+
+    def _order(self, shard: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
+        """Fill each window with the best unused neighbours of the document that opens it."""
+        index = ShardIndex(shard["text"], self.corpus)
+        names = shard["doc_id"].dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        order, used, filled = [], np.zeros(len(shard), bool), self.ids_packed
+
+        def take(doc: int) -> int:
+            order.append(doc)
+            used[doc] = True
+            return int(lengths[doc])
+
+        while len(order) < len(shard):
+            filled %= self.window
+            if not order or filled == 0:
+                filled += take(used.argmin())
+                continue
+            seed = order[-1]
+            scores = index.scores(seed, self.query_terms)
+            scores[names == names[seed]] = -1
+            scores[used] = -np.inf
+            while filled < self.window and len(order) < len(shard):
+                neighbour = scores.argmax()
+                scores[neighbour] = -np.inf
+                filled += take(neighbour)
+        return np.array(order)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import frame_of_reference
 from millrace.llm.batches import binary_array, bounds_of, portions, rebatched
-from millrace.llm.tokenizing import TextEncoder, share_tokenizer
+from millrace.llm.tokenizing import encoded, id_and_text, share_tokenizer
 from millrace.schemas import from_rows
 
 # ``part`` numbers the writing tasks in order, and ``offset`` counts the ids before a chunk in it.
@@ -48,10 +48,8 @@ def write_tokens(
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = None, 0
-        for batch in rebatched(batches, "text", _ENCODING_BYTES):
-            encoder = encoder or TextEncoder(*shared.value)
-            ids, bounds = encoder.encode(batch["text"], end_id)
+        portioned, offset = rebatched(batches, "text", _ENCODING_BYTES), 0
+        for batch, ids, bounds in encoded(portioned, shared, end_id):
             lengths = np.diff(bounds)
             for held in portions(lengths, _CHUNK_TOKENS):
                 first, end = bounds[held.start], bounds[held.stop]
@@ -59,11 +57,7 @@ def write_tokens(
             offset += len(ids)
 
     # The input partition lets even the copies of one row be shared among ranges.
-    rows = docs.select(
-        F.col(doc_id).cast("bigint").alias("doc_id"),
-        F.make_valid_utf8(F.col(text).cast("string")).alias("text"),
-        F.spark_partition_id().alias("origin"),
-    )
+    rows = id_and_text(docs, doc_id, text).withColumn("origin", F.spark_partition_id())
     (
         rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
         .select("doc_id", "text", F.spark_partition_id().alias("part"))

@@ -1,8 +1,10 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
+import ctypes
 import json
 import os
-from collections.abc import Iterator
+import platform
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -10,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm.batches import binary_array, bounds_of, text_bytes, text_portions
@@ -24,7 +27,7 @@ _JOINED_WORDS = 100
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors, for `TextEncoder`.
+    """Send a tokenizer file to the executors, for `encoded`.
 
     The default is `DEFAULT_TOKENIZER` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
@@ -33,6 +36,23 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast((definition, _token_sizes(json.loads(definition))))
 
 
+def id_and_text(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The two columns as ``doc_id`` and ``text``. Bytes that are not UTF-8 become U+FFFD."""
+    valid = F.make_valid_utf8(F.col(text).cast("string"))
+    return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), valid.alias("text"))
+
+
+def encoded(
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each batch of a task, with what `TextEncoder.encode` makes of its ``text``."""
+    _reuse_freed_memory()
+    encoder = None
+    for batch in batches:
+        encoder = encoder or TextEncoder(*tokenizer.value)
+        yield batch, *encoder.encode(batch["text"], end_id)
+
+
 class TextEncoder:
     """Gives the tokenizer's ids without added special tokens, asking it once per distinct word.
 
@@ -44,8 +64,6 @@ class TextEncoder:
     def __init__(self, definition: str, token_sizes: np.ndarray | None):
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        # Arrow's own allocator would hold on to freed memory that NumPy then cannot use.
-        pa.set_memory_pool(pa.system_memory_pool())
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -105,6 +123,15 @@ class TextEncoder:
         self._words = self._word_ids = pa.array([], pa.binary())
 
 
+def _reuse_freed_memory() -> None:
+    """Let Arrow and NumPy share one heap, which keeps a batch's pages for the next batch."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    if platform.libc_ver()[0] == "glibc":
+        trim_threshold, mmap_threshold = -1, -3
+        ctypes.CDLL(None).mallopt(trim_threshold, 2**28)
+        ctypes.CDLL(None).mallopt(mmap_threshold, 2**25)
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the bounds between the texts among them."""
     data, text_bounds = text_bytes(texts)
