@@ -1,7 +1,8 @@
 """From raw documents to packed training windows, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return documents with the columns that they were given.
+the last return documents with the columns that they were given, whatever their names. Texts of any
+length are processed whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,22 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter, or that resemble none of the labelled languages."""
+    """Drop the texts that have no letter, or that resemble none of the labelled languages.
+
+    Null and empty texts go, and so do all texts if none has a label. Nulls in other columns, ties
+    between languages and repeated rows are no reason to drop a row.
+    """
     queries.use_small_batches(spark)
     model = language_id.fit(docs.where(~queries.is_held_out()))
     return language_id.keep_identified(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    The smallest id stays, null ids come last, and a hash settles ties. Repeated rows are one group,
+    and so are all null and blank texts.
+    """
     queries.use_small_batches(spark)
     return simhash.drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
@@ -31,7 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms, and correct ``n_chars`` where a text has changed."""
+    """Replace personal data by pseudonyms, and correct ``n_chars`` where a text has changed.
+
+    Every row stays, also a repeated one. Null and empty texts are left as they are.
+    """
     texts = boxed(docs, text=F.col("text"), n_chars=F.col("n_chars"))
     changed = pseudonyms.pseudonymize(texts, queries.pseudonym_key(spark))
     length = F.when(F.col("n_pseudonyms") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -39,12 +51,20 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at their target weights. A document that is repeated keeps its id."""
+    """Interleave the sources at their target weights. A document that is repeated keeps its id.
+
+    Null is a source like any other, repeated rows are separate documents, and a hash settles ties.
+    Null and blank texts have no words, and are not taken.
+    """
     return queries.standard_mix(docs).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into the pieces of training windows."""
+    """Cut the documents' token ids into the pieces of training windows.
+
+    Every row is packed, also with a null or repeated id. A null or empty text is the end id alone,
+    and of equally good neighbours the earlier row comes first.
+    """
     queries.use_small_batches(spark)
     return queries.packed_pieces(docs)
 
