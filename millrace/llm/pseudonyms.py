@@ -24,7 +24,7 @@ _FEISTEL_STEPS = 10
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
 
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 # A date is read by the first of these layouts that writes it back the same.
 _DATE_LAYOUTS = (
     "yyyy-MM-dd",
@@ -35,13 +35,46 @@ _DATE_LAYOUTS = (
     "M/d/yyyy",
     "dd/MM/yyyy",
     "d/M/yyyy",
+    "dd-MM-yyyy",
+    "MM-dd-yyyy",
     "MMMM d, yyyy",
     "MMMM dd, yyyy",
     "d MMMM yyyy",
     "dd MMMM yyyy",
+    "MMM d, yyyy",
+    "MMM dd, yyyy",
+    "d MMM yyyy",
+    "dd MMM yyyy",
 )
 # A character of an e-mail address is replaced by one from the same alphabet.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüý")
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïñòóôõöøùúûüý",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
+# The countries whose IBANs have each length, by the registry of ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def permute(fields: Column, radices: Column, secret: Column) -> Column:
@@ -103,13 +136,34 @@ def _with_luhn_digit(payload: Column) -> Column:
     return F.array_append(payload, F.pmod(-total, 10))
 
 
+def _passes_luhn(digits: Column) -> Column:
+    return _with_luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == digits
+
+
+def _cut_around_cards(run: Column) -> Column:
+    """A run of four-digit groups in parts, so that each card number in it is one of them.
+
+    The groups at which a valid number starts are marked, and the marks are taken from the left.
+    """
+
+    def marked(groups: Column) -> Column:
+        def mark(group: Column, place: Column) -> Column:
+            number = F.concat(*(F.get(groups, place + ahead) for ahead in range(4)))
+            return F.concat_ws("", F.when(_let(_numbers(number), _passes_luhn), "!"), group)
+
+        return F.array_join(F.transform(groups, mark), "")
+
+    parts = _matches(_let(_matches(run, r"\d{4}\D?"), marked), r"!\d{4}(?:\D!?\d{4}){3}|[^!]+")
+    return F.transform(parts, lambda part: F.replace(part, F.lit("!")))
+
+
 def _card(value: Column, secret: Column) -> Column:
-    """The first digit, which names the network, stays."""
+    """It has at most 19 digits. The first, which names the network, stays."""
 
     def replace(digits: Column) -> Column:
         payload = F.slice(digits, 1, F.size(digits) - 1)
         new = _let(_permute_digits(payload, secret, kept=1), _with_luhn_digit)
-        return F.when(_with_luhn_digit(payload) == digits, _refill(value, r"\d", new))
+        return F.when((F.size(digits) <= 19) & _passes_luhn(digits), _refill(value, r"\d", new))
 
     return _let(_numbers(value), replace)
 
@@ -182,6 +236,23 @@ def _ip_address(value: Column, secret: Column) -> Column:
     return F.when(F.array_max(octets) < 256, _refill(value, r"\d+", new))
 
 
+def _ipv6_address(value: Column, secret: Column) -> Column:
+    """A global address has one global pseudonym in all its spellings, written with all groups."""
+
+    def groups_of(text: Column) -> Column:
+        return F.transform(_matches(text, r"\w+"), lambda group: F.conv(group, 16, 10).cast("int"))
+
+    def moved(groups: Column, by: int) -> Column:
+        return F.transform(groups, lambda group, place: group + (place == 0).cast("int") * by)
+
+    halves, missing = F.split(value, "::"), 8 - F.regexp_count(value, F.lit(r"\w+"))
+    after_gap = groups_of(F.coalesce(F.get(halves, 1), F.lit("")))
+    old = F.concat(groups_of(halves[0]), F.array_repeat(F.lit(0), missing), after_gap)
+    new = moved(permute(moved(old, -0x2000), F.lit([0x2000] + [0x10000] * 7), secret), 0x2000)
+    written = F.array_join(F.transform(new, lambda group: F.format_string("%x", group)), ":")
+    return F.when(F.size(halves) == F.when(missing > 0, 2).otherwise(1), written)
+
+
 def _date(value: Column, secret: Column) -> Column:
     """One day has one pseudonym in all layouts."""
     first_day, (highs, lows) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
@@ -200,7 +271,7 @@ def _date(value: Column, secret: Column) -> Column:
 
 
 def _email(value: Column, secret: Column) -> Column:
-    """Punctuation, the places of capitals, other scripts and the top-level domain stay."""
+    """Punctuation, the places of capitals, unlisted letters and the top-level domain stay."""
     known = "".join(_ALPHABETS)
     changing = rf"[{known}{known.upper()}](?=.*\.)"
 
@@ -232,31 +303,64 @@ class _Kind:
     pseudonym: Callable[[Column, Column], Column]
 
 
+_YEAR = r"(?:19|20)\d\d"
+_DATE = (
+    rf"{_YEAR}[-/]\d\d[-/]\d\d|\d\d?[./]\d\d?[./]{_YEAR}|\d\d-\d\d-{_YEAR}"
+    rf"|{_MONTH} \d\d?, {_YEAR}|\d\d? {_MONTH} {_YEAR}"
+)
+# Numbers may be grouped by any kind of space, such as the one that forbids a line break.
+_SPACE = r"\p{Zs}"
+_OTHER_CARD = rf"[2-6]\d{{3}}(?:\d{{9,15}}|[{_SPACE}-]\d{{6}}[{_SPACE}-]\d{{4,5}})|\d{{16}}"
+_HYPHENATED_CARD = r"\d{4}(?:-\d{4}){3}"
+_SPACED_CARD = rf"\d{{4}}(?:{_SPACE}\d{{4}}){{3}}"
+_SOCIAL_SECURITY_NUMBER = r"\d{3}-\d{2}-\d{4}"
+_NATIONAL_PHONE = rf"(?:\(\d{{3}}\){_SPACE}?|\d{{3}}[.-])\d{{3}}[{_SPACE}.-]\d{{4}}"
+_IPV6_ADDRESS = r"[23]\p{XDigit}{3}:\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){1,6}"
+# A number of open length ends where another value begins.
+_NEXT_VALUE = "|".join(
+    [_DATE, _OTHER_CARD, _HYPHENATED_CARD, _SOCIAL_SECURITY_NUMBER, _NATIONAL_PHONE, _IPV6_ADDRESS]
+)
+_WHOLE_CARDS = rf"(?:{_SPACE}{_SPACED_CARD})++(?!{_SPACE}\d{{4}}\b)"
+_PHONE_DIGIT = rf"\)?[{_SPACE}.-]?\(?\d"
+_LISTED_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?:{_SPACE}?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
 KINDS = {
     "email": _Kind(
-        r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email
+        r"[\p{LC}\d_][\p{LC}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email
+    ),
+    "iban": _Kind(
+        rf"(?=[A-Z]{{2}}\d\d)(?:{_LISTED_IBAN}"
+        rf"|\w{{4}}(?:{_SPACE}?[A-Z\d]{{4}}){{2,7}}(?:{_SPACE}?[A-Z\d]{{1,3}})?)",
+        _iban,
     ),
-    "iban": _Kind(r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
     "north_american_phone": _Kind(
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
+        rf"(?:\+?1[{_SPACE}.-]?)?{_NATIONAL_PHONE}"
+        rf"|\+1{_SPACE}?\d{{3}}{_SPACE}?\d{{3}}[{_SPACE}-]?\d{{4}}",
         _north_american_phone,
     ),
-    "international_phone": _Kind(r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}", _international_phone),
+    "international_phone": _Kind(
+        rf"\+[2-9](?:{_PHONE_DIGIT}){{7}}"
+        rf"(?:(?!{_SPACE}(?:{_NEXT_VALUE})|{_WHOLE_CARDS}){_PHONE_DIGIT}){{0,7}}",
+        _international_phone,
+    ),
     "card": _Kind(
-        r"[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})|\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})",
+        rf"{_OTHER_CARD}|{_HYPHENATED_CARD}(?:-(?!{_DATE})\d{{4}})*"
+        rf"|{_SPACED_CARD}(?:{_SPACE}(?!{_NEXT_VALUE})\d{{4}})*",
         _card,
     ),
-    "social_security_number": _Kind(r"\d{3}-\d{2}-\d{4}", _social_security_number),
+    "social_security_number": _Kind(_SOCIAL_SECURITY_NUMBER, _social_security_number),
     "ip_address": _Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    "date": _Kind(
-        r"\d{4}[-/]\d\d[-/]\d\d|\d\d?[./]\d\d?[./]\d{4}"
-        rf"|{_MONTH} \d\d?, \d{{4}}|\d\d? {_MONTH} \d{{4}}",
-        _date,
-    ),
+    "ipv6_address": _Kind(_IPV6_ADDRESS, _ipv6_address),
+    "date": _Kind(_DATE, _date),
 }
-# A value is no part of a longer word or dotted number. A time of day may follow a date.
-_BEFORE = r"(?<![\p{L}\d])(?<!\d\.)"
-_AFTER = r"(?:(?![\p{L}\d]|\.\d)|(?=T\d\d:))"
+# A value is no part of a longer word or dotted number. A time of day may follow a date. Letters
+# without case may touch a value, since Chinese, Japanese and Thai put no spaces between words.
+_BEFORE = r"(?<![\p{LC}\d])(?<!\d\.)"
+_AFTER = r"(?:(?![\p{LC}\d]|\.\d)|(?=T\d\d:))"
+_MORE_GROUPS_THAN_A_CARD = rf"^\d{{4}}(?:[{_SPACE}-]\d{{4}}){{4,}}+$"
 
 
 def pseudonymize(
@@ -284,14 +388,20 @@ def pseudonymize(
         ]
         return F.struct(value.alias("old"), F.coalesce(*attempts).alias("new"))
 
-    def rewritten(values: Column) -> Column:
-        count = F.size(F.array_compact(values["new"]))
-        replacements = F.transform(values, lambda value: F.coalesce(value["new"], value["old"]))
-        new_text = _refill(original, pattern, replacements)
+    def values_in(match: Column) -> Column:
+        parts = F.when(match.rlike(_MORE_GROUPS_THAN_A_CARD), _cut_around_cards(match))
+        return F.transform(parts.otherwise(F.array(match)), pseudonym)
+
+    def joined(values: Column) -> Column:
+        return F.array_join(F.zip_with(values["new"], values["old"], F.nvl), "")
+
+    def rewritten(matches: Column) -> Column:
+        count = F.size(F.array_compact(F.flatten(matches)["new"]))
+        new_text = _refill(original, pattern, F.transform(matches, joined))
         return F.when(count > 0, F.struct(new_text.alias("text"), count.alias("count")))
 
     # Most texts have neither a digit nor an at sign, and are spared the long pattern.
-    new = _let(F.transform(_matches(original, pattern), pseudonym), rewritten)
+    new = _let(F.transform(_matches(original, pattern), values_in), rewritten)
     changed = boxed(docs, old=original, new=F.when(original.rlike(r"[\d@]"), new))
     results = {
         text.lower(): F.coalesce("new.text", "old"),

@@ -1,6 +1,7 @@
 """All numbers, addresses and keys in this module are made up for the tests."""
 
 import ipaddress
+import itertools
 import re
 from datetime import date, datetime, timedelta
 
@@ -17,10 +18,12 @@ KEY = "made-up key"
 CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"]
 PHONES = ["+1 (212) 555-0142", "212-555-0142", "(212) 555-0142", "+12125550142", "212.555.0142"]
 OTHER_PHONES = ["+33 1 99 00 12 34", "+44 (0)20 7946 0018", "+1 (012) 555-0142"]
-IBANS = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
+IBANS = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "BE68 5390 0754 7034"]
 SOCIAL = ["078-05-1120", "665-01-0001", "667-99-9999", "899-12-3456"]
 ADDRESSES = ["192.0.2.1", "203.0.113.255"]
+LONG_ADDRESSES = ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8A2E:0370:7334", "3fff:1::1"]
 EMAILS = ["Ana.Roe42@mail.example.com", "ana.roe42@mail.example.com", "josé@example.org"]
+EMAILS += ["Иван@пример.рф", "Σοφια@δοκιμη.ελ"]
 DATES = {
     "1984-02-29": "%Y-%m-%d",
     "29.02.1984": "%d.%m.%Y",
@@ -28,6 +31,9 @@ DATES = {
     "29/02/1984": "%d/%m/%Y",
     "February 29, 1984": "%B %d, %Y",
     "29 February 1984": "%d %B %Y",
+    "29-02-1984": "%d-%m-%Y",
+    "Feb 29, 1984": "%b %d, %Y",
+    "29 Feb 1984": "%d %b %Y",
 }
 DAYS = [str(date(1900, 1, 1) + timedelta(n)) for n in (*range(0, 73_049, 101), 73_048)]
 INVALID = [
@@ -39,12 +45,17 @@ INVALID = [
     "112-555-0142",
     "256.1.1.1",
     "1.2.3.4.5",
+    "2024:01:02:10:11:12",
+    "2001:db8::1::2",
+    "1111 1111 1111 1111 1111",
+    "Marble 12, 1984",
     "1983-02-29",
     "1850-01-01",
     "Version 2.0, id a4111111111111111",
     "at @ example.com",
 ]
 VALID = [*CARDS, *PHONES, *OTHER_PHONES, *IBANS, *SOCIAL, *ADDRESSES, *EMAILS, *DATES]
+VALID += LONG_ADDRESSES
 
 
 @pytest.fixture(scope="module")
@@ -53,10 +64,16 @@ def replaced(spark) -> dict[str, str]:
     values = [*VALID, *DAYS, *INVALID]
     docs = from_rows(spark, [(n, f"See {value}. End") for n, value in enumerate(values)], DOCS)
     result = pseudonymize(docs, KEY).collect()
-    assert all(row.n_pseudonyms == (values[row.doc_id] not in INVALID) for row in result)
+    counts = {values[row.doc_id]: row.n_pseudonyms for row in result}
+    assert counts == {value: int(value not in INVALID) for value in values}
     return {values[row.doc_id]: re.fullmatch(r"See (.*)\. End", row.text)[1] for row in result}
 
 
+def changed(table, texts: list[str]) -> list[tuple[str, int]]:
+    result = pseudonymize(table(list(enumerate(texts)), DOCS), KEY)
+    return [(text, count) for _, text, count in sorted(result.collect())]
+
+
 def digits(value: str) -> str:
     return re.sub(r"\D", "", value)
 
@@ -94,6 +111,8 @@ def test_pseudonyms_pass_validation(replaced):
     for value in SOCIAL:
         assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", replaced[value])
     assert all(ipaddress.IPv4Address(replaced[value]) for value in ADDRESSES)
+    global_addresses = ipaddress.IPv6Network("2000::/3")
+    assert all(ipaddress.ip_address(replaced[each]) in global_addresses for each in LONG_ADDRESSES)
     assert re.fullmatch(r"[2-9]\d\d-[2-9]\d\d-\d{4}", replaced[PHONES[1]])
     assert all(1900 <= date.fromisoformat(replaced[day]).year <= 2099 for day in DAYS)
 
@@ -103,9 +122,36 @@ def test_equal_values_stay_linked_and_others_apart(replaced):
     assert len({digits(replaced[phone])[-10:] for phone in PHONES}) == 1
     assert len({datetime.strptime(replaced[day], pattern) for day, pattern in DATES.items()}) == 1
     assert replaced[EMAILS[0]].lower() == replaced[EMAILS[1]]
+    assert replaced[LONG_ADDRESSES[0]] == replaced[LONG_ADDRESSES[1]] != replaced[LONG_ADDRESSES[2]]
     assert len({replaced[day] for day in DAYS}) == len(DAYS)
 
 
+def test_neighbouring_values_get_the_pseudonyms_that_they_get_alone(table, replaced):
+    pairs = list(itertools.product(VALID, repeat=2))
+    expected = [(f"{replaced[first]} {replaced[second]}", 2) for first, second in pairs]
+    assert changed(table, [" ".join(pair) for pair in pairs]) == expected
+
+
+def test_surrounding_text_hides_no_value(table, replaced):
+    cases = [("请联系{}谢谢", value) for value in VALID]
+    cases += [(frame, iban) for frame in ("{} BIC ABCDBEBB", "{} 2024") for iban in IBANS]
+    cases += [(frame, CARDS[1]) for frame in ("in 2024 {}", "{} 2027", "2023 2024 {} 2027")]
+    cases += [("2024-{}", CARDS[2])]
+    expected = [(frame.format(replaced[value]), 1) for frame, value in cases]
+    assert changed(table, [frame.format(value) for frame, value in cases]) == expected
+
+
+def test_numbers_may_be_grouped_by_unbreakable_spaces(table, replaced):
+    values, space = [*CARDS, *PHONES, *OTHER_PHONES, *IBANS], "\N{NO-BREAK SPACE}"
+    expected = [(replaced[value].replace(" ", space), 1) for value in values]
+    assert changed(table, [value.replace(" ", space) for value in values]) == expected
+
+
+def test_a_card_is_found_at_the_end_of_a_very_long_run_of_numbers(table, replaced):
+    run = "2024 " * 30_001
+    assert changed(table, [run + CARDS[1]]) == [(run + replaced[CARDS[1]], 1)]
+
+
 def test_the_key_and_the_kinds_matter(table, replaced):
     docs = table([(1, f"{CARDS[0]} {PHONES[1]}")], DOCS)
     card, phone = pseudonymize(docs, "another made-up key", kinds=["card"]).first().text.split()
