@@ -98,9 +98,8 @@ def mix(
     shuffled = _with_running_size(entries, ["source", "lot", "key", "entry"])
 
     sources = shuffled.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.min(
-            F.col("position") - F.col("size")
-        ).alias("opening")
+        F.sum("size").alias("source_size"),
+        F.min(F.col("position") - F.col("size")).alias("opening"),
     )
     weights = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     sources = materialize(join_splittable(sources, weights, ["source"], "left"), "mix-sources")

@@ -127,9 +127,8 @@ def _merged(spans: Column) -> Column:
 def _distinct_segments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Each different segment once, with its bytes and the number of ``siblings`` of its anchor."""
     distinct = candidates.groupBy("anchor", "segment").agg(
-        (F.count("*") > 1).alias("has_copy"), F.min(
-            F.struct("text_key", "start", "end")
-        ).alias("at")
+        (F.count("*") > 1).alias("has_copy"),
+        F.min(F.struct("text_key", "start", "end")).alias("at"),
     )
     siblings = distinct.groupBy("anchor").agg(F.count("*").alias("siblings"))
     wanted = F.struct("anchor", "segment", "has_copy", "siblings", "at.start", "at.end")

@@ -91,9 +91,9 @@ def drop_near_duplicates(
     """
     key = digest(F.concat_ws(":", F.col(doc_id).cast("string"), F.sha2(utf8(text), 256)))
     nodes = docs.select(
-        F.col(doc_id).alias("doc_id"), key.alias("key"), fingerprint(
-            text, shingle_words
-        ).alias("node")
+        F.col(doc_id).alias("doc_id"),
+        key.alias("key"),
+        fingerprint(text, shingle_words).alias("node"),
     )
     nodes = materialize(nodes, "fingerprints")
     rooted = materialize(with_roots(nodes, close_links(nodes, max_distance)), "components")
