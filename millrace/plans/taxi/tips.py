@@ -1,7 +1,7 @@
 """A linear model of the tip.
 
-Meter values lie on a grid, so a large table repeats them many times over. Its distinct rows are
-counted once, and the several passes of fitting and testing go over those, weighted by their copies.
+A fit only adds up one small matrix per task, so the trips are neither shuffled nor stored for it.
+Splitting off a test set has to count equal trips; that model learns from the counted rows.
 """
 
 import logging
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.ml import regression
 from millrace.ml.splits import counted_split
-from millrace.operators.layout import COPIES, counted, uncounted
+from millrace.operators.layout import COPIES, uncounted
 from millrace.schemas import from_rows
 from millrace.sources.tables import materialize
 
@@ -46,23 +46,26 @@ def feature_table(trips: DataFrame) -> DataFrame:
     return assembled.select(vector_to_array("features").alias("features"), LABEL)
 
 
-def fit(distinct: DataFrame) -> PipelineModel:
-    """The model of `counted` usable trips. It takes raw trip columns and adds ``predicted_tip``."""
-    model = regression.fit_linear(distinct, FEATURES, LABEL, PREDICTION, COPIES)
+def fit(usable: DataFrame, copies: str | None = None) -> PipelineModel:
+    """The model of usable trips. It takes raw trip columns and adds ``predicted_tip``.
+
+    ``copies`` names a column with the number of trips that each row stands for.
+    """
+    model = regression.fit_linear(usable, FEATURES, LABEL, PREDICTION, copies)
     log.info("tip model: %s", regression.coefficients(model))
     return model
 
 
 def predict_later(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The usable later trips, with the tip that a model of the earlier ones predicts."""
-    return regression.predict(fit(_distinct_usable(earlier)), usable_trips(later))
+    return regression.predict(fit(usable_trips(earlier)), usable_trips(later))
 
 
 def fit_summary(trips: DataFrame) -> DataFrame:
     """One row with the coefficients of a fit on all usable trips, and its error on them."""
-    distinct = _distinct_usable(trips)
-    model = fit(distinct)
-    metrics = _metrics(model, distinct)
+    usable = usable_trips(trips)
+    model = fit(usable)
+    metrics = _metrics(model, usable)
     summary = (metrics.n_rows, *regression.coefficients(model).values(), metrics.rmse, metrics.r2)
     return from_rows(trips.sparkSession, [summary], _FIT_SUMMARY)
 
@@ -77,8 +80,8 @@ def evaluate(
     """
     split = materialize(counted_split(usable_trips(trips), weights, seed), "tip-split")
     is_test = F.col("subset") == "test"
-    model = fit(split.where(~is_test))
-    test = _metrics(model, split.where(is_test))
+    model = fit(split.where(~is_test), COPIES)
+    test = _metrics(model, split.where(is_test), COPIES)
 
     n_usable = split.agg(F.sum(COPIES)).first()[0] or 0
     log.info("%d usable trips: %d train, %d test", n_usable, n_usable - test.n_rows, test.n_rows)
@@ -90,10 +93,8 @@ def evaluate(
     )
 
 
-def _distinct_usable(trips: DataFrame) -> DataFrame:
-    return materialize(counted(usable_trips(trips)), "usable-trips")
-
-
-def _metrics(model: PipelineModel, distinct: DataFrame) -> regression.Metrics:
-    scored = regression.predict(model, distinct)
-    return regression.regression_metrics(scored, LABEL, PREDICTION, COPIES)
+def _metrics(
+    model: PipelineModel, usable: DataFrame, copies: str | None = None
+) -> regression.Metrics:
+    scored = regression.predict(model, usable)
+    return regression.regression_metrics(scored, LABEL, PREDICTION, copies)
