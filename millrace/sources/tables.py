@@ -99,9 +99,8 @@ def read_folders(spark: SparkSession, path: str, names: Iterable[str], schema: S
     schema, folders = as_schema(schema), [join_path(path, name) for name in sorted(names)]
     if not folders:
         return from_rows(spark, [], schema)
-    return spark.read.schema(schema).option(
-        "basePath", path
-    ).parquet(*folders).select(*schema.names)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*folders).select(*schema.names)
 
 
 def read_partition(
@@ -161,6 +160,5 @@ def _footer_schema(spark: SparkSession, file: str) -> str:
     """Spark can only merge the schemas of many files, and fails to where their types differ."""
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     file_system, location = hadoop_path(spark, unquote(file))
-    return reader.readFooter(
-        file_system.getConf(), location
-    ).getFileMetaData().getSchema().toString()
+    footer = reader.readFooter(file_system.getConf(), location)
+    return footer.getFileMetaData().getSchema().toString()
