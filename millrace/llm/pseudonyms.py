@@ -329,7 +329,9 @@ _LISTED_IBAN = "|".join(
 
 KINDS = {
     "email": _Kind(
-        r"[\p{LC}\d_][\p{LC}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email
+        r"(?:[\p{LC}\d_][\p{LC}\d._%+-]{0,63}+|\p{Lo})@"
+        r"(?:[\p{LC}\d-]{1,63}+\.|[\p{Lo}\d-]{1,63}+\.){1,8}(?:\p{LC}{2,24}|\p{Lo}{2,24})",
+        _email,
     ),
     "iban": _Kind(
         rf"(?=[A-Z]{{2}}\d\d)(?:{_LISTED_IBAN}"
@@ -371,6 +373,9 @@ def pseudonymize(
     Whoever has the key can undo the replacement. It is part of the query plan, so plans and event
     logs need the same protection as the key.
 
+    Where two readings of a run of digits are both valid, the earlier one is replaced. A card that
+    follows a year may thus keep its last four digits, if the year completes a valid number too.
+
     Rows are treated alone, on their whole text of any length, so repeated rows get the same result.
     Null and empty texts, and all text outside valid values, stay as they are; a value that fails
     its validation is not counted. Other columns stay, except that ``n_pseudonyms`` is replaced.

@@ -126,10 +126,11 @@ def test_equal_values_stay_linked_and_others_apart(replaced):
     assert len({replaced[day] for day in DAYS}) == len(DAYS)
 
 
-def test_neighbouring_values_get_the_pseudonyms_that_they_get_alone(table, replaced):
+@pytest.mark.parametrize("between", [" ", "和"])
+def test_neighbouring_values_get_the_pseudonyms_that_they_get_alone(table, replaced, between):
     pairs = list(itertools.product(VALID, repeat=2))
-    expected = [(f"{replaced[first]} {replaced[second]}", 2) for first, second in pairs]
-    assert changed(table, [" ".join(pair) for pair in pairs]) == expected
+    expected = [(replaced[first] + between + replaced[second], 2) for first, second in pairs]
+    assert changed(table, [between.join(pair) for pair in pairs]) == expected
 
 
 def test_surrounding_text_hides_no_value(table, replaced):
