@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import ROW_BYTES, ranges, rebatched, run_bounds, text_bytes, text_portions
+from millrace.llm.batches import (
+    ROW_BYTES,
+    bounds_of,
+    ranges,
+    rebatched,
+    run_bounds,
+    text_bytes,
+    text_portions,
+)
 from millrace.llm.columns import utf8
 
 # The customary parameters: how soon repeats of a term stop counting, and how much length counts.
@@ -36,8 +44,9 @@ _FOLDING = bytes.maketrans(
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """The inverse document frequency of each slot, and the mean number of terms in a document."""
+    """Each slot's documents and inverse document frequency, and a document's mean term count."""
 
+    holders: np.ndarray
     rarity: np.ndarray
     mean_length: float
 
@@ -51,39 +60,76 @@ class CorpusStatistics:
         counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
         holders, (docs, words) = counts[:_SLOTS], counts[_SLOTS:]
         rarity = np.log1p(((docs - holders).clip(0) + 0.5) / (holders + 0.5))
-        return cls(rarity.astype(np.float32), words / docs if words else 1.0)
+        mean_length = words / docs if words else 1.0
+        return cls(holders.astype(np.int64), rarity.astype(np.float32), mean_length)
+
+
+@dataclass(frozen=True)
+class Postings:
+    """For each of the sorted ``terms``, the stretch of ``docs`` that have it, and its weights."""
+
+    terms: np.ndarray
+    bounds: np.ndarray
+    docs: np.ndarray
+    weights: np.ndarray
+
+    def among(self, is_wanted: np.ndarray) -> "Postings":
+        """The postings of the marked documents."""
+        if is_wanted.all():
+            return self
+        kept = is_wanted.take(self.docs)
+        bounds, places = bounds_of(kept)[self.bounds], np.flatnonzero(kept)
+        return Postings(self.terms, bounds, self.docs[places], self.weights[places])
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each term's stretch starts, and its size, which is 0 for an absent term."""
+        starts = self.bounds[self.terms.searchsorted(terms)]
+        return starts, self.bounds[self.terms.searchsorted(terms, "right")] - starts
+
+    def score_table(
+        self, starts: np.ndarray, sizes: np.ndarray, queries: np.ndarray, shape: tuple[int, int]
+    ) -> np.ndarray:
+        """The score of each query and document, from the stretches and the query of each."""
+        hits = ranges(starts, sizes)
+        cells = np.repeat(queries * shape[1], sizes)
+        cells += self.docs.take(hits)
+        return np.bincount(cells, self.weights.take(hits), shape[0] * shape[1]).reshape(shape)
 
 
 class ShardIndex:
-    """For each term, the documents of one shard that have it, with their BM25 weights."""
+    """The `Postings` of one shard with their BM25 weights, and each document's own terms."""
 
     def __init__(self, texts: pa.Array, corpus: CorpusStatistics) -> None:
-        self._size = len(texts)
+        self._size, self._corpus = len(texts), corpus
         parts = [_words(texts[part]) + part.start for part in text_portions(texts, _PORTION_BYTES)]
         postings, repeats = np.unique(np.concatenate(parts), return_counts=True)
         docs = (postings & 2**_DOC_BITS - 1).astype(np.int32)
         damping = _K1 * (1 - _B + _B * np.bincount(docs, repeats, self._size) / corpus.mean_length)
 
-        # A term of a single document leads to no other.
-        sizes = np.diff(run_bounds(postings >> _DOC_BITS))
-        is_shared, self._sizes = np.repeat(sizes > 1, sizes), sizes[sizes > 1]
-        self._docs, repeats = docs[is_shared], repeats[is_shared]
-        rarity = corpus.rarity[_slots(postings[is_shared])]
-        self._weights = rarity * repeats * (_K1 + 1) / (repeats + damping[self._docs])
-        self._starts = np.cumsum(self._sizes) - self._sizes
+        # A term of a single document of the corpus leads to no other.
+        is_shared = corpus.holders[_slots(postings)] > 1
+        postings, docs, repeats = postings[is_shared], docs[is_shared], repeats[is_shared]
+        weights = corpus.rarity[_slots(postings)] * repeats * (_K1 + 1) / (repeats + damping[docs])
+        terms, weights = postings >> _DOC_BITS << _DOC_BITS, weights.astype(np.float32)
+        bounds = run_bounds(terms)
+        self.postings = Postings(terms[bounds[:-1]], bounds, docs, weights)
+
+        by_weight = docs.astype(np.int64) << 32 | ~weights.view(np.uint32)
+        self._own = terms[by_weight.argsort(kind="stable")]
+        self._own_bounds = bounds_of(np.bincount(docs, minlength=self._size))
+
+    def terms_of(self, seed: int) -> np.ndarray:
+        """The terms that the seed may share with other documents, the weightiest first."""
+        return self._own[self._own_bounds[seed] : self._own_bounds[seed + 1]]
 
-        by_doc = np.sort(self._docs.astype(np.int64) << 32 | np.arange(len(self._docs)))
-        self._own_bounds = np.searchsorted(by_doc, np.arange(self._size + 1) << 32)
-        self._own = by_doc & 2**32 - 1
+    def leading_terms(self, seed: int, query_terms: int, hits: int) -> np.ndarray:
+        """The seed's query."""
+        return self.terms_of(seed)[:query_terms]
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """Every document's score for the query made of the weightiest terms of the whole seed."""
-        own = self._own[self._own_bounds[seed] : self._own_bounds[seed + 1]]
-        if len(own) > query_terms:
-            own = own[self._weights[own].argpartition(-query_terms)[-query_terms:]]
-        query = self._starts.searchsorted(own, "right") - 1
-        hits = ranges(self._starts[query], self._sizes[query])
-        return np.bincount(self._docs[hits], self._weights[hits], self._size).astype(float)
+        starts, sizes = self.postings.find(self.terms_of(seed)[:query_terms])
+        return self.postings.score_table(starts, sizes, np.zeros_like(sizes), (1, self._size))[0]
 
 
 def _words(texts: pa.Array) -> np.ndarray:

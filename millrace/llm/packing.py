@@ -1,36 +1,53 @@
 """Packing documents into training windows together with their lexical neighbours.
 
-A model learns more from a window whose documents have to do with each other. The corpus is cut into
-shards of bounded size, and each shard gets a BM25 inverted index that weighs terms by the whole
-corpus. A seed document opens a window, and the unused documents that the index ranks highest for it
-fill the rest. The document that overflows is cut there and seeds the next window, so only the last
-window of a task is not full.
-
-A shard is a run of consecutive rows of one input partition. No text is shuffled and no key can be
-hot, and a mixed corpus keeps its order from shard to shard. For shards of one topic or language,
-sort the input by it first.
+A model learns more from a window whose documents have to do with each other. A seed document opens
+a window, and the unused documents of the whole corpus that BM25 ranks highest for it fill the rest.
+The document that overflows is cut there and seeds the next window of its chain, so only the last
+window of a chain is not full. There are at most as many chains as input partitions.
+
+Spark lists every document's best neighbours. Which of them are still unused depends on all earlier
+windows, so one process walks the lists, holding a few numbers per document and no text. A chain
+whose seed has used up its list waits for a new search among the documents that are left.
+
+No text is shuffled: a piece stays where its document is. Sort the pieces by ``sequence_id`` and
+``offset`` to read them window by window.
 """
 
 import itertools
+import logging
+import os
+import sys
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.llm.batches import binary_array, bounds_of, rebatched
-from millrace.llm.bm25 import MAX_SHARD_BYTES, CorpusStatistics, ShardIndex
+from millrace.llm.batches import binary_array, bounds_of, ranges, rebatched
+from millrace.llm.bm25 import MAX_SHARD_BYTES, CorpusStatistics
+from millrace.llm.retrieval import Selection, index_shards, ranked_neighbours, waves
 from millrace.llm.tokenizing import encoded, id_and_text, share_tokenizer
+from millrace.sources.storage import temporary_work
+from millrace.sources.tables import materialize
+
+log = logging.getLogger(__name__)
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, doc_no bigint, token_ids binary"
 )
 
-# A task's number makes the high bits of its sequence and document numbers.
+# The high bits of a sequence's number are its chain, and those of a document's its input partition.
 _TASK_SHIFT = 33
+# How long the lists are decides how many searches it takes, never which neighbour is the best.
+_MIN_DEPTH, _MAX_DEPTH, _MIN_SEARCH_HITS = 64, 4_096, 2**21
+# A list with fewer unused documents is renewed at the next search.
+_LOW_STOCK = 24
+_SCAN_ROWS = 4_096
 
 
 def pack(
@@ -58,74 +75,173 @@ def pack(
     if shard_bytes > MAX_SHARD_BYTES:
         raise ValueError(f"a shard may have at most {MAX_SHARD_BYTES} bytes")
     shared = share_tokenizer(docs.sparkSession, tokenizer)
-    statistics = docs.sparkSession.sparkContext.broadcast(vars(CorpusStatistics.of(docs, text)))
+    numbered = id_and_text(docs, doc_id, text).withColumn("doc_no", F.monotonically_increasing_id())
+    # Once written, the document numbers are fixed.
+    rows = materialize(numbered, "texts")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, bounds in encoded(rebatched(batches, "text", shard_bytes), shared, end_id):
+            yield batch.drop_columns("text").append_column("length", pa.array(np.diff(bounds)))
+
+    sizes = rows.mapInArrow(measure, "doc_id bigint, doc_no bigint, length bigint")
+    layout = _Layout(sizes.toArrow().sort_by("doc_no"), window)
+    with tempfile.TemporaryFile() as file:
+        _arrange(rows, layout, _Lists(file, layout.left), query_terms, shard_bytes)
+    starts = layout.doc_nos, layout.sequences, layout.offsets
+    places = docs.sparkSession.sparkContext.broadcast(starts)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, ids, bounds in encoded(rebatched(batches, "text", shard_bytes), shared, end_id):
+            doc_nos, sequences, offsets = places.value
+            numbers = doc_nos.searchsorted(batch["doc_no"].to_numpy())
+            yield _pieces(batch, ids, bounds, sequences[numbers], offsets[numbers], window)
 
-    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_number = TaskContext.get().partitionId() << _TASK_SHIFT
-        packer = _Packer(CorpusStatistics(**statistics.value), window, query_terms, first_number)
-        shards = rebatched(batches, "text", shard_bytes)
-        return itertools.starmap(packer.pieces, encoded(shards, shared, end_id))
+    return rows.mapInArrow(cut, PIECES)
 
-    return id_and_text(docs, doc_id, text).mapInArrow(pack_task, PIECES)
+
+class _Lists:
+    """Each document's best neighbours as of its last search, kept in a file."""
+
+    def __init__(self, file: BinaryIO, count: int) -> None:
+        self._file, self._is_all = file, np.zeros(count, bool)
+        self._starts, self._sizes = np.zeros((2, count), np.int64)
+
+    def renew(self, found: pa.Table) -> None:
+        """Take over the result of `ranked_neighbours`."""
+        numbers = found["number"].to_numpy()
+        self._is_all[numbers] = found["is_all"].to_numpy()
+        self._file.seek(0, os.SEEK_END)
+        for number, neighbours in zip(numbers, found["neighbours"]):
+            self._starts[number] = self._file.tell()
+            self._sizes[number] = self._file.write(neighbours.as_py())
+
+    def unused(self, seed: int, is_unused: np.ndarray) -> tuple[np.ndarray, bool]:
+        """The seed's unused neighbours, best first, and whether it is known to have no others."""
+        self._file.seek(self._starts[seed])
+        neighbours = np.frombuffer(self._file.read(self._sizes[seed]), np.uint32)
+        return neighbours[is_unused[neighbours]], self._is_all[seed]
 
 
 @dataclass
-class _Packer:
-    """The windows of one task. A shard goes on in the window that the one before it left open."""
-
-    corpus: CorpusStatistics
-    window: int
-    query_terms: int
-    first_number: int
-    ids_packed: int = 0
-    docs_packed: int = 0
-
-    def pieces(self, shard: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-        """Lay the shard's documents end to end, and cut them wherever a window ends."""
-        lengths = np.diff(bounds)
-        order = self._order(shard, lengths)
-        stream = np.concatenate([ids[bounds[doc] : bounds[doc + 1]] for doc in order])
-        doc_bounds = bounds_of(lengths[order])
-        window_ends = np.arange(-self.ids_packed % self.window, len(stream), self.window)
-        cuts = np.union1d(doc_bounds, window_ends)
-        places = np.searchsorted(doc_bounds, cuts[:-1], "right") - 1
-        sequences, offsets = np.divmod(self.ids_packed + cuts[:-1], self.window)
-        columns = {
-            "doc_id": shard["doc_id"].take(order[places]),
-            "start": cuts[:-1] - doc_bounds[places],
-            "length": np.diff(cuts),
-            "doc_tokens": lengths[order[places]],
-            "sequence_id": self.first_number + sequences,
-            "offset": offsets,
-            "doc_no": self.first_number + self.docs_packed + order[places],
-            "token_ids": binary_array(stream, cuts),
-        }
-        self.ids_packed += len(stream)
-        self.docs_packed += len(shard)
-        return pa.record_batch(columns)
-
-    def _order(self, shard: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
-        """Fill each window with the best unused neighbours of the document that opens it."""
-        index = ShardIndex(shard["text"], self.corpus)
-        names = shard["doc_id"].dictionary_encode().indices.to_numpy(zero_copy_only=False)
-        order, used, filled = [], np.zeros(len(shard), bool), self.ids_packed
-
-        def take(doc: int) -> int:
-            order.append(doc)
-            used[doc] = True
-            return int(lengths[doc])
-
-        while len(order) < len(shard):
-            filled %= self.window
-            if not order or filled == 0:
-                filled += take(used.argmin())
-                continue
-            seed = order[-1]
-            scores = index.scores(seed, self.query_terms)
-            scores[names == names[seed]] = -1
-            scores[used] = -np.inf
-            while filled < self.window and len(order) < len(shard):
-                neighbour = scores.argmax()
-                scores[neighbour] = -np.inf
-                filled += take(neighbour)
-        return np.array(order)
+class _Chain:
+    """The open window of a chain, the document that opened it, and the ids that it holds."""
+
+    sequence: int
+    seed: int = 0
+    filled: int = 0
+
+
+class _Layout:
+    """The sequence and offset at which each document starts. A document is its place in order."""
+
+    def __init__(self, sizes: pa.Table, window: int) -> None:
+        self.doc_nos, self.left = sizes["doc_no"].to_numpy(), len(sizes)
+        ids = sizes["doc_id"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        self.names = np.where(ids < 0, ~np.arange(self.left), ids)
+        self.is_unused = np.ones(self.left, bool)
+        self.sequences, self.offsets = np.zeros((2, self.left), np.int64)
+        self._lengths, self._window, self._first = sizes["length"].to_numpy(), window, 0
+        partitions = len(np.unique(self.doc_nos >> _TASK_SHIFT))
+        self._chains = [_Chain(number << _TASK_SHIFT) for number in range(partitions)]
+
+    def waiting_seeds(self) -> list[int]:
+        """The seeds of the windows that are not full."""
+        return [chain.seed for chain in self._chains if chain.filled]
+
+    def short_of_neighbours(self, lists: _Lists) -> np.ndarray:
+        """The present and possible seeds whose lists have run out, or soon may."""
+
+        def is_short(seed: int) -> bool:
+            unused, is_all = lists.unused(seed, self.is_unused)
+            return not is_all and len(unused) < _LOW_STOCK
+
+        seeds = itertools.chain(self.waiting_seeds(), np.flatnonzero(self.is_unused))
+        return np.sort(np.fromiter(filter(is_short, seeds), np.int64))
+
+    def extend(self, lists: _Lists) -> None:
+        """Go on with each chain for as long as the lists tell its seed's best unused neighbour."""
+        for chain in self._chains:
+            while self.left and (doc := self._next(chain, lists)) is not None:
+                self.sequences[doc], self.offsets[doc] = chain.sequence, chain.filled
+                self.is_unused[doc] = False
+                self.left -= 1
+                closed, rest = divmod(chain.filled + int(self._lengths[doc]), self._window)
+                if closed or not chain.filled:
+                    chain.seed = doc
+                chain.sequence, chain.filled = chain.sequence + closed, rest
+
+    def _next(self, chain: _Chain, lists: _Lists) -> int | None:
+        while not self.is_unused[self._first]:
+            self._first += 1
+        if not chain.filled:
+            return self._first
+        unused, is_all = lists.unused(chain.seed, self.is_unused)
+        if len(unused):
+            return int(unused[0])
+        return self._first_stranger(chain.seed) if is_all else None
+
+    def _first_stranger(self, seed: int) -> int:
+        """The first unused document, of another id than the seed's if there is one."""
+        for start in range(self._first, len(self.names), _SCAN_ROWS):
+            part = slice(start, start + _SCAN_ROWS)
+            fits = self.is_unused[part] & (self.names[part] != self.names[seed])
+            if fits.any():
+                return start + int(fits.argmax())
+        return self._first
+
+
+def _arrange(
+    rows: DataFrame, layout: _Layout, lists: _Lists, query_terms: int, shard_bytes: int
+) -> None:
+    """Search and place in turn. The index is built anew whenever half of it has been used."""
+    context, count = rows.sparkSession.sparkContext, layout.left
+    statistics = context.broadcast(vars(CorpusStatistics.of(rows, "text")))
+
+    def chosen(numbers: np.ndarray, **more: np.ndarray) -> Selection:
+        keys = {"doc_no": layout.doc_nos[numbers], "number": numbers, "name": layout.names[numbers]}
+        return Selection(rows, pa.record_batch(keys | more))
+
+    def search(shards: DataFrame) -> None:
+        short, is_unused = layout.short_of_neighbours(lists), context.broadcast(layout.is_unused)
+        hits = max(count * _MIN_DEPTH, _MIN_SEARCH_HITS)
+        depth = min(hits // len(short), _MAX_DEPTH, layout.left + 1)
+        log.info("%d seeds list %d of %d unused documents", len(short), depth, layout.left)
+        # A waiting seed asks with all its terms, so every search lets every chain go on.
+        waiting, reach = layout.waiting_seeds(), 2 * _MIN_DEPTH * count // layout.left
+        for wave in waves(short, depth, context.defaultParallelism):
+            seeds = chosen(wave, reach=np.where(np.isin(wave, waiting), sys.maxsize, reach))
+            lists.renew(ranked_neighbours(shards, is_unused, seeds, statistics, depth, query_terms))
+
+    while indexed := layout.left:
+        with temporary_work(rows.sparkSession):
+            shards = index_shards(chosen(np.flatnonzero(layout.is_unused)), statistics, shard_bytes)
+            while layout.left > indexed // 2:
+                search(shards)
+                layout.extend(lists)
+
+
+def _pieces(
+    batch: pa.RecordBatch,
+    ids: np.ndarray,
+    bounds: np.ndarray,
+    sequences: np.ndarray,
+    offsets: np.ndarray,
+    window: int,
+) -> pa.RecordBatch:
+    """Cut documents that start in these sequences at these offsets wherever a window ends."""
+    lengths = np.diff(bounds)
+    counts = (offsets + lengths - 1) // window + 1
+    docs, turns = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)
+    starts = (turns * window - offsets[docs]).clip(0)
+    cuts = np.append(bounds[docs] + starts, bounds[-1])
+    columns = {
+        "doc_id": batch["doc_id"].take(docs),
+        "start": starts,
+        "length": np.diff(cuts),
+        "doc_tokens": lengths[docs],
+        "sequence_id": sequences[docs] + turns,
+        "offset": (offsets[docs] + starts) % window,
+        "doc_no": batch["doc_no"].take(docs),
+        "token_ids": binary_array(ids, cuts),
+    }
+    return pa.record_batch(columns)

@@ -80,6 +80,42 @@ def test_windows_hold_related_documents(table):
     assert len(windows) > 35 and len(mixed) <= 8
 
 
+def test_every_place_goes_to_the_best_unused_document_of_the_corpus(table, monkeypatch):
+    # Short lists run out, as they do in a large corpus.
+    monkeypatch.setattr("millrace.llm.packing._MAX_DEPTH", 32, raising=False)
+    words = [f"w{n}" for n in range(150)]
+    terms = [Counter(random.Random(n).choices(words, k=5 + n % 20)) for n in range(400)]
+    holders = Counter(term for doc in terms for term in doc)
+    mean_length = sum(doc.total() for doc in terms) / 400
+
+    def score(seed: int, doc: int) -> float:
+        damping = 1.2 * (0.25 + 0.75 * terms[doc].total() / mean_length)
+        return sum(
+            math.log(401 / (holders[term] + 0.5)) * repeats * 2.2 / (repeats + damping)
+            for term, repeats in terms[doc].items()
+            if term in terms[seed]
+        )
+
+    docs = table([(n, " ".join(doc.elements())) for n, doc in enumerate(terms)], DOCS).coalesce(1)
+    pieces = pack(docs, window=100, end_id=0, shard_bytes=4_000).collect()
+    unused = set(range(400))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            best = max(score(seed, doc) for doc in unused)
+            assert score(seed, piece.doc_id) == pytest.approx(best)
+        unused.discard(piece.doc_id)
+    assert not unused
+
+
+def test_neighbours_are_found_in_other_partitions(spark):
+    docs = [(n, f"topic{n % 4} own{n}") for n in range(16)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(docs, 4), DOCS)
+    pieces = pack(df, window=1_000, end_id=0).orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in pieces[:4]] == [0, 4, 8, 12]
+
+
 def test_odd_rows_over_many_shards(table):
     docs = [(1, None), (2, ""), (None, "no id"), (None, "none"), (3, prose(3, 20_000)), (4, "?!")]
     docs += [(5, "the same row")] * 3 + [(n, prose(n, n)) for n in range(6, 60)]
