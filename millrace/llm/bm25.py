@@ -123,8 +123,10 @@ class ShardIndex:
         return self._own[self._own_bounds[seed] : self._own_bounds[seed + 1]]
 
     def leading_terms(self, seed: int, query_terms: int, hits: int) -> np.ndarray:
-        """The seed's query."""
-        return self.terms_of(seed)[:query_terms]
+        """As many whole queries of `terms_of` the seed as promise ``hits`` documents."""
+        terms = self.terms_of(seed)
+        reach = np.maximum.accumulate(self._corpus.holders[_slots(terms)])
+        return terms[: (reach.searchsorted(hits, "right") // query_terms + 1) * query_terms]
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """Every document's score for the query made of the weightiest terms of the whole seed."""

@@ -92,7 +92,9 @@ def ranked_neighbours(
     """Per seed its ``number``, its first ``depth`` ``neighbours``, and if that ``is_all`` of them.
 
     Only candidates of another ``name`` are found, and equal scores go to the smaller number. A
-    query is the ``query_terms`` weightiest terms of the seed's ``text``.
+    query is the ``query_terms`` weightiest terms of the seed's ``text``. Its hits are followed by
+    those of the next as many terms, and so on. A list ends early, and is then not all, after a
+    query with a term that more documents have than the seed's ``reach``.
     """
     context = shards.sparkSession.sparkContext
 
@@ -105,7 +107,7 @@ def ranked_neighbours(
                 "number": batch["number"],
                 "name": batch["name"],
                 "terms": [terms.tobytes() for terms in asked],
-                "is_whole": [True] * len(asked),
+                "is_whole": [len(terms) == len(index.terms_of(n)) for n, terms in enumerate(asked)],
             }
             yield pa.record_batch(columns)
 

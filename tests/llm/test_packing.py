@@ -116,6 +116,13 @@ def test_neighbours_are_found_in_other_partitions(spark):
     assert [piece.doc_id for piece in pieces[:4]] == [0, 4, 8, 12]
 
 
+def test_a_seed_goes_on_with_its_lighter_terms(table):
+    seed = " ".join([*(f"rare{n} rare{n}" for n in range(70)), "common"])
+    docs = [(0, seed), (0, seed), (1, "unrelated"), (2, "common ground"), (3, "common")]
+    pieces = pack(table(docs, DOCS).coalesce(1), window=2_000, end_id=0).orderBy("offset").collect()
+    assert [piece.doc_id for piece in pieces] == [0, 3, 2, 1, 0]
+
+
 def test_odd_rows_over_many_shards(table):
     docs = [(1, None), (2, ""), (None, "no id"), (None, "none"), (3, prose(3, 20_000)), (4, "?!")]
     docs += [(5, "the same row")] * 3 + [(n, prose(n, n)) for n in range(6, 60)]
