@@ -4,6 +4,7 @@ Every vector lives in one cell of a `ProductGrid`, and visits the nearest cells
 the vectors that live there. Neighbouring cells form a tile, to which a visitor travels once. A tile
 with many residents or visitors is cut into blocks, so a task's memory is bounded. Equal vectors
 enter once with their number, and a task passes on a count and one link per vector, never pairs.
+How many cells a vector visits is measured on real links, which brute force finds for some probes.
 
 A crowd of near copies would still cost the square of its size. But vectors within half the allowed
 angle of one centre are all linked with each other, so they are counted and not compared.
@@ -11,6 +12,8 @@ angle of one centre are all linked with each other, so they are counted and not
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,7 @@ def near_duplicates(
     vector: str = "embedding",
     label: str | None = None,
     target_recall: float = 0.995,
+    probes: int = 4_096,
     sample_components: int = 2**21,
     block_rows: int = 8_192,
     seed: int = 0,
@@ -48,10 +52,11 @@ def near_duplicates(
     """Per row: ``vec_id``, ``n_links``, its group's ``component_id``, and whether it is ``kept``.
 
     Rows of the same ``label`` are linked if they are found and their cosine is at least
-    ``min_cosine``. Pairs at the threshold are found with a probability of ``target_recall`` or
-    more, closer ones more surely, and equal vectors always. A group is all that links connect; it
-    is named by its smallest id, whose rows are kept. The grid is fitted on as many vectors, chosen
-    by hash, as have ``sample_components`` numbers in all, and every row is indexed.
+    ``min_cosine``. The search is set to find ``target_recall`` of pairs at the threshold, and of
+    the links that ``probes`` sample vectors have among all rows. Equal vectors are always found.
+    A group is all that links connect; it is named by its smallest id, whose rows are kept. The
+    grid is fitted on as many vectors, chosen by hash, as have ``sample_components`` numbers in
+    all, and every row is indexed.
 
     Rows with a null label, and vectors that are null, zero or hold a null or non-finite component,
     link with nothing. A shorter vector counts as filled up with zeros. Repeated rows link with each
@@ -73,10 +78,12 @@ def near_duplicates(
     count, largest, width = labels.selectExpr("sum(n)", "max(n)", "greatest(max(d), 2)").first()
     if count:
         wanted = math.ceil(sample_components / width)
-        drawn = draw_sample(points.select("label", "vector"), count, wanted, seed)
+        keyed = points.select(F.xxhash64("label").alias("label"), "vector")
+        drawn = draw_sample(keyed, count, wanted, seed)
         centres, sample = _without_crowds(unit(matrix(drawn["vector"], width)), min_cosine)
         codes = min(math.isqrt(largest // _CELL_ROWS), len(sample) // _SAMPLE_ROWS_PER_CODE)
-        grid = ProductGrid.fit(sample, max(2, codes), min_cosine, target_recall, seed)
+        needed = partial(_visits_needed, keyed, drawn[:probes], centres, min_cosine, target_recall)
+        grid = ProductGrid.fit(sample, max(2, codes), min_cosine, target_recall, seed, needed)
         tile_cells = max(1, block_rows // math.ceil(largest / len(grid.back) ** 2))
         located = _located(points, grid, centres, min_cosine)
         compared = _search(located, tile_cells, block_rows, width, min_cosine)
@@ -114,6 +121,58 @@ def _crowds(directions: np.ndarray, centres: np.ndarray, min_cosine: float) -> n
     return np.insert(directions @ centres.T, 0, half_angle, axis=1).argmax(axis=1)
 
 
+def _visits_needed(
+    points: DataFrame,
+    probes: pa.Table,
+    centres: np.ndarray,
+    min_cosine: float,
+    target_recall: float,
+    grid: ProductGrid,
+) -> int:
+    """The visits in which the probes find ``target_recall`` of their links among all points.
+
+    That holds link by link and probe by probe, so that large groups cannot hide lost pairs. Links
+    within a crowd need no visit. If the grid's visits are too few, the answer is one more.
+    """
+    width, homes_only = centres.shape[1], replace(grid, visits=1)
+    asked = unit(matrix(probes["vector"], width))
+    crowds, routes = _crowds(asked, centres, min_cosine), grid.nearest_cells(asked)
+    shared = points.sparkSession.sparkContext.broadcast(
+        (asked, probes["label"].to_numpy(), crowds, routes)
+    )
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, labels, crowds, routes = shared.value
+        stops = _visit(routes, np.arange(len(routes))[:, None]).ravel()
+        order, limit = stops.argsort(), routes.shape[1]
+        stops, counts = stops[order], np.zeros((len(asked), limit + 1), np.int64)
+        step = math.ceil(_PAIRS_PER_PRODUCT / len(asked))
+        for rows in (each[at : at + step] for each in batches for at in range(0, len(each), step)):
+            held = unit(matrix(rows["vector"], width))
+            scores = asked @ held.T
+            probe, row = np.nonzero((scores >= min_cosine) & (scores < 1 - DOUBT))
+            crowd = _crowds(held, centres, min_cosine)[row]
+            is_sought = labels[probe] == rows["label"].to_numpy()[row]
+            is_sought &= (crowd == 0) | (crowd != crowds[probe])
+            probe, row = probe[is_sought], row[is_sought]
+            wanted = _visit(homes_only.nearest_cells(held)[row, 0], probe)
+            places = stops.searchsorted(wanted).clip(max=len(stops) - 1)
+            passed = np.where(stops[places] == wanted, order[places] % limit, limit)
+            np.add.at(counts, (probe, passed), 1)
+        probe, passed = np.nonzero(counts)
+        yield pa.record_batch({"probe": probe, "visits": passed + 1, "n": counts[probe, passed]})
+
+    counted = points.mapInArrow(count_links, "probe bigint, visits bigint, n bigint")
+    totals = counted.groupBy("probe", "visits").agg(F.sum("n")).toArrow()
+    if not len(totals):
+        return 1
+    probe, visits, links = (column.to_numpy() for column in totals.columns)
+    return max(
+        int(np.quantile(visits, min(target_recall, 1), weights=weights, method="inverted_cdf"))
+        for weights in (links, links / np.bincount(probe, links)[probe])
+    )
+
+
 def _located(
     points: DataFrame, grid: ProductGrid, centres: np.ndarray, min_cosine: float
 ) -> DataFrame:

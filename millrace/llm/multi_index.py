@@ -4,6 +4,7 @@ Each half of a unit vector has its own k-means codebook, and a cell is a pair of
 codebooks thus give a very fine grid, whose cells can still be visited in order of distance.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,6 +15,8 @@ _LLOYD_STEPS = 10
 _TRIALS = 4_000
 _MAX_VISITS = 512
 _PORTION_ROWS = 2_048
+# Gives a direction to the difference of two equal vectors.
+_JITTER = 1e-6
 
 
 @dataclass(frozen=True)
@@ -26,28 +29,40 @@ class ProductGrid:
 
     @classmethod
     def fit(
-        cls, sample: np.ndarray, codes: int, min_cosine: float, target_recall: float, seed: int
+        cls,
+        sample: np.ndarray,
+        codes: int,
+        min_cosine: float,
+        target_recall: float,
+        seed: int,
+        measured_visits: Callable[["ProductGrid"], int] | None = None,
     ) -> "ProductGrid":
         """Learn the codebooks, and the visits that reach ``target_recall`` for the hardest pairs.
 
         Those are pairs at exactly ``min_cosine``. They are made by turning sample vectors by that
-        angle, so the sample need not hold any duplicates. A grid so fine that they lie very many
-        cells apart is given up for a coarser one.
+        angle, at random and along the sample's own differences, so it need not hold duplicates.
+        ``measured_visits`` gets the grid with all the visits allowed, and tells how many the real
+        links need. A grid so fine that pairs lie more cells apart is given up for a coarser one.
         """
         random, sample = np.random.default_rng(seed), unit(sample)
         halves = np.array_split(sample, 2, axis=1)
         grid = cls(*(_codebook(half, min(codes, len(sample)), random) for half in halves))
-
-        origins = sample[random.integers(len(sample), size=_TRIALS)]
-        aside = random.standard_normal(origins.shape)
-        aside = unit(aside - (aside * origins).sum(axis=1, keepdims=True) * origins)
-        homes = grid.nearest_cells(min_cosine * origins + np.sqrt(1 - min_cosine**2) * aside)
-        while grid.visits <= _MAX_VISITS:
-            recall = (grid.nearest_cells(origins) == homes).sum(axis=0).cumsum() / _TRIALS
-            if recall[-1] >= min(target_recall, 1):
-                return replace(grid, visits=int(np.argmax(recall >= min(target_recall, 1))) + 1)
-            grid = replace(grid, visits=min(2 * grid.visits, len(grid.front) ** 2))
-        return cls.fit(sample, len(grid.front) // 2, min_cosine, target_recall, seed)
+        widest = replace(grid, visits=min(_MAX_VISITS, len(grid.front) ** 2))
+
+        origins, heads, tails = sample[random.integers(len(sample), size=(3, _TRIALS))]
+        anywhere = random.standard_normal(origins.shape)
+        routes, visits = widest.nearest_cells(origins), 1
+        for aside in (anywhere, heads - tails + _JITTER * anywhere):
+            aside = unit(aside - (aside * origins).sum(axis=1, keepdims=True) * origins)
+            homes = grid.nearest_cells(min_cosine * origins + np.sqrt(1 - min_cosine**2) * aside)
+            recall = (routes == homes).sum(axis=0).cumsum() / _TRIALS
+            visits = max(visits, int(recall.searchsorted(min(target_recall, 1))) + 1)
+        if measured_visits and visits <= widest.visits:
+            visits = max(visits, measured_visits(widest))
+        if visits <= widest.visits:
+            return replace(grid, visits=visits)
+        coarser = len(grid.front) // 2
+        return cls.fit(sample, coarser, min_cosine, target_recall, seed, measured_visits)
 
     def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, the cells that it visits, nearest first. The first is its own."""

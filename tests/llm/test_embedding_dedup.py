@@ -55,6 +55,21 @@ def test_recall_of_pairs_at_the_threshold(table):
     assert links.max() == 1 and links[0].mean() >= 0.99 and not links[[1, 3]].any()
 
 
+@pytest.mark.parametrize("moved_axes", [384, 6])
+def test_recall_of_wide_vectors_that_differ_along_their_main_axes(table, moved_axes):
+    draw = np.random.default_rng(4)
+    origins, aside = unit(draw.standard_normal((2, 4_000, 384)) / np.sqrt(np.arange(1, 385)))
+    is_moved = np.arange(384) < moved_axes
+    along, aside = unit(origins * is_moved), aside * is_moved
+    aside = unit(aside - (aside * along).sum(axis=1, keepdims=True) * along)
+    angles = np.arccos(draw.uniform(0.9301, 0.95, (4_000, 1)))
+    points = np.concatenate([origins, origins * np.cos(angles) + aside * np.sin(angles)])
+    found = rows(near_duplicates(as_table(table, points, np.zeros(8_000, int)), 0.93))
+    first, second = np.array([row[2] for row in found]).reshape(2, 4_000)
+    recall = (first == second).mean()
+    assert recall >= 0.99
+
+
 @pytest.mark.parametrize("block_rows", [2_048, 40])
 def test_a_hot_group_copies_and_a_chain(table, block_rows):
     draw = np.random.default_rng(2)
