@@ -39,3 +39,13 @@ def test_every_copy_is_numbered_once_and_many_copies_are_spread(table):
     repeated = layout.repeat_rows(table([(n,) for n in counts], "n int"), "n", "copy", chunk=10)
     assert rows(repeated) == [(n, copy) for n in counts for copy in range(n)]
     assert largest_partition(repeated) < 2_500
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_dealing_to_few_partitions_is_even_and_needs_no_shuffle(spark, partitions):
+    uneven = spark.range(4_000, numPartitions=4).where("id < 1200").selectExpr("id % 7 AS value")
+    dealt = layout.deal_evenly(uneven, partitions)
+    assert rows(dealt) == rows(uneven)
+    assert dealt.rdd.getNumPartitions() == partitions
+    assert largest_partition(dealt) <= 1_200 / partitions + 2
+    assert "Exchange" not in final_plan(dealt)
