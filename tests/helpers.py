@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -52,6 +53,24 @@ def final_plan(df: DataFrame) -> str:
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that holds Spark's figures for each stage of the block, once the block has ended."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    tag = uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    numbers = {number for job in jobs for number in job.stageIds()}
+    kept = [number for number in numbers if tracker.getStageInfo(number).isDefined()]
+    stages.extend(map(context.statusStore().lastStageAttempt, kept))
+
+
 def largest_partition(df: DataFrame) -> int:
     """The most rows that any one task of the query's last stage produces."""
     tasks = df.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
