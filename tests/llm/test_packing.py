@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from millrace.llm import queries
-from millrace.llm.bm25 import CorpusStatistics, ShardIndex
+from millrace.llm.bm25 import CorpusStatistics, Postings, ShardIndex
 from millrace.llm.packing import pack
+from millrace.llm.retrieval import _BestHits
 from tests.helpers import data_folder, final_plan, rows
 from tests.llm.corpus import DOCS, plain_ids, prose, stored_rows, unpacked
 
@@ -141,3 +142,28 @@ def test_tables_without_text(table):
     assert rows(pack(table([], DOCS), window=8, end_id=0)) == []
     pieces = pack(table([(n, None) for n in range(9)], DOCS).coalesce(1), window=8, end_id=0)
     assert sequence_sizes(pieces.collect()) == {8: 1, 1: 1}
+
+
+def test_a_search_is_exact_without_scoring_every_pair(table, monkeypatch):
+    draw, count, depth = np.random.default_rng(0), 3_000, 4
+    texts = [" ".join(f"w{n}" for n in draw.zipf(1.2, 4 + n % 40) % 3_000) for n in range(count)]
+    corpus = CorpusStatistics.of(table(list(enumerate(texts)), DOCS), "text")
+    whole, seeds = ShardIndex(pa.array(texts), corpus), np.arange(0, count, 7)
+    scores = np.array([whole.scores(seed, 8) for seed in seeds], np.float32)
+    scores[np.arange(len(seeds)), seeds] = 0
+
+    cells, score_table = [], Postings.score_table
+
+    def counting(*arguments):
+        cells.append(math.prod(arguments[-1]))
+        return score_table(*arguments)
+
+    monkeypatch.setattr(Postings, "score_table", counting)
+    asked = [whole.terms_of(seed)[:8] for seed in seeds]
+    best = _BestHits(np.concatenate(asked), np.array(list(map(len, asked))), seeds, depth)
+    for docs in reversed(np.split(np.arange(count), 6)):
+        best.add(ShardIndex(pa.array(texts).take(docs), corpus).postings, docs, docs)
+    for query, own in enumerate(scores):
+        ranked = np.argsort(-own, kind="stable")[:depth]
+        assert best.docs(query, 1).tolist() == ranked[own[ranked] > 0].tolist()
+    assert sum(cells) < scores.size / 2
