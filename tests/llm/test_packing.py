@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import packing, queries, retrieval
 from millrace.llm.bm25 import CorpusStatistics, Postings, ShardIndex
 from millrace.llm.packing import pack
 from millrace.llm.retrieval import _BestHits
@@ -110,6 +110,45 @@ def test_every_place_goes_to_the_best_unused_document_of_the_corpus(table, monke
     assert not unused
 
 
+def test_a_large_corpus_is_searched_for_its_seeds_alone(spark, monkeypatch):
+    for name, value in {"_FEW_DOCUMENTS": 0, "_LAST_DOCUMENTS": 40, "_MIN_SEARCH_HITS": 1}.items():
+        monkeypatch.setattr(packing, name, value, raising=False)
+    words = [f"w{n}" for n in range(150)]
+    texts = [" ".join(random.Random(n).choices(words, k=5 + n % 20)) for n in range(560)]
+    texts += [texts[7]] * 38 + ["w1 w2 " * 200, ""]
+    terms = [Counter(text.split()) for text in texts]
+    repeats = np.array([[doc[word] for word in words] for doc in terms])
+    lengths, has = repeats.sum(axis=1, keepdims=True), repeats > 0
+    damping = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
+    scores = has @ (np.log(601 / (has.sum(axis=0) + 0.5)) * repeats * 2.2 / (repeats + damping)).T
+
+    listed, renew, choose = [], packing._Lists.renew, packing._Layout._next
+
+    def counting(lists, found):
+        listed.append(len(found))
+        renew(lists, found)
+
+    def checking(layout, chain, lists):
+        doc = choose(layout, chain, lists)
+        if doc is not None and chain.filled:
+            own = scores[chain.seed]
+            assert layout.is_unused[doc] and own[doc] == pytest.approx(own[layout.is_unused].max())
+        return doc
+
+    monkeypatch.setattr(packing._Lists, "renew", counting)
+    monkeypatch.setattr(packing._Layout, "_next", checking)
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(enumerate(texts), 3), DOCS)
+    pieces = pack(docs, window=100, end_id=0, shard_bytes=8_000).collect()
+    rebuilt = {
+        group[0].doc_id: unpacked(b"".join(piece.token_ids for piece in group))
+        for group in grouped(pieces, "doc_id", "start")
+    }
+    assert rebuilt == {n: plain_ids(text, 0) for n, text in enumerate(texts)}
+    assert sum(listed) < len(texts) * 2 / 3
+    sizes = sequence_sizes(pieces)
+    assert max(sizes) == 100 and sizes.total() - sizes[100] <= 1
+
+
 def test_neighbours_are_found_in_other_partitions(spark):
     docs = [(n, f"topic{n % 4} own{n}") for n in range(16)]
     df = spark.createDataFrame(spark.sparkContext.parallelize(docs, 4), DOCS)
@@ -167,3 +206,10 @@ def test_a_search_is_exact_without_scoring_every_pair(table, monkeypatch):
         ranked = np.argsort(-own, kind="stable")[:depth]
         assert best.docs(query, 1).tolist() == ranked[own[ranked] > 0].tolist()
     assert sum(cells) < scores.size / 2
+
+
+def test_a_block_of_long_queries_stays_small():
+    seeds = pa.table({"terms": [bytes(8 * 320)] * 600, "depth": [4_096] * 600})
+    blocks, _ = retrieval._divide(seeds, query_terms=32, documents=10_000, cores=2)
+    assert sorted(np.concatenate(blocks)) == list(range(600))
+    assert max(map(len, blocks)) * 10 * 4_096 <= 2**21
