@@ -1,9 +1,12 @@
+import ctypes
 import itertools
 import math
+import platform
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -213,3 +216,25 @@ def test_a_block_of_long_queries_stays_small():
     blocks, _ = retrieval._divide(seeds, query_terms=32, documents=10_000, cores=2)
     assert sorted(np.concatenate(blocks)) == list(range(600))
     assert max(map(len, blocks)) * 10 * 4_096 <= 2**21
+
+
+def test_workers_do_not_keep_the_memory_that_their_tasks_have_freed(table, monkeypatch):
+    docs = table([(n, prose(n % 50, 1_000)) for n in range(1_000)], DOCS).coalesce(1)
+    map_in_arrow = type(docs).mapInArrow
+
+    def resident_mb() -> float:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    def measuring(df, task, schema):
+        def run(batches):
+            yield from task(batches)
+            if platform.libc_ver()[0] == "glibc":
+                held = resident_mb()
+                ctypes.CDLL(None).malloc_trim(0)
+                if (kept := held - resident_mb()) > 8:
+                    raise AssertionError(f"the worker kept {kept:.0f} MB")
+
+        return map_in_arrow(df, run, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", measuring)
+    assert pack(docs, window=1_024, end_id=0).select("doc_id").distinct().count() == 1_000
