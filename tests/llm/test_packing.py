@@ -238,3 +238,23 @@ def test_workers_do_not_keep_the_memory_that_their_tasks_have_freed(table, monke
 
     monkeypatch.setattr(type(docs), "mapInArrow", measuring)
     assert pack(docs, window=1_024, end_id=0).select("doc_id").distinct().count() == 1_000
+
+
+def test_lighter_terms_are_not_read_once_the_list_is_full(table, monkeypatch):
+    texts = ["rare common", *["rare"] * 3, "scarce common", "scarce", *["common"] * 200]
+    corpus = CorpusStatistics.of(table(list(enumerate(texts)), DOCS), "text")
+    index, numbers = ShardIndex(pa.array(texts), corpus), np.arange(len(texts))
+    terms = [index.terms_of(seed).tobytes() for seed in (0, 4)]
+    seeds = pa.table({"terms": terms, "name": [0, 4], "depth": [3, 3]})
+
+    merged, merge = Counter(), _BestHits.merge
+
+    def counting(best, queries, hits):
+        merged.update(queries.tolist())
+        merge(best, queries, hits)
+
+    monkeypatch.setattr(_BestHits, "merge", counting)
+    best, _ = retrieval._no_hits_yet(seeds, query_terms=1)
+    best.add(index.postings, numbers, numbers)
+    assert [best.docs(first, 2).tolist() for first in (0, 2)] == [[1, 2, 3], [5, 6, 7]]
+    assert merged == {0: 3, 2: 1, 3: 201}
