@@ -258,3 +258,57 @@ def test_lighter_terms_are_not_read_once_the_list_is_full(table, monkeypatch):
     best.add(index.postings, numbers, numbers)
     assert [best.docs(first, 2).tolist() for first in (0, 2)] == [[1, 2, 3], [5, 6, 7]]
     assert merged == {0: 3, 2: 1, 3: 201}
+
+
+def test_frequent_terms_are_scored_exactly_for_few_documents(table, monkeypatch):
+    words, count, depth = [f"w{n}" for n in range(60)], 2_000, 5
+    texts = [" ".join(random.Random(n // 2).choices(words, k=5 + n // 40)) for n in range(count)]
+    corpus = CorpusStatistics.of(table(list(enumerate(texts)), DOCS), "text")
+    whole, names = ShardIndex(pa.array(texts), corpus), np.arange(count) // 3
+    seeds = np.arange(0, count, 41)
+
+    merged, merge = [], _BestHits.merge
+
+    def counting(best, queries, hits):
+        merged.append(len(hits))
+        merge(best, queries, hits)
+
+    monkeypatch.setattr(_BestHits, "merge", counting)
+    asked = [whole.terms_of(seed) for seed in seeds]
+    best = _BestHits(np.concatenate(asked), np.array(list(map(len, asked))), names[seeds], depth)
+    for docs in reversed(np.split(np.arange(count), [999])):
+        best.add(ShardIndex(pa.array(texts).take(docs), corpus).postings, docs, names[docs])
+    for query, seed in enumerate(seeds):
+        scores = whole.scores(seed, len(words)).astype(np.float32) * (names != names[seed])
+        assert best.docs(query, 1).tolist() == np.argsort(-scores, kind="stable")[:depth].tolist()
+    assert sum(merged) < len(seeds) * count / 50
+
+
+def test_many_blocks_share_one_index_of_the_unused_documents(table, monkeypatch):
+    words = [f"w{n}" for n in range(150)]
+    texts = [" ".join(random.Random(n).choices(words, k=5 + n % 20)) for n in range(80)]
+    docs = table(list(enumerate(texts)), DOCS).coalesce(1)
+    is_indexed, is_unused = np.arange(80) < 60, (np.arange(80) >= 20) & (np.arange(80) < 60)
+    seeds = pa.record_batch({"number": range(10), "depth": [5] * 10, "reach": [80] * 10})
+    picked, found, arrange, among = [], [], packing._arrange, retrieval.Index.among
+
+    def noting(index, is_kept, shard_bytes):
+        smaller = among(index, is_kept, shard_bytes)
+        picked.append((is_kept.tolist(), smaller.shards.inputFiles()))
+        return smaller
+
+    def searching(index, *arguments):
+        arrange(index, *arguments)
+        index = index.among(is_indexed, 4_000)
+        monkeypatch.setattr(retrieval.Index, "among", noting)
+        for cells in (retrieval._BLOCK_CELLS, 1):
+            monkeypatch.setattr(retrieval, "_BLOCK_CELLS", cells)
+            lists = pa.concat_tables(index.ranked_neighbours(seeds, is_unused, 32))
+            found.append(lists.sort_by("number").to_pylist())
+
+    monkeypatch.setattr(packing, "_arrange", searching)
+    pack(docs, window=100, end_id=0, shard_bytes=4_000)
+    assert len(found[0]) == 10 and found[1] == found[0]
+    [(is_kept, files)] = picked
+    assert is_kept == is_unused.tolist()
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
